@@ -1,0 +1,71 @@
+-- top_capital_sectors: reference SQL (DuckDB) over the raw tables, latest snapshot.
+WITH est AS (
+    SELECT
+        company_id || branch_number || check_digits AS establishment_id,
+        company_id,
+        office_type = '1' AS is_head_office,
+        nullif(trim(trade_name), '') AS trade_name,
+        CASE status
+            WHEN '01' THEN 'Nula' WHEN '02' THEN 'Ativa' WHEN '03' THEN 'Suspensa'
+            WHEN '04' THEN 'Inapta' WHEN '08' THEN 'Baixada' ELSE status END AS status,
+        CASE WHEN regexp_full_match(status_date, '[0-9]{8}') THEN try_strptime(status_date, '%Y%m%d')::DATE END AS status_date,
+        CASE WHEN regexp_full_match(start_date, '[0-9]{8}') THEN try_strptime(start_date, '%Y%m%d')::DATE END AS start_date,
+        activity_code,
+        nullif(state, '') AS state,
+        municipality_code,
+        nullif(trim(email), '') AS email,
+        nullif(postal_code, '') AS postal_code
+    FROM establishment_rows
+    WHERE snapshot = (SELECT max(snapshot) FROM establishment_rows)
+),
+co AS (
+    SELECT
+        company_id,
+        nullif(trim(legal_name), '') AS legal_name,
+        legal_nature,
+        CASE WHEN regexp_full_match(replace(capital, ',', '.'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+             THEN CAST(replace(capital, ',', '.') AS DOUBLE) END AS capital,
+        CASE WHEN size = '00' THEN 'Não informado' WHEN size = '01' THEN 'Microempresa'
+             WHEN size = '03' THEN 'Empresa de pequeno porte' WHEN size = '05' THEN 'Demais'
+             WHEN size IS NULL OR size = '' THEN 'Não informado' ELSE size END AS size
+    FROM company_rows
+    WHERE snapshot = (SELECT max(snapshot) FROM establishment_rows)
+),
+act AS (
+    SELECT
+        code AS activity_code,
+        description AS activity_name,
+        substr(code, 1, 2) AS division,
+        CASE
+            WHEN substr(code, 1, 2) BETWEEN '01' AND '03' THEN 'Agropecuária'
+            WHEN substr(code, 1, 2) BETWEEN '05' AND '09' THEN 'Indústrias extrativas'
+            WHEN substr(code, 1, 2) BETWEEN '10' AND '33' THEN 'Indústria de transformação'
+            WHEN substr(code, 1, 2) = '35' THEN 'Eletricidade e gás'
+            WHEN substr(code, 1, 2) BETWEEN '36' AND '39' THEN 'Água, esgoto e resíduos'
+            WHEN substr(code, 1, 2) BETWEEN '41' AND '43' THEN 'Construção'
+            WHEN substr(code, 1, 2) BETWEEN '45' AND '47' THEN 'Comércio'
+            WHEN substr(code, 1, 2) BETWEEN '49' AND '53' THEN 'Transporte e correio'
+            WHEN substr(code, 1, 2) BETWEEN '55' AND '56' THEN 'Alojamento e alimentação'
+            WHEN substr(code, 1, 2) BETWEEN '58' AND '63' THEN 'Informação e comunicação'
+            WHEN substr(code, 1, 2) BETWEEN '64' AND '66' THEN 'Atividades financeiras'
+            WHEN substr(code, 1, 2) = '68' THEN 'Atividades imobiliárias'
+            WHEN substr(code, 1, 2) BETWEEN '69' AND '75' THEN 'Serviços profissionais e técnicos'
+            WHEN substr(code, 1, 2) BETWEEN '77' AND '82' THEN 'Serviços administrativos'
+            WHEN substr(code, 1, 2) = '84' THEN 'Administração pública'
+            WHEN substr(code, 1, 2) = '85' THEN 'Educação'
+            WHEN substr(code, 1, 2) BETWEEN '86' AND '88' THEN 'Saúde e assistência social'
+            WHEN substr(code, 1, 2) BETWEEN '90' AND '93' THEN 'Artes e recreação'
+            WHEN substr(code, 1, 2) BETWEEN '94' AND '96' THEN 'Outros serviços'
+            WHEN substr(code, 1, 2) = '97' THEN 'Serviços domésticos'
+            WHEN substr(code, 1, 2) = '99' THEN 'Organismos internacionais'
+            ELSE 'Não classificado'
+        END AS sector
+    FROM activity_codes
+),
+a10 AS (
+    SELECT a.sector, count(*)::BIGINT AS companies, round(quantile_cont(c.capital, 0.5))::DOUBLE AS median_capital
+    FROM est e JOIN co c USING (company_id) LEFT JOIN act a USING (activity_code)
+    WHERE e.status = 'Ativa' AND e.is_head_office AND c.capital > 0
+    GROUP BY ALL
+)
+SELECT sector, companies, median_capital FROM a10 ORDER BY median_capital DESC, sector ASC NULLS LAST LIMIT 10

@@ -1,0 +1,33 @@
+-- top_municipalities: reference SQL (DuckDB) over the raw tables, latest snapshot.
+WITH est AS (
+    SELECT
+        company_id || branch_number || check_digits AS establishment_id,
+        company_id,
+        office_type = '1' AS is_head_office,
+        nullif(trim(trade_name), '') AS trade_name,
+        CASE status
+            WHEN '01' THEN 'Nula' WHEN '02' THEN 'Ativa' WHEN '03' THEN 'Suspensa'
+            WHEN '04' THEN 'Inapta' WHEN '08' THEN 'Baixada' ELSE status END AS status,
+        CASE WHEN regexp_full_match(status_date, '[0-9]{8}') THEN try_strptime(status_date, '%Y%m%d')::DATE END AS status_date,
+        CASE WHEN regexp_full_match(start_date, '[0-9]{8}') THEN try_strptime(start_date, '%Y%m%d')::DATE END AS start_date,
+        activity_code,
+        nullif(state, '') AS state,
+        municipality_code,
+        nullif(trim(email), '') AS email,
+        nullif(postal_code, '') AS postal_code
+    FROM establishment_rows
+    WHERE snapshot = (SELECT max(snapshot) FROM establishment_rows)
+),
+mun AS (
+    SELECT code AS municipality_code, description AS municipality_name FROM municipality_codes
+),
+a6 AS (
+    SELECT m.municipality_name, e.state, count(*)::BIGINT AS active
+    FROM est e JOIN mun m USING (municipality_code)
+    WHERE e.status = 'Ativa'
+    GROUP BY ALL
+)
+SELECT municipality_name, state, active, array_to_string(list_transform(string_split(lower(municipality_name), ''), lambda ch, i: CASE WHEN i = 1 OR NOT regexp_matches(string_split(lower(municipality_name), '')[i - 1], '\p{L}') THEN upper(ch) ELSE ch END), '') || ' (' || state || ')' AS label
+FROM (SELECT municipality_name, state, sum(active)::BIGINT AS active FROM a6
+      WHERE municipality_name IS NOT NULL AND state IS NOT NULL GROUP BY ALL)
+ORDER BY active DESC, municipality_name, state LIMIT 15

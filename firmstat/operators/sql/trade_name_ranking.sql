@@ -1,0 +1,30 @@
+-- trade_name_ranking: reference SQL (DuckDB) over the raw tables, latest snapshot.
+WITH est AS (
+    SELECT
+        company_id || branch_number || check_digits AS establishment_id,
+        company_id,
+        office_type = '1' AS is_head_office,
+        nullif(trim(trade_name), '') AS trade_name,
+        CASE status
+            WHEN '01' THEN 'Nula' WHEN '02' THEN 'Ativa' WHEN '03' THEN 'Suspensa'
+            WHEN '04' THEN 'Inapta' WHEN '08' THEN 'Baixada' ELSE status END AS status,
+        CASE WHEN regexp_full_match(status_date, '[0-9]{8}') THEN try_strptime(status_date, '%Y%m%d')::DATE END AS status_date,
+        CASE WHEN regexp_full_match(start_date, '[0-9]{8}') THEN try_strptime(start_date, '%Y%m%d')::DATE END AS start_date,
+        activity_code,
+        nullif(state, '') AS state,
+        municipality_code,
+        nullif(trim(email), '') AS email,
+        nullif(postal_code, '') AS postal_code
+    FROM establishment_rows
+    WHERE snapshot = (SELECT max(snapshot) FROM establishment_rows)
+),
+a7 AS (
+    SELECT upper(trim(trade_name)) AS trade_name, count(*)::BIGINT AS active
+    FROM est
+    WHERE status = 'Ativa' AND trade_name IS NOT NULL AND length(trim(trade_name)) >= 3
+      AND regexp_matches(trade_name, '[A-Za-zÀ-ÿ]{3}')
+    GROUP BY ALL
+    ORDER BY active DESC, trade_name ASC
+    LIMIT 100
+)
+SELECT trade_name, active FROM a7
