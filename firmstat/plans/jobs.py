@@ -42,11 +42,12 @@ from firmstat.plans.pipeline import (
     snapshot_date,
     store_quality,
 )
-from firmstat.session import new_warehouse
+from firmstat.session import checkpoint_root, new_warehouse
 from firmstat.sources import landing
 from firmstat.sources import staging as stg
 from firmstat.sources.layouts import CODE_LIST_TABLES, LINE_LOADED_ARCHIVES, STAGING_TABLES
 from firmstat.sources.records import scan_records
+from firmstat.streaming.archive_stream import read_stream_report, start_archive_stream
 
 DEFAULT_YEARS = rep.DEFAULT_YEARS
 
@@ -636,3 +637,35 @@ def monthly_refresh(
         raise stg.ArchiveLoadError(result.failed)
     return spark.read.schema(MANIFEST_SCHEMA).json(f"{out_dir}/manifest")
 
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def archive_stream_ingest(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse: str | None = None,
+    listing_path: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Ingest archives as their listing rows arrive; the per-(snapshot, archive) outcome.
+
+    Runs the stream until everything listed so far is processed.  Listing
+    rows are read from ``listing_path`` (default: the source folder's
+    ``landed_files``); rerunning with the same ``warehouse`` resumes from the
+    stream's checkpoint and loads only archives not seen before.
+    """
+    checkpoint_root(spark)
+    warehouse = warehouse or new_warehouse(spark)
+    listing = listing_path or f"{source_dir.rstrip('/')}/landed_files*.parquet"
+    query = start_archive_stream(
+        spark,
+        listing,
+        read_table(spark, source_dir, "source_lines"),
+        warehouse,
+        f"{warehouse.rstrip('/')}/stream/checkpoint",
+        files_per_batch,
+    )
+    query.awaitTermination()
+    return read_stream_report(spark, warehouse)
