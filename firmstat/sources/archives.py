@@ -34,6 +34,22 @@ def _filesystem(path: str):
     return fs.LocalFileSystem(), path
 
 
+class _SeekableSource:
+    """A pyarrow input file as zipfile expects it: out-of-range seeks raise OSError."""
+
+    def __init__(self, raw):
+        self._raw = raw
+
+    def seek(self, offset: int, whence: int = 0) -> int:
+        try:
+            return self._raw.seek(offset, whence)
+        except ValueError as exc:
+            raise OSError(str(exc)) from exc
+
+    def __getattr__(self, name):
+        return getattr(self._raw, name)
+
+
 def _exists(filesystem, path: str) -> bool:
     from pyarrow import fs
 
@@ -49,7 +65,7 @@ def extract_one(archive: str, zip_path: str, out_dir: str) -> tuple[str, str | N
         return archive, shown, "reused", None
     in_fs, in_path = _filesystem(zip_path)
     try:
-        with in_fs.open_input_file(in_path) as raw, zipfile.ZipFile(raw) as zf:
+        with in_fs.open_input_file(in_path) as raw, zipfile.ZipFile(_SeekableSource(raw)) as zf:
             members = [m for m in zf.infolist() if not m.is_dir()]
             if len(members) != 1:
                 return archive, None, "failed", f"archive holds {len(members)} members, expected exactly one"
@@ -79,7 +95,8 @@ def archive_extract(archives: DataFrame, out_dir: str) -> DataFrame:
     ('extracted', 'reused' or 'failed') and error.
     """
     n = max(1, archives.count())
-    spread = archives.select("archive", "path").repartition(n, "archive")
+    # Range partitioning on the distinct names spreads the archives about one per task.
+    spread = archives.select("archive", "path").repartitionByRange(n, "archive")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
