@@ -3,8 +3,13 @@
 Dimensions (activity and municipality code lists) are small lookups, so they
 are broadcast; but only after their row count has been checked, so a
 dimension that unexpectedly grows falls back to a shuffled join instead of
-overwhelming executors.  The only large-to-large join, establishments to
-companies, is left to the planner (sort-merge, or skew-split under AQE).
+overwhelming executors.  The check runs once per dimension, when the model is
+built (:func:`firmstat.plans.pipeline.build_model`); its broadcast hint stays
+on every projection of the dimension, so each join below picks it up.  A
+dimension that was not checked is joined as the planner sees fit (its own
+size-based broadcast threshold).  The only large-to-large join,
+establishments to companies, is left to the planner (sort-merge, or
+skew-split under adaptive execution).
 """
 
 from __future__ import annotations
@@ -31,14 +36,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
 
 def join_dim_left(fact: DataFrame, dim: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Left join a dimension: unmatched facts keep NULL attributes; repeated keys multiply rows."""
-    return fact.join(bounded_broadcast(dim), key, "left")
+    return fact.join(dim, key, "left")
 
 
 def join_dim_inner(fact: DataFrame, dim: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Inner join a dimension: facts without a matching dimension row drop out."""
-    return fact.join(bounded_broadcast(dim), key, "inner")
+    return fact.join(dim, key, "inner")
 
 
 def join_anti(fact: DataFrame, dim: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Facts with no dimension row for their key (NULL keys never match)."""
-    return fact.join(bounded_broadcast(dim), key, "left_anti")
+    return fact.join(dim, key, "left_anti")

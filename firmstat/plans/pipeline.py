@@ -16,6 +16,7 @@ from pyspark.sql.utils import AnalysisException
 from pyspark.sql.types import DateType, LongType, MapType, StringType, StructField, StructType
 
 from firmstat.operators.aggregates import AGGREGATE_NAMES, build_aggregates
+from firmstat.operators.joins import bounded_broadcast
 from firmstat.operators.model import clean_companies, clean_establishments, dim_activity, dim_municipality
 from firmstat.operators.quality import quality_report
 
@@ -65,12 +66,12 @@ def build_model(
     municipality_codes: DataFrame,
     snapshot: str,
 ) -> Model:
-    """Typed tables of one snapshot (lazy)."""
+    """Typed tables of one snapshot (lazy); dimensions are size-checked for broadcast once here."""
     return Model(
         clean_companies(company_rows, snapshot),
         clean_establishments(establishment_rows, snapshot),
-        dim_activity(activity_codes),
-        dim_municipality(municipality_codes),
+        bounded_broadcast(dim_activity(activity_codes)),
+        bounded_broadcast(dim_municipality(municipality_codes)),
         snapshot,
     )
 
@@ -94,6 +95,8 @@ def materialize(model: Model, warehouse: str, as_of: dt.date | str | None = None
     for name, df in model.as_dict().items():
         write_table(df, _path(warehouse, "model", name))
     stored = Model(*[spark.read.parquet(_path(warehouse, "model", n)) for n in MODEL_NAMES], snapshot=model.snapshot)
+    stored.dim_activity = bounded_broadcast(stored.dim_activity)
+    stored.dim_municipality = bounded_broadcast(stored.dim_municipality)
     aggregates = build_aggregates(
         stored.establishments, stored.companies, stored.dim_activity, stored.dim_municipality, as_of
     )

@@ -31,6 +31,8 @@ def _filesystem(path: str):
 
     if "://" in path:
         return fs.FileSystem.from_uri(path)
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), path[len("file:"):]
     return fs.LocalFileSystem(), path
 
 
