@@ -16,7 +16,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmstat.functions.codes import ACTIVE, CLOSED
-from firmstat.functions.columns import calendar_year, email_domain, month_start
+from firmstat.functions.columns import calendar_year, email_domain, month_start, normalize_name
+from firmstat.operators.filters import (
+    filter_date_window,
+    filter_has_email,
+    filter_real_names,
+    filter_status,
+)
 from firmstat.operators.joins import join_dim_inner, join_dim_left
 
 DateLike = dt.date | str
@@ -30,6 +36,11 @@ def _as_of(as_of: DateLike | None) -> Column:
     return F.current_date() if as_of is None else _date(as_of)
 
 
+def group_count(df: DataFrame, keys: Sequence[Column | str], name: str) -> DataFrame:
+    """Row count per group (NULL is an ordinary key), as a partial plus final aggregation."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+
+
 def _sectors(act: DataFrame) -> DataFrame:
     return act.select("activity_code", "sector")
 
@@ -43,24 +54,22 @@ def monthly_openings(
     est: DataFrame, act: DataFrame, as_of: DateLike | None = None, start: DateLike = "1990-01-01"
 ) -> DataFrame:
     """Establishments started per month, state and sector, whatever their current status."""
-    opened = est.where(F.col("start_date").between(_date(start), _as_of(as_of)))
+    opened = filter_date_window(est, "start_date", start, as_of)
     joined = join_dim_left(opened.select("start_date", "state", "activity_code"), _sectors(act), "activity_code")
-    return joined.groupBy(month_start("start_date").alias("month"), "state", "sector").agg(
-        F.count(F.lit(1)).alias("openings")
-    )
+    return group_count(joined, [month_start("start_date").alias("month"), "state", "sector"], "openings")
 
 
 def status_counts(est: DataFrame, act: DataFrame) -> DataFrame:
     """Current stock of establishments by state, sector and status; sums to the fact count."""
     joined = join_dim_left(est.select("state", "status", "activity_code"), _sectors(act), "activity_code")
-    return joined.groupBy("state", "sector", "status").agg(F.count(F.lit(1)).alias("establishments"))
+    return group_count(joined, ["state", "sector", "status"], "establishments")
 
 
 def active_by_activity(est: DataFrame, act: DataFrame) -> DataFrame:
     """Active establishments per state, sector and activity description; unknown codes drop."""
-    active = est.where(F.col("status") == F.lit(ACTIVE)).select("state", "activity_code")
+    active = filter_status(est, ACTIVE).select("state", "activity_code")
     joined = join_dim_inner(active, act.select("activity_code", "sector", "activity_name"), "activity_code")
-    return joined.groupBy("state", "sector", "activity_name").agg(F.count(F.lit(1)).alias("active"))
+    return group_count(joined, ["state", "sector", "activity_name"], "active")
 
 
 def monthly_flows(
@@ -103,7 +112,7 @@ def cohort_survival(
     est: DataFrame, act: DataFrame, as_of: DateLike | None = None, start: DateLike = "1990-01-01"
 ) -> DataFrame:
     """Per opening year, state and sector: how many opened and how many are active now."""
-    opened = est.where(F.col("start_date").between(_date(start), _as_of(as_of)))
+    opened = filter_date_window(est, "start_date", start, as_of)
     joined = join_dim_left(opened.select("start_date", "state", "status", "activity_code"), _sectors(act), "activity_code")
     return joined.groupBy(calendar_year("start_date").alias("opening_year"), "state", "sector").agg(
         F.count(F.lit(1)).alias("opened"),
@@ -113,36 +122,27 @@ def cohort_survival(
 
 def active_by_municipality(est: DataFrame, mun: DataFrame) -> DataFrame:
     """Active establishments per municipality name and state; unknown codes drop."""
-    active = est.where(F.col("status") == F.lit(ACTIVE)).select("state", "municipality_code")
+    active = filter_status(est, ACTIVE).select("state", "municipality_code")
     joined = join_dim_inner(active, mun.select("municipality_code", "municipality_name"), "municipality_code")
-    return joined.groupBy("municipality_name", "state").agg(F.count(F.lit(1)).alias("active"))
-
-
-# Three consecutive letters from A-Z, a-z or U+00C0..U+00FF: rejects masked ('****') and spaced ('A B C') names.
-REAL_NAME_PATTERN = "[A-Za-zÀ-ÿ]{3}"
+    return group_count(joined, ["municipality_name", "state"], "active")
 
 
 def trade_name_ranking(est: DataFrame, k: int = 100) -> DataFrame:
     """Most frequent real trade names among active establishments, upper-cased."""
-    names = est.where(
-        (F.col("status") == F.lit(ACTIVE))
-        & F.col("trade_name").isNotNull()
-        & (F.length(F.trim("trade_name")) >= 3)
-        & F.col("trade_name").rlike(REAL_NAME_PATTERN)
-    )
-    counted = names.groupBy(F.upper(F.trim("trade_name")).alias("trade_name")).agg(F.count(F.lit(1)).alias("active"))
+    names = filter_real_names(filter_status(est, ACTIVE), "trade_name")
+    counted = group_count(names, [normalize_name("trade_name").alias("trade_name")], "active")
     return top_k(counted, [F.col("active").desc(), F.col("trade_name").asc()], k)
 
 
 def email_domain_ranking(est: DataFrame, min_count: int = 1000, k: int = 25) -> DataFrame:
     """Most used e-mail domains of active establishments (rows, not addresses), above ``min_count``."""
-    mails = est.where((F.col("status") == F.lit(ACTIVE)) & F.col("email").contains("@"))
-    counted = mails.groupBy(email_domain("email").alias("domain")).agg(F.count(F.lit(1)).alias("accounts"))
+    mails = filter_has_email(filter_status(est, ACTIVE), "email")
+    counted = group_count(mails, [email_domain("email").alias("domain")], "accounts")
     return top_k(counted.where(F.col("accounts") > F.lit(min_count)), [F.col("accounts").desc(), F.col("domain").asc()], k)
 
 
 def _active_head_offices(est: DataFrame) -> DataFrame:
-    return est.where((F.col("status") == F.lit(ACTIVE)) & F.col("is_head_office"))
+    return filter_status(est, ACTIVE, head_office=True)
 
 
 OLDEST_ORDER = ["start_date", "establishment_id", "legal_name", "state", "sector"]
@@ -152,7 +152,7 @@ def oldest_active_ranked(
     est: DataFrame, co: DataFrame, act: DataFrame, after: DateLike = "1800-01-01", k: int = 20
 ) -> DataFrame:
     """:func:`oldest_active` with its 1-based ``rank`` in the published order."""
-    heads = _active_head_offices(est).where(F.col("start_date") > _date(after))
+    heads = filter_date_window(_active_head_offices(est), "start_date", after, strict_lower=True)
     with_company = heads.select("establishment_id", "company_id", "start_date", "state", "activity_code").join(
         co.select("company_id", "legal_name"), "company_id", "inner"
     )
@@ -252,9 +252,8 @@ def registry_cube(est: DataFrame, act: DataFrame, mun: DataFrame) -> DataFrame:
     base = est.select("start_date", "state", "status", "activity_code", "municipality_code")
     with_sector = join_dim_left(base, _sectors(act), "activity_code")
     joined = join_dim_inner(with_sector, mun.select("municipality_code", "municipality_name"), "municipality_code")
-    return joined.groupBy(
-        calendar_year("start_date").alias("opening_year"), "state", "municipality_name", "sector", "status"
-    ).agg(F.count(F.lit(1)).alias("establishments"))
+    keys = [calendar_year("start_date").alias("opening_year"), "state", "municipality_name", "sector", "status"]
+    return group_count(joined, keys, "establishments")
 
 
 AGGREGATE_NAMES = [

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Three consecutive letters from A-Z, a-z or U+00C0..U+00FF: rejects masked ('****') and spaced ('A B C') names.
+REAL_NAME_PATTERN = "[A-Za-zÀ-ÿ]{3}"
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -57,10 +61,27 @@ def filter_status(df: DataFrame, status: str, head_office: bool = False, positiv
     return df.where(cond)
 
 
+def filter_date_window(
+    df: DataFrame, column: str, start: dt.date | str, as_of: dt.date | str | None = None, strict_lower: bool = False
+) -> DataFrame:
+    """Dates from ``start`` to ``as_of`` inclusive (today when ``as_of`` is None); NULL never passes.
+
+    With ``strict_lower`` only the lower bound applies, and it is exclusive.
+    """
+    c = F.col(column)
+    lo = _date(start)
+    if strict_lower:
+        return df.where(c > lo)
+    hi = F.current_date() if as_of is None else _date(as_of)
+    return df.where(c.between(lo, hi))
+
+
+def _date(value: dt.date | str) -> Column:
+    return F.lit(value if isinstance(value, dt.date) else dt.date.fromisoformat(value))
+
+
 def filter_real_names(df: DataFrame, column: str) -> DataFrame:
     """Names of at least 3 characters holding three consecutive letters (A-Z, a-z, U+00C0..U+00FF)."""
-    from firmstat.operators.aggregates import REAL_NAME_PATTERN
-
     c = F.col(column)
     return df.where(c.isNotNull() & (F.length(F.trim(c)) >= 3) & c.rlike(REAL_NAME_PATTERN))
 

@@ -28,22 +28,39 @@ def _sum(c: str) -> Column:
     return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
 
 
-def _dropna(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return df.dropna(subset=list(keys))
+def reaggregate(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Sum stored counts to a coarser grain; groups with a NULL key drop, as a dashboard grouping does."""
+    grouped = df.dropna(subset=list(keys)).groupBy(*keys) if keys else df
+    return grouped.agg(*[_sum(m).alias(m) for m in measures])
 
 
-def filter_choices(status_counts: DataFrame) -> DataFrame:
-    """Sorted distinct non-empty states and sectors: the valid filter choices."""
+def moving_average(df: DataFrame, order: str, column: str, rows: int = 12, name: str = "moving_avg") -> DataFrame:
+    """Mean of ``column`` over the current and ``rows - 1`` preceding rows (fewer at the start).
+
+    An unpartitioned window: use it only on already-aggregated, bounded input
+    (one row per month here).
+    """
+    trailing = Window.orderBy(order).rowsBetween(-(rows - 1), Window.currentRow)
+    return df.withColumn(name, F.avg(column).over(trailing))
 
-    def values(column: str, kind: str) -> DataFrame:
-        c = F.col(column)
-        return (
-            status_counts.where(c.isNotNull() & (c != F.lit("")))
-            .select(F.lit(kind).alias("kind"), c.alias("value"))
-            .distinct()
-        )
 
-    return values("state", "state").unionByName(values("sector", "sector")).orderBy("kind", "value")
+def share_of_group(df: DataFrame, keys: Sequence[str], column: str, name: str = "pct") -> DataFrame:
+    """Each row's ``column`` as a percentage of its group's total (of all rows when ``keys`` is empty)."""
+    group = Window.partitionBy(*keys)
+    return df.withColumn(name, percent(column, F.sum(column).over(group), False))
+
+
+def distinct_values(df: DataFrame, column: str) -> DataFrame:
+    """Sorted distinct values of a column without NULL or ''."""
+    c = F.col(column)
+    return df.where(c.isNotNull() & (c != F.lit(""))).select(c.alias("value")).distinct().orderBy("value")
+
+
+def filter_choices(status_counts: DataFrame) -> DataFrame:
+    """Sorted distinct non-empty states and sectors: the valid filter choices."""
+    states = distinct_values(status_counts, "state").select(F.lit("state").alias("kind"), "value")
+    sectors = distinct_values(status_counts, "sector").select(F.lit("sector").alias("kind"), "value")
+    return states.unionByName(sectors).orderBy("kind", "value")
 
 
 def kpi_stock(status_counts: DataFrame, states: Sequence[str] = (), sectors: Sequence[str] = ()) -> DataFrame:
@@ -137,9 +154,8 @@ def openings_trend(
     unpartitioned but runs over at most one row per month of ``years``.
     """
     rows = filter_period(filter_dimensions(monthly_openings, states, sectors), "month", years)
-    monthly = _dropna(rows, ["month"]).groupBy("month").agg(_sum("openings").alias("openings"))
-    trailing = Window.orderBy("month").rowsBetween(-(window - 1), Window.currentRow)
-    return monthly.withColumn("moving_avg", F.avg("openings").over(trailing)).orderBy("month")
+    monthly = reaggregate(rows, ["month"], ["openings"])
+    return moving_average(monthly, "month", "openings", window).orderBy("month")
 
 
 def net_balance(
@@ -150,9 +166,7 @@ def net_balance(
 ) -> DataFrame:
     """Monthly openings, closures and their difference."""
     rows = filter_period(filter_dimensions(monthly_flows, states, sectors), "month", years)
-    monthly = _dropna(rows, ["month"]).groupBy("month").agg(
-        _sum("openings").alias("openings"), _sum("closures").alias("closures")
-    )
+    monthly = reaggregate(rows, ["month"], ["openings", "closures"])
     return monthly.withColumn("net", F.col("openings") - F.col("closures")).orderBy("month")
 
 
@@ -162,8 +176,7 @@ def sector_breakdown(
     """Active count per sector, or the top ``k`` activities when sectors are selected."""
     rows = filter_dimensions(active_by_activity, states, sectors)
     key = "activity_name" if sectors else "sector"
-    grouped = _dropna(rows, [key]).groupBy(key).agg(_sum("active").alias("active"))
-    grouped = grouped.select(F.col(key).alias("label"), "active")
+    grouped = reaggregate(rows, [key], ["active"]).select(F.col(key).alias("label"), "active")
     if sectors:
         return top_k(grouped, [F.col("active").desc(), F.col("label").asc()], k)
     return grouped.orderBy(F.col("active").desc(), F.col("label").asc())
@@ -174,7 +187,7 @@ def top_activities(
 ) -> DataFrame:
     """Top ``k`` activities by active establishments, with a label shortened in the middle."""
     rows = filter_dimensions(active_by_activity, states, sectors)
-    grouped = _dropna(rows, ["activity_name"]).groupBy("activity_name").agg(_sum("active").alias("active"))
+    grouped = reaggregate(rows, ["activity_name"], ["active"])
     top = top_k(grouped, [F.col("active").desc(), F.col("activity_name").asc()], k)
     return top.withColumn("label", shorten_label("activity_name", limit))
 
@@ -188,21 +201,20 @@ def top_capital_sectors(median_capital: DataFrame, sectors: Sequence[str] = (),
 def active_by_state(status_counts: DataFrame, sectors: Sequence[str] = ()) -> DataFrame:
     """Active establishments per state for the map; the state filter never applies."""
     rows = filter_dimensions(status_counts, (), sectors).where(F.col("status") == F.lit(ACTIVE))
-    return _dropna(rows, ["state"]).groupBy("state").agg(_sum("establishments").alias("active"))
+    return reaggregate(rows, ["state"], ["establishments"]).withColumnRenamed("establishments", "active")
 
 
 def leading_state(active_by_state: DataFrame) -> DataFrame:
     """The state with most active establishments and its share of all states; no row when empty."""
-    everything = Window.partitionBy()
-    shares = active_by_state.withColumn("share_pct", percent("active", F.sum("active").over(everything), False))
+    # One row per state, so the window over all rows stays small.
+    shares = share_of_group(active_by_state, [], "active", "share_pct")
     return top_k(shares, [F.col("active").desc(), F.col("state").asc()], 1).select("state", "active", "share_pct")
 
 
 def top_municipalities(active_by_municipality: DataFrame, states: Sequence[str] = (), k: int = 15) -> DataFrame:
     """Top municipalities by active establishments, labelled ``Name (STATE)``."""
     rows = filter_dimensions(active_by_municipality, states, ())
-    keys = ["municipality_name", "state"]
-    grouped = _dropna(rows, keys).groupBy(*keys).agg(_sum("active").alias("active"))
+    grouped = reaggregate(rows, ["municipality_name", "state"], ["active"])
     top = top_k(grouped, [F.col("active").desc(), F.col("municipality_name").asc(), F.col("state").asc()], k)
     return top.withColumn("label", title_label("municipality_name", "state"))
 
@@ -215,12 +227,8 @@ def status_mix(
     With ``ordered``, only states with an active row are kept, each with all
     three buckets (missing ones NULL), ordered by active share ascending.
     """
-    rows = _dropna(filter_dimensions(status_counts, states, sectors), ["state"])
-    mix = rows.groupBy("state", bucket_other("status", [ACTIVE, CLOSED]).alias("bucket")).agg(
-        _sum("establishments").alias("establishments")
-    )
-    per_state = Window.partitionBy("state")
-    mix = mix.withColumn("pct", percent("establishments", F.sum("establishments").over(per_state), False))
+    rows = filter_dimensions(status_counts, states, sectors).withColumn("bucket", bucket_other("status", [ACTIVE, CLOSED]))
+    mix = share_of_group(reaggregate(rows, ["state", "bucket"], ["establishments"]), ["state"], "establishments")
     if not ordered:
         return mix
     leaders = mix.where(F.col("bucket") == F.lit(ACTIVE)).select("state", F.col("pct").alias("_active_pct"))
@@ -246,9 +254,7 @@ def survival_curve(
 ) -> DataFrame:
     """Opened, still active and active percentage per cohort, cohorts capped at ``last_cohort``."""
     rows = filter_period(filter_dimensions(cohort_survival, states, sectors), "opening_year", years, last_cohort)
-    grouped = _dropna(rows, ["opening_year"]).groupBy("opening_year").agg(
-        _sum("opened").alias("opened"), _sum("active").alias("active")
-    )
+    grouped = reaggregate(rows, ["opening_year"], ["opened", "active"])
     return (
         grouped.where(F.col("opened") > 0)
         .withColumn("active_pct", percent("active", "opened", False))

@@ -172,3 +172,21 @@ def read_manifest(spark: SparkSession, out_dir: str) -> DataFrame | None:
         return spark.read.schema(MANIFEST_SCHEMA).json(_path(out_dir, "manifest"))
     except AnalysisException:
         return None
+
+
+def read_exports(spark: SparkSession, out_dir: str, names: list[str] | None = None) -> dict[str, DataFrame]:
+    """The published aggregates of an export folder, with month buckets normalised to dates.
+
+    Reports can run on these instead of recomputing the aggregates; a missing
+    output is left out of the result.
+    """
+    out: dict[str, DataFrame] = {}
+    for name in names or AGGREGATE_NAMES:
+        try:
+            df = spark.read.parquet(_path(out_dir, name))
+        except AnalysisException:
+            continue
+        if "month" in df.columns:
+            df = df.withColumn("month", F.col("month").cast("date"))
+        out[name] = df
+    return out

@@ -6,7 +6,8 @@ import datetime as dt
 
 from firmstat.operators.aggregates import AGGREGATE_NAMES
 from firmstat.plans import jobs
-from firmstat.plans.pipeline import read_manifest
+from firmstat.operators import reports as rep
+from firmstat.plans.pipeline import read_exports, read_manifest
 
 
 def test_transform_counts_match_queries(spark, tmp_path, sf0001):
@@ -31,6 +32,10 @@ def test_export_round_trip_and_manifest(spark, tmp_path, sf0001):
     assert manifest.export_date == dt.date(2026, 7, 12) and manifest.snapshot == ""
     assert dict(manifest.aggregates) == written
     assert read_manifest(spark, str(tmp_path / "missing")) is None
+    published = read_exports(spark, out)
+    assert sorted(published) == sorted(AGGREGATE_NAMES)
+    trend = rep.openings_trend(published["monthly_openings"])
+    assert sorted(map(tuple, trend.collect())) == sorted(map(tuple, jobs.openings_trend(spark, sf0001).collect()))
 
 
 def test_quality_report_stored(spark, tmp_path, sf0001):
