@@ -463,23 +463,9 @@ def _line_staging(
     landed = _landed(spark, source_dir)
     chosen = landing.resolve_snapshot(landed, snapshot)
     warehouse = warehouse or new_warehouse(spark)
-    lines = read_table(spark, source_dir, "source_lines")
-    report = stg.load_report(landed, lines, chosen)
-    loaded = [
-        r.asDict()
-        for r in report.where((F.col("outcome") == F.lit(stg.LOADED)) & F.col("table_name").isin(list(tables))).collect()
-    ]
     stg.create_staging_tables(spark, warehouse)
-    files_by_table: dict[str, list[str]] = {}
-    for r in loaded:
-        files_by_table.setdefault(r["table_name"], []).append(f"{r['archive']}.csv")
-    if files_by_table:
-        wanted = [f for files in files_by_table.values() for f in files]
-        records = scan_records(lines.where(F.col("file_name").isin(wanted)))
-        for table, files in files_by_table.items():
-            stg.write_staging(
-                stg.staging_rows(records.where(F.col("file_name").isin(files)), table, chosen), warehouse, table, True
-            )
+    lines = read_table(spark, source_dir, "source_lines")
+    stg.load_line_archives(landed, lines, warehouse, chosen, tables, truncate=True)
     return chosen, warehouse
 
 

@@ -12,13 +12,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from firmstat.sources.landing import archive_prefix, resolve_snapshot, route_table, select_archives
 from firmstat.sources.layouts import (
-    CODE_LIST_TABLES,
     GROUPS,
     LAYOUTS,
     LINE_LOADED_ARCHIVES,
@@ -183,67 +182,95 @@ PARSED_GROUPS = {
 }
 
 
-def ingest_snapshot(
+def load_line_archives(
     landed: DataFrame,
     lines: DataFrame,
-    parsed: dict[str, DataFrame],
     warehouse: str,
-    snapshot: str | None = None,
+    snapshot: str,
+    tables: Sequence[str] | None = None,
     truncate: bool = False,
     checkpoint: bool = True,
-) -> IngestResult:
-    """Load every archive of one snapshot into staging and report each archive's outcome.
+) -> list[dict]:
+    """Validate the snapshot's line-loaded archives and write the good ones to staging.
 
-    ``parsed`` maps 'companies', 'establishments', 'activities' and
-    'municipalities' to their records (with a ``snapshot`` column for the first
-    two); the other archives are parsed from ``lines``.  Failed archives never
-    reach staging.  The per-archive report is also stored in the warehouse.
+    Records are parsed once and, with ``checkpoint``, stored in the session's
+    checkpoint folder, so validation and the writes read the same parsed rows
+    and a lost executor does not re-run the parse.  Only archives routed to
+    ``tables`` (default: all) are written.  Returns the per-archive report.
     """
-    spark = landed.sparkSession
-    chosen = resolve_snapshot(landed, snapshot)
-    create_staging_tables(spark, warehouse)
-
     wanted = [f"{n}.csv" for n in LINE_LOADED_ARCHIVES]
     records = scan_records(lines.where(F.col("file_name").isin(wanted)))
     if checkpoint:
-        # Parse once; validation and the staging writes both read the stored records.
         records = records.checkpoint(eager=True)
-    report = [r.asDict() for r in load_report(landed, lines, chosen, LINE_LOADED_ARCHIVES, records).collect()]
+    report = [r.asDict() for r in load_report(landed, lines, snapshot, LINE_LOADED_ARCHIVES, records).collect()]
+    by_table: dict[str, list[str]] = {}
+    for r in report:
+        if r["outcome"] == LOADED and (tables is None or r["table_name"] in tables):
+            by_table.setdefault(r["table_name"], []).append(f"{r['archive']}.csv")
+    for table, files in by_table.items():
+        write_staging(staging_rows(records.where(F.col("file_name").isin(files)), table, snapshot), warehouse, table, truncate)
+    return report
 
-    present = {r["archive"]: r for r in select_archives(landed, [a for g in PARSED_GROUPS.values() for a in g], chosen)
-               .select("archive", "members").collect()}
-    rows: dict[str, int] = {t: 0 for t in STAGING_TABLES}
+
+def load_parsed_tables(
+    landed: DataFrame, parsed: dict[str, DataFrame], warehouse: str, snapshot: str, truncate: bool = False
+) -> tuple[list[dict], dict[str, int]]:
+    """Write the already-parsed register tables of a snapshot whose archives landed.
+
+    A table is written when at least one of its archives landed with exactly
+    one member; the written row count is observed during the write itself.
+    Returns the per-archive report and rows written per table.
+    """
+    names = [a for g in PARSED_GROUPS.values() for a in g]
+    present = {r["archive"]: r["members"] for r in select_archives(landed, names, snapshot).select("archive", "members").collect()}
+    report: list[dict] = []
+    rows: dict[str, int] = {}
     for table, archives in PARSED_GROUPS.items():
         mine = [a for a in archives if a in present]
-        good = [a for a in mine if present[a]["members"] is not None and len(present[a]["members"]) == 1]
+        good = [a for a in mine if present[a] is not None and len(present[a]) == 1]
         for a in mine:
             ok = a in good
-            report.append(
-                {
-                    "archive": a,
-                    "table_name": table,
-                    "outcome": LOADED if ok else FAILED,
-                    "rows": None,
-                    "error": None if ok else "archive holds %d members, expected exactly one" % len(present[a]["members"] or []),
-                }
-            )
+            error = None if ok else f"archive holds {len(present[a] or [])} members, expected exactly one"
+            report.append({"archive": a, "table_name": table, "outcome": LOADED if ok else FAILED, "rows": None, "error": error})
         if not good:
             continue
         df = parsed[table]
         if "snapshot" in df.columns:
-            df = df.where(F.col("snapshot") == F.lit(chosen)).drop("snapshot")
-        df = df.select(*LAYOUTS[table]).withColumn("snapshot", F.lit(chosen))
-        write_staging(df, warehouse, table, truncate)
-        rows[table] = df.count()
+            df = df.where(F.col("snapshot") == F.lit(snapshot)).drop("snapshot")
+        df = df.select(*LAYOUTS[table]).withColumn("snapshot", F.lit(snapshot))
+        written = Observation(f"staging_{table}")
+        write_staging(df.observe(written, F.count(F.lit(1)).alias("rows")), warehouse, table, truncate)
+        rows[table] = int(written.get["rows"])
+    return report, rows
 
-    loaded = {r["archive"]: r for r in report if r["outcome"] == LOADED and r["archive"] in LINE_LOADED_ARCHIVES}
-    by_table: dict[str, list[str]] = {}
-    for archive, r in loaded.items():
-        by_table.setdefault(r["table_name"], []).append(f"{archive}.csv")
-        rows[r["table_name"]] += int(r["rows"])
-    for table, files in by_table.items():
-        write_staging(staging_rows(records.where(F.col("file_name").isin(files)), table, chosen), warehouse, table, truncate)
 
+def ingest_snapshot(
+    landed: DataFrame,
+    lines: DataFrame,
+    parsed: dict[str, DataFrame],
+    warehouse: str,
+    snapshot: str | None = None,
+    truncate: bool = False,
+    checkpoint: bool = True,
+) -> IngestResult:
+    """Load every archive of one snapshot into staging and report each archive's outcome.
+
+    ``parsed`` maps 'companies', 'establishments', 'activities' and
+    'municipalities' to their records (with a ``snapshot`` column for the first
+    two); the other archives are parsed from ``lines``.  Failed archives never
+    reach staging.  The per-archive report is also stored in the warehouse.
+    """
+    spark = landed.sparkSession
+    chosen = resolve_snapshot(landed, snapshot)
+    create_staging_tables(spark, warehouse)
+    report = load_line_archives(landed, lines, warehouse, chosen, None, truncate, checkpoint)
+    parsed_report, parsed_rows = load_parsed_tables(landed, parsed, warehouse, chosen, truncate)
+    rows: dict[str, int] = {t: 0 for t in STAGING_TABLES}
+    rows.update(parsed_rows)
+    for r in report:
+        if r["outcome"] == LOADED:
+            rows[r["table_name"]] += int(r["rows"])
+    report += parsed_report
     report_df = spark.createDataFrame(
         [(r["archive"], r["table_name"], r["outcome"], r["rows"], r["error"]) for r in report],
         "archive string, table_name string, outcome string, rows bigint, error string",
@@ -252,17 +279,3 @@ def ingest_snapshot(
         f"{warehouse.rstrip('/')}/ingest_report"
     )
     return IngestResult(chosen, report, rows)
-
-
-def code_list_rows(records: DataFrame, report: DataFrame, snapshot: str) -> DataFrame:
-    """The four load-only code lists as (table_name, code, description, snapshot) from loaded archives."""
-    loaded = report.where((F.col("outcome") == F.lit(LOADED)) & F.col("table_name").isin(CODE_LIST_TABLES))
-    files = loaded.select(F.concat("archive", F.lit(".csv")).alias("file_name"), "table_name")
-    # One row per archive of a fixed name list, so the broadcast side is bounded by that list.
-    joined = records.join(F.broadcast(files), "file_name", "inner")
-    return joined.select(
-        "table_name",
-        F.col("fields")[0].alias("code"),
-        F.col("fields")[1].alias("description"),
-        F.lit(snapshot).alias("snapshot"),
-    )
