@@ -49,3 +49,37 @@ def test_register_csv_dialect(spark, tmp_path):
     assert rows[("Motivos.csv", "05")][0] is None
     assert rows[("Motivos.csv", "06")][0] == " x "
     assert rows[("Paises.csv", "1")][1] is not None
+
+
+def test_ingest_from_landing_folder(spark, tmp_path):
+    from firmstat.plans import jobs
+    from firmstat.sources.staging import ArchiveLoadError, read_staging
+
+    root = tmp_path / "landing"
+    old, new = root / "2026-06-14", root / "2026-07-12"
+    old.mkdir(parents=True)
+    new.mkdir(parents=True)
+    # Made-up register records, encoded as the register publishes them (Latin-1).
+    partner = '"00000001";"2";"JOÃO";"***1**";"22";"20200101";;"***000000**";;"00";"3"\n'
+    make_zip(old / "Socios0.zip", {"SOCIOS0.CSV": partner.encode("latin-1")})
+    make_zip(new / "Socios0.zip", {"SOCIOS0.CSV": (partner * 3).encode("latin-1")})
+    make_zip(new / "Socios1.zip", {"SOCIOS1.CSV": (partner + '"00000002";"2";"SHORT"\n').encode("latin-1")})
+    make_zip(new / "Motivos.zip", {"A.CSV": b'"01";"A"\n', "B.CSV": b'"02";"B"\n'})
+    make_zip(new / "Simples.zip", {"SIMPLES.CSV": '"00000001";"S";"2020";"0";"N";"0";"0"\n'.encode("latin-1")})
+    make_zip(new / "Naturezas.zip", {"NATUREZAS.CSV": '"2062";"Sociedade\nLimitada"\n'.encode("latin-1")})
+    (new / "Simples.zip.part").write_bytes(b"partial")
+    warehouse = str(tmp_path / "w")
+    report = {r.archive: (r.table_name, r.outcome, r.rows) for r in jobs.ingest_landing(spark, str(root), warehouse).collect()}
+    assert report["Socios0"] == ("partners", "loaded", 3)
+    assert report["Simples"] == ("tax_regime", "loaded", 1)
+    assert report["Naturezas"] == ("legal_natures", "loaded", 1)
+    assert report["Socios1"][1] == "failed" and report["Motivos"][1] == "failed"
+    partners = read_staging(spark, warehouse, "partners").collect()
+    assert len(partners) == 3 and {p.partner_name for p in partners} == {"JOÃO"} and {p.snapshot for p in partners} == {"2026-07-12"}
+    assert read_staging(spark, warehouse, "legal_natures").first().description == "Sociedade\nLimitada"
+    try:
+        jobs.ingest_landing(spark, str(root), warehouse, truncate=True, strict=True)
+        raise AssertionError("expected the run to fail at the end")
+    except ArchiveLoadError as exc:
+        assert set(exc.failed) == {"Socios1", "Motivos"}
+    assert read_staging(spark, warehouse, "partners").count() == 3
