@@ -1,0 +1,158 @@
+-- export_manifest: reference SQL (DuckDB): the publication manifest.
+WITH est AS (
+    SELECT
+        company_id || branch_number || check_digits AS establishment_id,
+        company_id,
+        office_type = '1' AS is_head_office,
+        nullif(trim(trade_name), '') AS trade_name,
+        CASE status
+            WHEN '01' THEN 'Nula' WHEN '02' THEN 'Ativa' WHEN '03' THEN 'Suspensa'
+            WHEN '04' THEN 'Inapta' WHEN '08' THEN 'Baixada' ELSE status END AS status,
+        CASE WHEN regexp_full_match(status_date, '[0-9]{8}') THEN try_strptime(status_date, '%Y%m%d')::DATE END AS status_date,
+        CASE WHEN regexp_full_match(start_date, '[0-9]{8}') THEN try_strptime(start_date, '%Y%m%d')::DATE END AS start_date,
+        activity_code,
+        nullif(state, '') AS state,
+        municipality_code,
+        nullif(trim(email), '') AS email,
+        nullif(postal_code, '') AS postal_code
+    FROM establishment_rows
+    WHERE snapshot = (SELECT max(snapshot) FROM establishment_rows)
+),
+act AS (
+    SELECT
+        code AS activity_code,
+        description AS activity_name,
+        substr(code, 1, 2) AS division,
+        CASE
+            WHEN substr(code, 1, 2) BETWEEN '01' AND '03' THEN 'Agropecuária'
+            WHEN substr(code, 1, 2) BETWEEN '05' AND '09' THEN 'Indústrias extrativas'
+            WHEN substr(code, 1, 2) BETWEEN '10' AND '33' THEN 'Indústria de transformação'
+            WHEN substr(code, 1, 2) = '35' THEN 'Eletricidade e gás'
+            WHEN substr(code, 1, 2) BETWEEN '36' AND '39' THEN 'Água, esgoto e resíduos'
+            WHEN substr(code, 1, 2) BETWEEN '41' AND '43' THEN 'Construção'
+            WHEN substr(code, 1, 2) BETWEEN '45' AND '47' THEN 'Comércio'
+            WHEN substr(code, 1, 2) BETWEEN '49' AND '53' THEN 'Transporte e correio'
+            WHEN substr(code, 1, 2) BETWEEN '55' AND '56' THEN 'Alojamento e alimentação'
+            WHEN substr(code, 1, 2) BETWEEN '58' AND '63' THEN 'Informação e comunicação'
+            WHEN substr(code, 1, 2) BETWEEN '64' AND '66' THEN 'Atividades financeiras'
+            WHEN substr(code, 1, 2) = '68' THEN 'Atividades imobiliárias'
+            WHEN substr(code, 1, 2) BETWEEN '69' AND '75' THEN 'Serviços profissionais e técnicos'
+            WHEN substr(code, 1, 2) BETWEEN '77' AND '82' THEN 'Serviços administrativos'
+            WHEN substr(code, 1, 2) = '84' THEN 'Administração pública'
+            WHEN substr(code, 1, 2) = '85' THEN 'Educação'
+            WHEN substr(code, 1, 2) BETWEEN '86' AND '88' THEN 'Saúde e assistência social'
+            WHEN substr(code, 1, 2) BETWEEN '90' AND '93' THEN 'Artes e recreação'
+            WHEN substr(code, 1, 2) BETWEEN '94' AND '96' THEN 'Outros serviços'
+            WHEN substr(code, 1, 2) = '97' THEN 'Serviços domésticos'
+            WHEN substr(code, 1, 2) = '99' THEN 'Organismos internacionais'
+            ELSE 'Não classificado'
+        END AS sector
+    FROM activity_codes
+),
+a1 AS (
+    SELECT date_trunc('month', e.start_date)::DATE AS month, e.state, a.sector, count(*)::BIGINT AS openings
+    FROM est e LEFT JOIN act a USING (activity_code)
+    WHERE e.start_date BETWEEN DATE '1990-01-01' AND (SELECT max(snapshot) FROM establishment_rows)::DATE
+    GROUP BY ALL
+),
+a2 AS (
+    SELECT e.state, a.sector, e.status, count(*)::BIGINT AS establishments
+    FROM est e LEFT JOIN act a USING (activity_code)
+    GROUP BY ALL
+),
+a3 AS (
+    SELECT e.state, a.sector, a.activity_name, count(*)::BIGINT AS active
+    FROM est e JOIN act a USING (activity_code)
+    WHERE e.status = 'Ativa'
+    GROUP BY ALL
+),
+opens AS (
+    SELECT date_trunc('month', e.start_date)::DATE AS month, e.state, a.sector, count(*) AS openings
+    FROM est e LEFT JOIN act a USING (activity_code)
+    WHERE e.start_date BETWEEN DATE '1996-01-01' AND (SELECT max(snapshot) FROM establishment_rows)::DATE
+    GROUP BY ALL
+),
+closes AS (
+    SELECT date_trunc('month', e.status_date)::DATE AS month, e.state, a.sector, count(*) AS closures
+    FROM est e LEFT JOIN act a USING (activity_code)
+    WHERE e.status = 'Baixada' AND e.status_date BETWEEN DATE '1996-01-01' AND (SELECT max(snapshot) FROM establishment_rows)::DATE
+    GROUP BY ALL
+),
+a4 AS (
+    SELECT coalesce(o.month, c.month) AS month, coalesce(o.state, c.state) AS state,
+           coalesce(o.sector, c.sector) AS sector,
+           coalesce(o.openings, 0)::BIGINT AS openings, coalesce(c.closures, 0)::BIGINT AS closures
+    FROM opens o FULL JOIN closes c ON o.month = c.month AND o.state = c.state AND o.sector = c.sector
+),
+a5 AS (
+    SELECT year(e.start_date)::BIGINT AS opening_year, e.state, a.sector,
+           count(*)::BIGINT AS opened, count(*) FILTER (WHERE e.status = 'Ativa')::BIGINT AS active
+    FROM est e LEFT JOIN act a USING (activity_code)
+    WHERE e.start_date BETWEEN DATE '1990-01-01' AND (SELECT max(snapshot) FROM establishment_rows)::DATE
+    GROUP BY ALL
+),
+mun AS (
+    SELECT code AS municipality_code, description AS municipality_name FROM municipality_codes
+),
+a6 AS (
+    SELECT m.municipality_name, e.state, count(*)::BIGINT AS active
+    FROM est e JOIN mun m USING (municipality_code)
+    WHERE e.status = 'Ativa'
+    GROUP BY ALL
+),
+a7 AS (
+    SELECT upper(trim(trade_name)) AS trade_name, count(*)::BIGINT AS active
+    FROM est
+    WHERE status = 'Ativa' AND trade_name IS NOT NULL AND length(trim(trade_name)) >= 3
+      AND regexp_matches(trade_name, '[A-Za-zÀ-ÿ]{3}')
+    GROUP BY ALL
+    ORDER BY active DESC, trade_name ASC
+    LIMIT 100
+),
+a8 AS (
+    SELECT lower(split_part(email, '@', 2)) AS domain, count(*)::BIGINT AS accounts
+    FROM est
+    WHERE status = 'Ativa' AND email LIKE '%@%'
+    GROUP BY ALL
+    HAVING count(*) > 1000
+    ORDER BY accounts DESC, domain ASC
+    LIMIT 25
+),
+co AS (
+    SELECT
+        company_id,
+        nullif(trim(legal_name), '') AS legal_name,
+        legal_nature,
+        CASE WHEN regexp_full_match(replace(capital, ',', '.'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+             THEN CAST(replace(capital, ',', '.') AS DOUBLE) END AS capital,
+        CASE WHEN size = '00' THEN 'Não informado' WHEN size = '01' THEN 'Microempresa'
+             WHEN size = '03' THEN 'Empresa de pequeno porte' WHEN size = '05' THEN 'Demais'
+             WHEN size IS NULL OR size = '' THEN 'Não informado' ELSE size END AS size
+    FROM company_rows
+    WHERE snapshot = (SELECT max(snapshot) FROM establishment_rows)
+),
+a9r AS (
+    SELECT c.legal_name, e.start_date, e.state, a.sector,
+           row_number() OVER (ORDER BY e.start_date, e.establishment_id, c.legal_name NULLS LAST,
+                              e.state NULLS LAST, a.sector NULLS LAST) AS rnk
+    FROM est e JOIN co c USING (company_id) LEFT JOIN act a USING (activity_code)
+    WHERE e.status = 'Ativa' AND e.is_head_office AND e.start_date > DATE '1800-01-01'
+),
+a9 AS (
+    SELECT legal_name, start_date, state, sector, rnk FROM a9r WHERE rnk <= 20
+),
+a10 AS (
+    SELECT a.sector, count(*)::BIGINT AS companies, round(quantile_cont(c.capital, 0.5))::DOUBLE AS median_capital
+    FROM est e JOIN co c USING (company_id) LEFT JOIN act a USING (activity_code)
+    WHERE e.status = 'Ativa' AND e.is_head_office AND c.capital > 0
+    GROUP BY ALL
+),
+a11 AS (
+    SELECT year(e.start_date)::BIGINT AS opening_year, e.state, m.municipality_name, a.sector, e.status,
+           count(*)::BIGINT AS establishments
+    FROM est e LEFT JOIN act a USING (activity_code) JOIN mun m USING (municipality_code)
+    GROUP BY ALL
+)
+SELECT (SELECT max(snapshot) FROM establishment_rows)::DATE AS export_date, '' AS snapshot,
+       (SELECT count(*) FROM est)::BIGINT AS establishments,
+       MAP(['monthly_openings', 'status_counts', 'active_by_activity', 'monthly_flows', 'cohort_survival', 'active_by_municipality', 'trade_name_ranking', 'email_domain_ranking', 'oldest_active', 'median_capital', 'registry_cube'], [(SELECT count(*) FROM a1)::BIGINT, (SELECT count(*) FROM a2)::BIGINT, (SELECT count(*) FROM a3)::BIGINT, (SELECT count(*) FROM a4)::BIGINT, (SELECT count(*) FROM a5)::BIGINT, (SELECT count(*) FROM a6)::BIGINT, (SELECT count(*) FROM a7)::BIGINT, (SELECT count(*) FROM a8)::BIGINT, (SELECT count(*) FROM a9)::BIGINT, (SELECT count(*) FROM a10)::BIGINT, (SELECT count(*) FROM a11)::BIGINT]) AS aggregates

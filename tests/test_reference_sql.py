@@ -20,6 +20,8 @@ def _norm(v):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, list):
         return tuple(v)
+    if isinstance(v, dict):
+        return tuple(sorted(v.items()))
     return v
 
 
