@@ -610,27 +610,48 @@ def registry_transform(
     return row_counts({**stored.as_dict(), **aggregates})
 
 
+def _export_date(as_of, snapshot: str | None) -> dt.date | None:
+    value = _as_of(as_of, snapshot)
+    return dt.date.fromisoformat(value) if isinstance(value, str) else value
+
+
 def export_manifest(
-    spark: SparkSession, source_dir: str, as_of=None, label: str | None = None, out_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    as_of=None,
+    label: str | None = None,
+    out_dir: str | None = None,
+    warehouse: str | None = None,
 ) -> DataFrame:
-    """The manifest of a publication, also written as JSON under ``out_dir``."""
+    """The manifest of a publication, also written as JSON under ``out_dir``.
+
+    The typed model is stored first and the aggregates are counted from it,
+    so the raw text is parsed once.
+    """
+    warehouse = warehouse or new_warehouse(spark)
     m = load_model(spark, source_dir)
-    export_date = _as_of(as_of, m.snapshot)
-    export_date = dt.date.fromisoformat(export_date) if isinstance(export_date, str) else export_date
-    aggregates = agg.build_aggregates(m.establishments, m.companies, m.dim_activity, m.dim_municipality, export_date)
-    out_dir = out_dir or new_warehouse(spark, "export")
-    row = manifest(aggregates, m.establishments, export_date, label)
-    row.coalesce(1).write.mode("overwrite").json(f"{out_dir.rstrip('/')}/manifest")
+    export_date = _export_date(as_of, m.snapshot)
+    stored, aggregates = materialize(m, warehouse, export_date)
+    out_dir = out_dir or f"{warehouse.rstrip('/')}/export"
+    manifest(aggregates, stored.establishments, export_date, label).coalesce(1).write.mode("overwrite").json(
+        f"{out_dir.rstrip('/')}/manifest"
+    )
     return spark.read.schema(MANIFEST_SCHEMA).json(f"{out_dir.rstrip('/')}/manifest")
 
 
-def registry_export(spark: SparkSession, source_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
-    """Publish every aggregate as its own Parquet output, then the manifest; rows per output."""
+def registry_export(
+    spark: SparkSession, source_dir: str, as_of=None, out_dir: str | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """Publish every aggregate as its own Parquet output, then the manifest; rows per output.
+
+    The typed model and aggregates are rebuilt in ``warehouse`` first, then
+    published to ``out_dir``.
+    """
+    warehouse = warehouse or new_warehouse(spark)
     m = load_model(spark, source_dir)
-    export_date = _as_of(as_of, m.snapshot)
-    export_date = dt.date.fromisoformat(export_date) if isinstance(export_date, str) else export_date
-    aggregates = agg.build_aggregates(m.establishments, m.companies, m.dim_activity, m.dim_municipality, export_date)
-    return export(aggregates, m.establishments, out_dir or new_warehouse(spark, "export"), export_date)
+    export_date = _export_date(as_of, m.snapshot)
+    stored, aggregates = materialize(m, warehouse, export_date)
+    return export(aggregates, stored.establishments, out_dir or f"{warehouse.rstrip('/')}/export", export_date)
 
 
 def monthly_refresh(
@@ -654,8 +675,7 @@ def monthly_refresh(
     act_rows = staged["activities"].where(F.col("snapshot") == F.lit(chosen)).select("code", "description")
     mun_rows = staged["municipalities"].where(F.col("snapshot") == F.lit(chosen)).select("code", "description")
     m = build_model(staged["companies"], staged["establishments"], act_rows, mun_rows, chosen)
-    export_date = _as_of(as_of, chosen)
-    export_date = dt.date.fromisoformat(export_date) if isinstance(export_date, str) else export_date
+    export_date = _export_date(as_of, chosen)
     stored, aggregates = materialize(m, f"{warehouse}/marts", export_date)
     store_quality(stored, f"{warehouse}/marts")
     out_dir = f"{warehouse}/export"
