@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from firmstat.operators.aggregates import AGGREGATE_NAMES, build_aggregates
 from firmstat.operators.joins import bounded_broadcast
 from firmstat.operators.model import clean_companies, clean_establishments, dim_activity, dim_municipality
 from firmstat.operators.quality import quality_report
+from firmstat.session import run_concurrently
 
 MODEL_NAMES = ["companies", "establishments", "dim_activity", "dim_municipality"]
 
@@ -85,6 +87,11 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def write_tables(tables: dict[str, DataFrame]) -> None:
+    """Replace several independent stored tables, their write jobs running concurrently."""
+    run_concurrently([partial(write_table, df, path) for path, df in tables.items()])
+
+
 def materialize(model: Model, warehouse: str, as_of: dt.date | str | None = None) -> tuple[Model, dict[str, DataFrame]]:
     """Store the typed tables, then the eleven aggregates built from the stored tables.
 
@@ -92,16 +99,14 @@ def materialize(model: Model, warehouse: str, as_of: dt.date | str | None = None
     DataFrames reading the written Parquet.
     """
     spark = model.establishments.sparkSession
-    for name, df in model.as_dict().items():
-        write_table(df, _path(warehouse, "model", name))
+    write_tables({_path(warehouse, "model", name): df for name, df in model.as_dict().items()})
     stored = Model(*[spark.read.parquet(_path(warehouse, "model", n)) for n in MODEL_NAMES], snapshot=model.snapshot)
     stored.dim_activity = bounded_broadcast(stored.dim_activity)
     stored.dim_municipality = bounded_broadcast(stored.dim_municipality)
     aggregates = build_aggregates(
         stored.establishments, stored.companies, stored.dim_activity, stored.dim_municipality, as_of
     )
-    for name in AGGREGATE_NAMES:
-        write_table(aggregates[name], _path(warehouse, "aggregates", name))
+    write_tables({_path(warehouse, "aggregates", name): aggregates[name] for name in AGGREGATE_NAMES})
     return stored, {n: spark.read.parquet(_path(warehouse, "aggregates", n)) for n in AGGREGATE_NAMES}
 
 
@@ -150,15 +155,14 @@ def export(
     export_date: dt.date | None,
     label: str | None = None,
 ) -> DataFrame:
-    """Write each aggregate to its own Parquet output in name order, then the manifest as JSON.
+    """Write each aggregate to its own Parquet output, then the manifest as JSON, last.
 
     File counts follow the final shuffle, which adaptive execution coalesces
     for small aggregates.  Returns (name, rows) of the written outputs,
     counted from what was written.
     """
     spark = establishments.sparkSession
-    for name in sorted(AGGREGATE_NAMES):
-        aggregates[name].write.mode("overwrite").parquet(_path(out_dir, name))
+    write_tables({_path(out_dir, name): aggregates[name] for name in sorted(AGGREGATE_NAMES)})
     written = {n: spark.read.parquet(_path(out_dir, n)) for n in sorted(AGGREGATE_NAMES)}
     manifest(written, establishments, export_date, label).coalesce(1).write.mode("overwrite").json(
         _path(out_dir, "manifest")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -32,3 +34,40 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_warehouse(spark: SparkSession, name: str = "warehouse") -> str:
     """A fresh folder under the checkpoint root for one run's tables."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+# Independent outputs written at the same time; each write is its own Spark job.
+CONCURRENT_JOBS = 4
+
+
+def run_concurrently(tasks: Iterable[Callable[[], object]], concurrency: int = CONCURRENT_JOBS) -> list:
+    """Run independent Spark actions from a few driver threads and return their results in order.
+
+    Spark runs jobs submitted from different threads side by side, so the
+    fixed cost of each small job overlaps with the others' work.  A failure is
+    raised once every submitted action has finished.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        return [f.result() for f in futures]
+
+
+def recommended_conf(shuffle_partitions: int = 2000) -> dict[str, str]:
+    """Session settings the register jobs are designed for on a large cluster.
+
+    Adaptive execution re-plans at runtime: it coalesces small shuffle
+    partitions, splits skewed join partitions and turns joins whose actual
+    side is small into broadcasts.  ``shuffle_partitions`` is the starting
+    point before coalescing; size it so a partition of the largest shuffle is
+    a few hundred MB.
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 << 20),
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.files.maxPartitionBytes": str(256 << 20),
+        "spark.sql.session.timeZone": "UTC",
+        "spark.scheduler.mode": "FAIR",
+    }

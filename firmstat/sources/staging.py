@@ -11,11 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from firmstat.session import run_concurrently
 from firmstat.sources.landing import archive_prefix, resolve_snapshot, route_table, select_archives
 from firmstat.sources.layouts import (
     GROUPS,
@@ -207,8 +209,12 @@ def load_line_archives(
     for r in report:
         if r["outcome"] == LOADED and (tables is None or r["table_name"] in tables):
             by_table.setdefault(r["table_name"], []).append(f"{r['archive']}.csv")
-    for table, files in by_table.items():
-        write_staging(staging_rows(records.where(F.col("file_name").isin(files)), table, snapshot), warehouse, table, truncate)
+    run_concurrently(
+        [
+            partial(write_staging, staging_rows(records.where(F.col("file_name").isin(files)), table, snapshot), warehouse, table, truncate)
+            for table, files in by_table.items()
+        ]
+    )
     return report
 
 
@@ -224,7 +230,7 @@ def load_parsed_tables(
     names = [a for g in PARSED_GROUPS.values() for a in g]
     present = {r["archive"]: r["members"] for r in select_archives(landed, names, snapshot).select("archive", "members").collect()}
     report: list[dict] = []
-    rows: dict[str, int] = {}
+    writes: dict[str, tuple[DataFrame, Observation]] = {}
     for table, archives in PARSED_GROUPS.items():
         mine = [a for a in archives if a in present]
         good = [a for a in mine if present[a] is not None and len(present[a]) == 1]
@@ -239,8 +245,9 @@ def load_parsed_tables(
             df = df.where(F.col("snapshot") == F.lit(snapshot)).drop("snapshot")
         df = df.select(*LAYOUTS[table]).withColumn("snapshot", F.lit(snapshot))
         written = Observation(f"staging_{table}")
-        write_staging(df.observe(written, F.count(F.lit(1)).alias("rows")), warehouse, table, truncate)
-        rows[table] = int(written.get["rows"])
+        writes[table] = (df.observe(written, F.count(F.lit(1)).alias("rows")), written)
+    run_concurrently([partial(write_staging, df, warehouse, table, truncate) for table, (df, _) in writes.items()])
+    rows = {table: int(obs.get["rows"]) for table, (_, obs) in writes.items()}
     return report, rows
 
 
