@@ -23,7 +23,7 @@ from firmstat.operators.filters import (
     filter_real_names,
     filter_status,
 )
-from firmstat.operators.joins import join_dim_inner, join_dim_left
+from firmstat.operators.joins import join_companies, join_dim_inner, join_dim_left
 
 DateLike = dt.date | str
 
@@ -153,8 +153,8 @@ def oldest_active_ranked(
 ) -> DataFrame:
     """:func:`oldest_active` with its 1-based ``rank`` in the published order."""
     heads = filter_date_window(_active_head_offices(est), "start_date", after, strict_lower=True)
-    with_company = heads.select("establishment_id", "company_id", "start_date", "state", "activity_code").join(
-        co.select("company_id", "legal_name"), "company_id", "inner"
+    with_company = join_companies(
+        heads.select("establishment_id", "company_id", "start_date", "state", "activity_code"), co, ["legal_name"]
     )
     joined = join_dim_left(with_company, _sectors(act), "activity_code")
     order = [F.col(c).asc_nulls_last() for c in OLDEST_ORDER]
@@ -241,8 +241,8 @@ def exact_median(
 def median_capital(est: DataFrame, co: DataFrame, act: DataFrame) -> DataFrame:
     """Per sector: active head offices with positive capital and their exact median capital, rounded."""
     heads = _active_head_offices(est).select("company_id", "activity_code")
-    capital = co.where(F.col("capital") > 0).select("company_id", "capital")
-    joined = join_dim_left(heads.join(capital, "company_id", "inner"), _sectors(act), "activity_code")
+    capital = co.where(F.col("capital") > 0)
+    joined = join_dim_left(join_companies(heads, capital, ["capital"]), _sectors(act), "activity_code")
     medians = exact_median(joined.select("sector", "capital"), ["sector"], "capital", "median", "companies")
     return medians.select("sector", "companies", F.round("median", 0).alias("median_capital"))
 

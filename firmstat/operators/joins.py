@@ -44,6 +44,16 @@ def join_dim_inner(fact: DataFrame, dim: DataFrame, key: str | Sequence[str]) ->
     return fact.join(dim, key, "inner")
 
 
+def join_companies(est: DataFrame, co: DataFrame, company_columns: Sequence[str]) -> DataFrame:
+    """Attach company columns to establishments; establishments without a company drop.
+
+    Both sides are large, so neither is broadcast on purpose: the planner
+    shuffles both on ``company_id`` (adaptive execution splits a skewed key),
+    unless runtime statistics show one side is small.
+    """
+    return est.join(co.select("company_id", *company_columns), "company_id", "inner")
+
+
 def join_anti(fact: DataFrame, dim: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Facts with no dimension row for their key (NULL keys never match)."""
     return fact.join(dim, key, "left_anti")

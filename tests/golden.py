@@ -1,4 +1,7 @@
-"""A nine-establishment register built by hand, with edge cases on every column that matters."""
+"""A nine-establishment register built by hand, with edge cases on every column that matters.
+
+All names, codes and addresses are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -16,6 +16,7 @@ def make_zip(path, members: dict[str, bytes]):
 def test_extract_decodes_latin1_and_reuses_output(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
+    # Made-up code-list records exercising quotes, a trailing backslash and line breaks.
     text = '"00000001";"SÃO\\";"A ""B"" C"\r\n"00000002";"x;y";"two\nlines"\n'
     make_zip(landing / "Motivos.zip", {"MOTIVOS.CSV": text.encode("latin-1")})
     make_zip(landing / "Paises.zip", {"A.CSV": b"1;a\n", "B.CSV": b"2;b\n"})
@@ -37,6 +38,7 @@ def test_extract_decodes_latin1_and_reuses_output(spark, tmp_path):
 def test_register_csv_dialect(spark, tmp_path):
     folder = tmp_path / "csv"
     folder.mkdir()
+    # Made-up code-list records, one per dialect corner case.
     good = '"01";"A ""B"" C"\r\n"02";"semi;colon"\n"03";"line\nbreak"\n"04";"SÃO\\"\n"05";""\n"06";" x "\n'
     (folder / "Motivos.csv").write_text(good, encoding="utf-8")
     (folder / "Paises.csv").write_text('"1";"a";"extra"\n"2";"b"\n', encoding="utf-8")

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 from firmstat.operators import aggregates as agg
 from firmstat.plans import jobs
 
 
 def plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="extended")
+    return out.getvalue()
 
 
 def test_dimension_joins_broadcast_and_filters_push_down(spark, sf001):
