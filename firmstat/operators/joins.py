@@ -34,6 +34,21 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
+def bounded_broadcasts(*dfs: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> list[DataFrame]:
+    """:func:`bounded_broadcast` for several inputs, checking all their sizes in one job."""
+    if not dfs:
+        return []
+    probes = [
+        df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
+        for i, df in enumerate(dfs)
+    ]
+    union = probes[0]
+    for probe in probes[1:]:
+        union = union.unionByName(probe)
+    sizes = {r["i"]: r["n"] for r in union.collect()}
+    return [F.broadcast(df) if sizes[i] <= max_rows else df for i, df in enumerate(dfs)]
+
+
 def join_dim_left(fact: DataFrame, dim: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Left join a dimension: unmatched facts keep NULL attributes; repeated keys multiply rows."""
     return fact.join(dim, key, "left")

@@ -17,7 +17,7 @@ from pyspark.sql.utils import AnalysisException
 from pyspark.sql.types import DateType, LongType, MapType, StringType, StructField, StructType
 
 from firmstat.operators.aggregates import AGGREGATE_NAMES, build_aggregates
-from firmstat.operators.joins import bounded_broadcast
+from firmstat.operators.joins import bounded_broadcasts
 from firmstat.operators.model import clean_companies, clean_establishments, dim_activity, dim_municipality
 from firmstat.operators.quality import quality_report
 from firmstat.session import run_concurrently
@@ -69,13 +69,8 @@ def build_model(
     snapshot: str,
 ) -> Model:
     """Typed tables of one snapshot (lazy); dimensions are size-checked for broadcast once here."""
-    return Model(
-        clean_companies(company_rows, snapshot),
-        clean_establishments(establishment_rows, snapshot),
-        bounded_broadcast(dim_activity(activity_codes)),
-        bounded_broadcast(dim_municipality(municipality_codes)),
-        snapshot,
-    )
+    act, mun = bounded_broadcasts(dim_activity(activity_codes), dim_municipality(municipality_codes))
+    return Model(clean_companies(company_rows, snapshot), clean_establishments(establishment_rows, snapshot), act, mun, snapshot)
 
 
 def _path(root: str, *parts: str) -> str:
@@ -101,8 +96,7 @@ def materialize(model: Model, warehouse: str, as_of: dt.date | str | None = None
     spark = model.establishments.sparkSession
     write_tables({_path(warehouse, "model", name): df for name, df in model.as_dict().items()})
     stored = Model(*[spark.read.parquet(_path(warehouse, "model", n)) for n in MODEL_NAMES], snapshot=model.snapshot)
-    stored.dim_activity = bounded_broadcast(stored.dim_activity)
-    stored.dim_municipality = bounded_broadcast(stored.dim_municipality)
+    stored.dim_activity, stored.dim_municipality = bounded_broadcasts(stored.dim_activity, stored.dim_municipality)
     aggregates = build_aggregates(
         stored.establishments, stored.companies, stored.dim_activity, stored.dim_municipality, as_of
     )
