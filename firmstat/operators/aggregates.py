@@ -256,6 +256,38 @@ def registry_cube(est: DataFrame, act: DataFrame, mun: DataFrame) -> DataFrame:
     return group_count(joined, keys, "establishments")
 
 
+def status_transitions(current: DataFrame, previous: DataFrame) -> DataFrame:
+    """How establishments moved between two snapshots' statuses.
+
+    ``current`` and ``previous`` are typed establishments of two snapshots.
+    Each side is first reduced to one status per establishment (repeated
+    loads of the same row collapse; differing repeats keep the greatest
+    status), then the two are aligned by establishment.  Returns one row per
+    (change, previous_status, current_status) with the establishment count,
+    where change is 'opened' (only in the current snapshot), 'gone' (only in
+    the previous one), 'same' or 'changed' (NULL statuses compare equal).
+
+    Both reductions hash-partition on establishment_id, so the full outer
+    join reuses that partitioning and shuffles nothing more; the final
+    grouping is a partial plus final aggregation.
+    """
+
+    def per_establishment(df: DataFrame, name: str) -> DataFrame:
+        keyed = df.where(F.col("establishment_id").isNotNull())
+        return keyed.groupBy("establishment_id").agg(F.max("status").alias(name), F.lit(True).alias(f"{name}_seen"))
+
+    cur = per_establishment(current, "current_status")
+    prev = per_establishment(previous, "previous_status")
+    both = cur.join(prev, "establishment_id", "full")
+    change = (
+        F.when(F.col("previous_status_seen").isNull(), F.lit("opened"))
+        .when(F.col("current_status_seen").isNull(), F.lit("gone"))
+        .when(F.col("previous_status").eqNullSafe(F.col("current_status")), F.lit("same"))
+        .otherwise(F.lit("changed"))
+    )
+    return group_count(both, [change.alias("change"), "previous_status", "current_status"], "establishments")
+
+
 AGGREGATE_NAMES = [
     "monthly_openings",
     "status_counts",

@@ -181,6 +181,21 @@ def registry_cube(spark: SparkSession, source_dir: str, snapshot: str | None = N
     return agg.registry_cube(m.establishments, m.dim_activity, m.dim_municipality)
 
 
+def status_transitions(
+    spark: SparkSession, source_dir: str, current: str | None = None, previous: str | None = None
+) -> DataFrame:
+    """Status changes of establishments between a snapshot and the one before it.
+
+    ``current`` defaults to the latest establishment snapshot and
+    ``previous`` to the greatest snapshot before it.
+    """
+    raw = read_table(spark, source_dir, "establishment_rows")
+    current = current or latest_snapshot(raw)
+    if previous is None:
+        previous = latest_snapshot(raw.where(F.col("snapshot") < F.lit(current)))
+    return agg.status_transitions(_clean_establishments(raw, current), _clean_establishments(raw, previous))
+
+
 # ---------------------------------------------------------------- quality checks
 
 

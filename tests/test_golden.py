@@ -200,3 +200,34 @@ def test_highlights_and_cube_slice(model):
     assert [(r["sector"], r["establishments"], r["active"], r["state"]) for r in city] == [("Construção", 1, 1, None)]
     nothing = rep.cube_slice(cube, {"state": "XX"}).first()
     assert (nothing["establishments"], nothing["active"]) == (0, 0)
+
+
+def test_status_transitions_between_snapshots(spark):
+    from firmstat.operators.model import clean_establishments
+    from firmstat.sources.layouts import LAYOUTS, staging_schema
+
+    def row(company, status, snapshot):
+        values = dict.fromkeys(LAYOUTS["establishments"])
+        values.update(company_id=f"{company:08d}", branch_number="0001", check_digits="00", status=status)
+        return tuple(values[k] for k in LAYOUTS["establishments"]) + (snapshot,)
+
+    # Made-up establishments: 1 closes, 2 stays active (loaded twice), 3 is new, 4 disappears, 5 has no status twice.
+    rows = [
+        row(1, "02", "2026-06-14"), row(1, "08", "2026-07-12"),
+        row(2, "02", "2026-06-14"), row(2, "02", "2026-07-12"), row(2, "02", "2026-07-12"),
+        row(3, "02", "2026-07-12"),
+        row(4, "04", "2026-06-14"),
+        row(5, None, "2026-06-14"), row(5, None, "2026-07-12"),
+    ]
+    raw = spark.createDataFrame(rows, staging_schema("establishments", with_snapshot=True))
+    out = agg.status_transitions(clean_establishments(raw, "2026-07-12"), clean_establishments(raw, "2026-06-14"))
+    same(
+        out,
+        [
+            ("changed", "Ativa", "Baixada", 1),
+            ("same", "Ativa", "Ativa", 1),
+            ("opened", None, "Ativa", 1),
+            ("gone", "Inapta", None, 1),
+            ("same", None, None, 1),
+        ],
+    )
