@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,21 +12,6 @@ from pyspark.sql import functions as F
 REAL_NAME_PATTERN = "[A-Za-zÀ-ÿ]{3}"
 
 
-@dataclass(frozen=True)
-class Selection:
-    """The dashboard's filter set.
-
-    ``states`` and ``sectors`` are multi-selects: empty means no filter, and a
-    non-empty list keeps only listed values (so NULL drops).  ``years`` is an
-    inclusive range applied to a month or cohort column by the reports that
-    honour it.
-    """
-
-    states: Sequence[str] = field(default_factory=tuple)
-    sectors: Sequence[str] = field(default_factory=tuple)
-    years: tuple[int, int] = (2006, 2026)
-
-
 def filter_dimensions(df: DataFrame, states: Sequence[str] = (), sectors: Sequence[str] = ()) -> DataFrame:
     """Keep rows whose state and sector are selected; an empty selection (or a missing column) is a no-op."""
     cols = set(df.columns)

@@ -28,7 +28,6 @@ from firmstat.sources.layouts import (
 )
 from firmstat.sources.records import scan_records
 
-REPORT_COLUMNS = ["archive", "table_name", "outcome", "rows", "error"]
 LOADED = "loaded"
 FAILED = "failed"
 

@@ -231,3 +231,31 @@ def test_status_transitions_between_snapshots(spark):
             ("same", None, None, 1),
         ],
     )
+
+
+def test_reports_honour_only_their_filters(model):
+    a1 = agg.monthly_openings(model.establishments, model.dim_activity, AS_OF)
+    a2 = agg.status_counts(model.establishments, model.dim_activity)
+    a3 = agg.active_by_activity(model.establishments, model.dim_activity)
+    a5 = agg.cohort_survival(model.establishments, model.dim_activity, AS_OF)
+    a6 = agg.active_by_municipality(model.establishments, model.dim_municipality)
+    a10 = agg.median_capital(model.establishments, model.companies, model.dim_activity)
+    # The map ignores the state filter entirely.
+    assert rows(rep.active_by_state(a2, sectors=["Comércio"])) == [("PR", 1), ("SP", 2)]
+    # Capital ranking looks at sectors only.
+    assert rows(rep.top_capital_sectors(a10, sectors=["Construção"])) == []
+    # Survival ignores the years range; the trend honours it, on the calendar year of the month.
+    assert rep.kpi_survival(a5, states=["SP"]).first()[0] == pytest.approx(66.6666666)
+    assert [r["openings"] for r in rep.openings_trend(a1, years=(2016, 2016)).collect()] == [2, 1]
+    assert rep.openings_trend(a1, states=["SP"], sectors=["Comércio"], years=(1990, 2026)).count() == 2
+    # Municipalities honour states only.
+    assert rows(rep.top_municipalities(a6, states=["SP"]).select("municipality_name", "label")) == [("SAO PAULO", "Sao Paulo (SP)")]
+    # Selecting sectors switches the breakdown to activities.
+    assert rows(rep.sector_breakdown(a3)) == [("Comércio", 3), ("Construção", 1), ("Não classificado", 1)]
+    assert rows(rep.sector_breakdown(a3, sectors=["Comércio"])) == [("Supermercados", 3)]
+    # Openings of a year outside the range count zero.
+    assert rep.kpi_openings(a1, years=(2006, 2020), year=2025).first()["openings"] == 0
+    assert rep.kpi_openings(a1, years=(1990, 2026), year=2016).first()["openings"] == 3
+    # NULL keys drop out of grouped reports but stay in totals.
+    assert rep.kpi_stock(a2).first()["total"] == 9
+    assert sum(r["establishments"] for r in rep.status_mix(a2).collect()) == 8
