@@ -33,15 +33,15 @@ def parse_compact_date(c: ColumnOrName) -> Column:
     return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
 
 
-# Optional sign, digits, optional fraction (or a bare fraction).
-_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# Optional sign, digits, optional fraction ('.' and digits).
+_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 
 def parse_decimal_comma(c: ColumnOrName) -> Column:
     """Read decimal-comma text as a double: every ',' becomes '.', non-numbers give NULL.
 
     ``1.500,00`` becomes ``1.500.00`` and is therefore NULL, as are ``-``,
-    ``abc``, exponents and ``NaN``.
+    ``abc``, ``,5``, ``5,``, exponents and ``NaN``.
     """
     text = F.translate(_col(c), ",", ".")
     return F.when(text.rlike(_DECIMAL_TEXT), text.cast("double"))

@@ -23,7 +23,7 @@ co AS (
         company_id,
         nullif(trim(legal_name), '') AS legal_name,
         legal_nature,
-        CASE WHEN regexp_full_match(replace(capital, ',', '.'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+        CASE WHEN regexp_full_match(replace(capital, ',', '.'), '[+-]?[0-9]+(\.[0-9]+)?')
              THEN CAST(replace(capital, ',', '.') AS DOUBLE) END AS capital,
         CASE WHEN size = '00' THEN 'Não informado' WHEN size = '01' THEN 'Microempresa'
              WHEN size = '03' THEN 'Empresa de pequeno porte' WHEN size = '05' THEN 'Demais'

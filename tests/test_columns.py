@@ -32,8 +32,8 @@ def test_compact_dates(spark):
 
 
 def test_decimal_comma(spark):
-    got = _one(spark, parse_decimal_comma, ["1000,50", "000000001000,00", "1.000,50", "abc", "-", "", None, "-5,5", "1e5", "NaN", "Infinity"])
-    assert got == [1000.5, 1000.0, None, None, None, None, None, -5.5, None, None, None]
+    got = _one(spark, parse_decimal_comma, ["1000,50", "000000001000,00", "1.000,50", "abc", "-", "", None, "-5,5", "1e5", "NaN", "Infinity", ",5", "5,", "+7"])
+    assert got == [1000.5, 1000.0, None, None, None, None, None, -5.5, None, None, None, None, None, 7.0]
 
 
 def test_blank_to_null(spark):
