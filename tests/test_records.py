@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from firmstat.sources.records import scan_records
 
@@ -85,8 +87,9 @@ def test_odd_lines(spark):
 
 
 def test_records_span_block_edges(spark):
-    # Two-line records start on multiples of 3, so with 4-line blocks many cross a block edge.
-    lines = [(n, f'"r{n}";"start') if n % 3 == 0 else (n, f'end{n}";z') if n % 3 == 1 else (n, f"{n};plain") for n in range(2, 38)]
+    # Two-line records start on multiples of 3, so with 4-line blocks many cross a block edge; the file
+    # starts with a stray quote in a plain field and ends inside an unclosed quote.
+    lines = [(n, f'"r{n}";"start') if n % 3 == 0 else (n, f'end{n}";z') if n % 3 == 1 else (n, f"{n};plain") for n in range(1, 40)]
     got = [(g[1], g[2], g[3]) for g in sorted(
         (r.file_name, r.line_number, r.field_count, tuple(r.fields))
         for r in scan_records(
@@ -97,6 +100,16 @@ def test_records_span_block_edges(spark):
     assert got == sorted(brute_force(lines))
 
 
+@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.text(alphabet=list('ab;"'), max_size=7), min_size=1, max_size=25))
+def test_malformed_lines_match_brute_force(spark, texts):
+    # Random made-up lines with quotes anywhere, in blocks of 3 lines.
+    numbered = [(2 * i + 1, t) for i, t in enumerate(texts)]
+    df = spark.createDataFrame([("M.csv", n, t) for n, t in numbered], "file_name string, line_number long, line string")
+    got = sorted((r.line_number, r.field_count, tuple(r.fields)) for r in scan_records(df, block_lines=3).collect())
+    assert got == sorted(brute_force(numbered))
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_source_lines_table(spark, data_root, scale):
     path = str(data_root / scale / "source_lines.parquet")
