@@ -34,9 +34,7 @@ _CLOSED_FIELD = rf'(?:"{_QUOTED_BODY}"[^;]*+|[^";][^;]*+|(?=;|$))'
 # A line read from outside quotes ends inside an open quoted field.
 OPEN_FROM_OUTSIDE = rf'^(?:{_CLOSED_FIELD};)*+"{_QUOTED_BODY}$'
 # A line read from inside a quoted field still ends inside one.
-OPEN_FROM_INSIDE = (
-    rf'^{_QUOTED_BODY}$|^{_QUOTED_BODY}"[^;]*+(?:;{_CLOSED_FIELD})*+;"{_QUOTED_BODY}$'
-)
+OPEN_FROM_INSIDE = rf'^{_QUOTED_BODY}(?:$|"[^;]*+(?:;{_CLOSED_FIELD})*+;"{_QUOTED_BODY}$)'
 
 # One field of a record, preceded by its separator: a quoted section plus literal rest, a quoted
 # section open to the end, or plain text.  The record is read with a ';' put in front, so every
@@ -162,8 +160,15 @@ def scan_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
         F.array_join(F.transform("_parts", lambda p: p["line"]), "\n").alias("_text"),
     )
 
-    records = single.unionByName(spans).select("file_name", "line_number", split_fields(F.col("_text")).alias("fields"))
-    return records.select("file_name", "line_number", F.size("fields").cast("int").alias("field_count"), "fields")
+    tokens = F.regexp_extract_all(F.concat(F.lit(";"), F.col("_text")), F.lit(FIELD_PATTERN), 1)
+    records = single.unionByName(spans).select("file_name", "line_number", tokens.alias("_tokens"))
+    # The count comes from the raw tokens, so a query that only validates counts never unquotes values.
+    return records.select(
+        "file_name",
+        "line_number",
+        F.size("_tokens").cast("int").alias("field_count"),
+        F.transform("_tokens", unquote_field).alias("fields"),
+    )
 
 
 def csv_scan(lines: DataFrame) -> DataFrame:
