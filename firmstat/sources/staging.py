@@ -59,26 +59,17 @@ def file_checks(records: DataFrame) -> DataFrame:
     )
 
 
-def load_report(
-    landed: DataFrame,
-    lines: DataFrame,
-    snapshot: str | None = None,
-    names: Sequence[str] = LINE_LOADED_ARCHIVES,
-    records: DataFrame | None = None,
-) -> DataFrame:
-    """Whether each listed archive of the snapshot loads, with its record count or an error.
-
-    An archive fails when its prefix is unknown, it does not hold exactly one
-    member, or any of its records has a field count other than its layout's.
-    ``records`` may pass already-parsed records of ``lines``.
+def archive_outcomes(archives: DataFrame, checks: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Judge archives from their listing and their files' checks.
+
+    ``archives`` has ``archive`` and ``members`` (plus any ``keys``, such as
+    the snapshot); ``checks`` is :func:`file_checks` of the decoded members,
+    where archive X decodes to file X.csv.  An archive fails when its prefix is
+    unknown, it does not hold exactly one member, or any record has a field
+    count other than its layout's; otherwise it loads with its record count.
     """
-    archives = select_archives(landed, names, snapshot)
-    archives = archives.withColumn("table_name", route_table(archive_prefix(F.col("archive"))))
-    if records is None:
-        wanted = [f"{n}.csv" for n in names]
-        records = scan_records(lines.where(F.col("file_name").isin(wanted)))
-    checks = file_checks(records)
-    joined = archives.join(checks, F.concat(archives["archive"], F.lit(".csv")) == checks["file_name"], "left")
+    routed = archives.withColumn("table_name", route_table(archive_prefix(F.col("archive"))))
+    joined = routed.join(checks, F.concat(routed["archive"], F.lit(".csv")) == checks["file_name"], "left")
     members = F.coalesce(F.size("members"), F.lit(0))
     error = (
         F.when(F.col("table_name").isNull(), F.format_string("unknown archive prefix '%s'", archive_prefix(F.col("archive"))))
@@ -92,6 +83,7 @@ def load_report(
         )
     )
     return joined.select(
+        *keys,
         "archive",
         "table_name",
         F.when(error.isNull(), F.lit(LOADED)).otherwise(F.lit(FAILED)).alias("outcome"),
@@ -100,6 +92,25 @@ def load_report(
     )
 
 
+def load_report(
+    landed: DataFrame,
+    lines: DataFrame,
+    snapshot: str | None = None,
+    names: Sequence[str] = LINE_LOADED_ARCHIVES,
+    records: DataFrame | None = None,
+) -> DataFrame:
+    """Whether each listed archive of the snapshot loads, with its record count or an error.
+
+    See :func:`archive_outcomes` for the rules.  ``records`` may pass
+    already-parsed records of ``lines``.
+    """
+    archives = select_archives(landed, names, snapshot)
+    if records is None:
+        wanted = [f"{n}.csv" for n in names]
+        records = scan_records(lines.where(F.col("file_name").isin(wanted)))
+    return archive_outcomes(archives, file_checks(records))
+
+
 def staging_rows(records: DataFrame, table: str, snapshot: str) -> DataFrame:
     """Records of one staging table as positional text columns plus ``snapshot``."""
     cols = [F.col("fields")[i].alias(name) for i, name in enumerate(LAYOUTS[table])]

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampType
 from pyspark.sql.utils import AnalysisException
 
-from firmstat.sources.landing import SNAPSHOT_PATTERN, archive_prefix, file_name_of, folder_of, route_table
+from firmstat.sources.landing import SNAPSHOT_PATTERN, file_name_of, folder_of
 from firmstat.sources.layouts import LAYOUTS, LINE_LOADED_ARCHIVES
 from firmstat.sources.records import scan_records
-from firmstat.sources.staging import FAILED, LOADED, file_checks
+from firmstat.sources.staging import LOADED, archive_outcomes, file_checks
 
 LANDED_SCHEMA = StructType(
     [
@@ -88,28 +88,7 @@ def process_listing_batch(
         return
     records = scan_records(lines.where(F.col("file_name").isin([f"{a}.csv" for a in present])))
     records = records.checkpoint(eager=True)
-    checks = file_checks(records).withColumn("archive", F.regexp_replace("file_name", r"\.csv$", ""))
-    routed = archives.withColumn("table_name", route_table(archive_prefix(F.col("archive"))))
-    joined = routed.join(checks, "archive", "left")
-    error = (
-        F.when(F.col("table_name").isNull(), F.lit("unknown archive prefix"))
-        .when(
-            F.col("members").isNull() | (F.size("members") != 1),
-            F.format_string("archive holds %d members, expected exactly one", F.coalesce(F.size("members"), F.lit(0))),
-        )
-        .when(
-            F.col("bad_records") > 0,
-            F.format_string("%d record(s) with a field count other than %d", F.col("bad_records"), F.col("width")),
-        )
-    )
-    report = joined.select(
-        "snapshot",
-        "archive",
-        "table_name",
-        F.when(error.isNull(), F.lit(LOADED)).otherwise(F.lit(FAILED)).alias("outcome"),
-        F.when(error.isNull(), F.coalesce(F.col("records"), F.lit(0)).cast("bigint")).alias("rows"),
-        error.alias("error"),
-    )
+    report = archive_outcomes(archives, file_checks(records), ["snapshot"])
     # An archive already loaded by an earlier batch is not loaded again.
     done = read_stream_report(spark, warehouse).select("snapshot", "archive")
     report = report.join(done, ["snapshot", "archive"], "left_anti")
