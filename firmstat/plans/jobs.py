@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ from firmstat.plans.pipeline import (
     snapshot_date,
     store_quality,
 )
-from firmstat.session import checkpoint_root, new_warehouse
+from firmstat.session import checkpoint_root, new_warehouse, run_concurrently
 from firmstat.sources import landing
 from firmstat.sources import staging as stg
 from firmstat.sources.layouts import CODE_LIST_TABLES, LINE_LOADED_ARCHIVES, STAGING_TABLES
@@ -692,9 +693,14 @@ def monthly_refresh(
     m = build_model(staged["companies"], staged["establishments"], act_rows, mun_rows, chosen)
     export_date = _export_date(as_of, chosen)
     stored, aggregates = materialize(m, f"{warehouse}/marts", export_date)
-    store_quality(stored, f"{warehouse}/marts")
     out_dir = f"{warehouse}/export"
-    export(aggregates, stored.establishments, out_dir, export_date, chosen)
+    # Quality checks and the publication both read the stored tables; run them side by side.
+    run_concurrently(
+        [
+            partial(store_quality, stored, f"{warehouse}/marts"),
+            partial(export, aggregates, stored.establishments, out_dir, export_date, chosen),
+        ]
+    )
     if strict and result.failed:
         raise stg.ArchiveLoadError(result.failed)
     return spark.read.schema(MANIFEST_SCHEMA).json(f"{out_dir}/manifest")

@@ -280,8 +280,13 @@ def ingest_snapshot(
     spark = landed.sparkSession
     chosen = resolve_snapshot(landed, snapshot)
     create_staging_tables(spark, warehouse)
-    report = load_line_archives(landed, lines, warehouse, chosen, None, truncate, checkpoint)
-    parsed_report, parsed_rows = load_parsed_tables(landed, parsed, warehouse, chosen, truncate)
+    # The line-parsed archives and the already-parsed tables are independent; load both at once.
+    report, (parsed_report, parsed_rows) = run_concurrently(
+        [
+            partial(load_line_archives, landed, lines, warehouse, chosen, None, truncate, checkpoint),
+            partial(load_parsed_tables, landed, parsed, warehouse, chosen, truncate),
+        ]
+    )
     rows: dict[str, int] = {t: 0 for t in STAGING_TABLES}
     rows.update(parsed_rows)
     for r in report:
