@@ -216,8 +216,10 @@ def oldest_active(
     return ranked.orderBy("rank").select("legal_name", "start_date", "state", "sector")
 
 
-# Histogram resolution of the exact median: buckets per doubling of the value.
+# Histogram resolution of the exact median: coarse buckets per doubling of the value, and fine
+# buckets per coarse bucket.
 MEDIAN_BUCKETS_PER_OCTAVE = 64
+MEDIAN_FINE_PER_BUCKET = 4096
 
 
 def exact_median(
@@ -227,48 +229,61 @@ def exact_median(
 
     The mean of the two middle values for an even count, as a continuous
     quantile at 0.5; ``count_out`` is the group's row count.  A plain
-    ``percentile`` keeps every distinct value of a group in one final buffer;
-    here values are first counted per (group, value), then per (group,
-    log-scale bucket); a running sum over the small bucket table finds the
-    bucket(s) holding the middle ranks, and only the distinct values of those
-    buckets are ranked.  Non-positive and NULL values must be filtered by the
-    caller.
+    ``percentile`` keeps every distinct value of a group in one final buffer.
+    Here values are counted per (group, value), then located in two levels of
+    log-scale buckets: running sums over a group's coarse buckets (a few
+    thousand at most) find the one or two holding the middle ranks, running
+    sums over the fine buckets inside those (4096 each) narrow it down, and
+    only the distinct values of at most two fine buckets, a band about
+    0.0003% wide, are ranked.  Non-positive and NULL values must be filtered
+    by the caller.
     """
     keys = list(keys)
-    vals = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
-    vals = vals.withColumn("_bucket", F.floor(F.log2(F.col(value)) * F.lit(MEDIAN_BUCKETS_PER_OCTAVE)))
-    buckets = vals.groupBy(*keys, "_bucket").agg(F.sum("_n").alias("_bn"))
+    fine = F.floor(F.log2(F.col(value)) * F.lit(MEDIAN_BUCKETS_PER_OCTAVE * MEDIAN_FINE_PER_BUCKET))
+    vals = (
+        df.groupBy(*keys, value)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_b2", fine)
+        .withColumn("_b1", F.floor(F.col("_b2") / F.lit(MEDIAN_FINE_PER_BUCKET)))
+    )
+
+    def holds(rank: str) -> Column:
+        return (F.col(rank) > F.col("_before")) & (F.col(rank) <= F.col("_upto"))
+
+    def matching(left: DataFrame, right: DataFrame, extra: str) -> DataFrame:
+        # Null-safe key equality (NULL is an ordinary group) plus one bucket column.
+        aliases = {c: f"_key_{i}" for i, c in enumerate(keys)}
+        right = right.select(*[F.col(c).alias(a) for c, a in aliases.items()], *[c for c in right.columns if c not in keys])
+        right = right.withColumnRenamed(extra, f"_match{extra}")
+        cond = [F.col(c).eqNullSafe(F.col(a)) for c, a in aliases.items()] + [F.col(extra) == F.col(f"_match{extra}")]
+        joined = left.join(right, cond, "inner")
+        return joined.drop(*aliases.values(), f"_match{extra}")
+
+    # Coarse buckets: running totals per group, keep those holding a middle rank.
     group = Window.partitionBy(*keys)
-    running = group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    buckets = (
-        buckets.withColumn("_upto", F.sum("_bn").over(running))
+    coarse = vals.groupBy(*keys, "_b1").agg(F.sum("_n").alias("_bn"))
+    coarse = (
+        coarse.withColumn("_upto", F.sum("_bn").over(group.orderBy("_b1").rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("_total", F.sum("_bn").over(group))
         .withColumn("_before", F.col("_upto") - F.col("_bn"))
-        # 1-based middle ranks: equal for an odd count.
         .withColumn("_r1", F.floor((F.col("_total") + 1) / 2))
         .withColumn("_r2", F.floor(F.col("_total") / 2) + 1)
+        .where(holds("_r1") | holds("_r2"))
+        .select(*keys, "_b1", F.col("_before").alias("_base"), "_total", "_r1", "_r2")
     )
-
-    def bucket_holds(rank: str) -> Column:
-        return (F.col(rank) > F.col("_before")) & (F.col(rank) <= F.col("_upto"))
-
-    aliases = [f"_key{i}" for i in range(len(keys))]
-    wanted = buckets.where(bucket_holds("_r1") | bucket_holds("_r2")).select(
-        *[F.col(c).alias(a) for c, a in zip(keys, aliases)],
-        F.col("_bucket").alias("_wanted_bucket"),
-        "_before",
-        "_total",
-        "_r1",
-        "_r2",
-    )
-    # Null-safe key equality: NULL is an ordinary group.
-    cond = [F.col(c).eqNullSafe(F.col(a)) for c, a in zip(keys, aliases)]
-    cond.append(F.col("_bucket") == F.col("_wanted_bucket"))
-    # At most two rows per group; adaptive execution broadcasts it at runtime.
-    picked = vals.join(wanted, cond, "inner")
-    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(value).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    # Fine buckets inside the chosen coarse ones; a few rows per group, so the joins broadcast at runtime.
+    inner = matching(vals, coarse, "_b1")
+    within = Window.partitionBy(*keys, "_b1").orderBy("_b2").rowsBetween(Window.unboundedPreceding, 0)
+    fine_buckets = (
+        inner.groupBy(*keys, "_b1", "_b2", "_base", "_total", "_r1", "_r2")
+        .agg(F.sum("_n").alias("_bn"))
+        .withColumn("_upto", F.col("_base") + F.sum("_bn").over(within))
+        .withColumn("_before", F.col("_upto") - F.col("_bn"))
+        .where(holds("_r1") | holds("_r2"))
+        .select(*keys, "_b2", "_before", "_total", "_r1", "_r2")
     )
+    picked = matching(vals.drop("_b1"), fine_buckets, "_b2")
+    in_bucket = Window.partitionBy(*keys, "_b2").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     picked = picked.withColumn("_upto", F.col("_before") + F.sum("_n").over(in_bucket)).withColumn(
         "_from", F.col("_upto") - F.col("_n")
     )

@@ -30,3 +30,13 @@ def test_median_of_wide_spread_values(spark):
     vals = [0.01, 3.0, 1e9, 1e9, 7.5, 1e-3, 12345.67, 2.0]
     df = spark.createDataFrame([("x", v) for v in vals], "k string, v double")
     assert exact_median(df, ["k"], "v").first().median == statistics.median(vals)
+
+
+def test_median_of_densely_packed_values(spark):
+    # Many distinct values inside one coarse bucket, spread over fine-bucket edges, with repeats.
+    vals = [1000.0 + i * 0.01 for i in range(0, 900)] + [1004.5] * 37 + [999.99, 1011.11]
+    for count in (len(vals), len(vals) - 1):
+        chunk = vals[:count]
+        df = spark.createDataFrame([("x", v) for v in chunk], "k string, v double")
+        row = exact_median(df, ["k"], "v").first()
+        assert row["count"] == count and row.median == statistics.median(chunk)
