@@ -150,8 +150,8 @@ OLDEST_ORDER = ["start_date", "establishment_id", "legal_name", "state", "sector
 # Candidates taken before the company join: at first, this many times k; grown when too few match.
 CANDIDATE_FACTOR = 4
 CANDIDATE_ROUNDS = 3
-# Beyond this many candidate companies, the join is left to a plain shuffled join.
-CANDIDATE_COMPANY_LIMIT = 1_000_000
+# Beyond this many candidates, the join is left to a plain shuffled join.
+CANDIDATE_LIMIT = 1_000_000
 
 
 def _earliest_candidates(heads: DataFrame, co: DataFrame, k: int) -> DataFrame | None:
@@ -169,6 +169,8 @@ def _earliest_candidates(heads: DataFrame, co: DataFrame, k: int) -> DataFrame |
     key = [F.col("start_date").asc_nulls_last(), F.col("establishment_id").asc_nulls_last()]
     n = max(1, k) * CANDIDATE_FACTOR
     for _ in range(CANDIDATE_ROUNDS):
+        if n > CANDIDATE_LIMIT:
+            return None
         edge = top_k(heads, key, n).agg(
             F.count(F.lit(1)).alias("n"), F.max(F.struct("start_date", "establishment_id")).alias("last")
         ).first()
@@ -179,11 +181,10 @@ def _earliest_candidates(heads: DataFrame, co: DataFrame, k: int) -> DataFrame |
             (F.col("start_date") < F.lit(last_date))
             | ((F.col("start_date") == F.lit(last_date)) & (F.col("establishment_id") <= F.lit(last_id)))
         )
+        # Rows tied with the last key are repeats of the same establishment, so the subset holds
+        # at most n establishments and at most n company ids: a bounded broadcast.
         ids = subset.select("company_id").distinct()
-        if ids.limit(CANDIDATE_COMPANY_LIMIT + 1).count() > CANDIDATE_COMPANY_LIMIT:
-            return None
         companies = co.select("company_id", "legal_name").join(F.broadcast(ids), "company_id", "left_semi")
-        # At most CANDIDATE_COMPANY_LIMIT company ids, times the repeats of each company row.
         joined = subset.join(F.broadcast(companies), "company_id", "inner")
         if edge["n"] < n or joined.limit(k).count() >= k:
             return joined
