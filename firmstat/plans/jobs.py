@@ -670,6 +670,25 @@ def registry_export(
     return export(aggregates, stored.establishments, out_dir or f"{warehouse.rstrip('/')}/export", export_date)
 
 
+def _rebuild_and_publish(spark: SparkSession, warehouse: str, chosen: str, as_of=None) -> DataFrame:
+    """Rebuild the typed model and aggregates from staging, check quality and publish; the manifest."""
+    staged = {t: stg.read_staging(spark, warehouse, t) for t in ("companies", "establishments", "activities", "municipalities")}
+    act_rows = staged["activities"].where(F.col("snapshot") == F.lit(chosen)).select("code", "description")
+    mun_rows = staged["municipalities"].where(F.col("snapshot") == F.lit(chosen)).select("code", "description")
+    m = build_model(staged["companies"], staged["establishments"], act_rows, mun_rows, chosen)
+    export_date = _export_date(as_of, chosen)
+    stored, aggregates = materialize(m, f"{warehouse}/marts", export_date)
+    out_dir = f"{warehouse}/export"
+    # Quality checks and the publication both read the stored tables; run them side by side.
+    run_concurrently(
+        [
+            partial(store_quality, stored, f"{warehouse}/marts"),
+            partial(export, aggregates, stored.establishments, out_dir, export_date, chosen),
+        ]
+    )
+    return spark.read.schema(MANIFEST_SCHEMA).json(f"{out_dir}/manifest")
+
+
 def monthly_refresh(
     spark: SparkSession,
     source_dir: str,
@@ -686,25 +705,35 @@ def monthly_refresh(
     """
     warehouse = warehouse or new_warehouse(spark)
     result = _ingest(spark, source_dir, warehouse, snapshot, truncate=True)
-    chosen = result.snapshot
-    staged = {t: stg.read_staging(spark, warehouse, t) for t in ("companies", "establishments", "activities", "municipalities")}
-    act_rows = staged["activities"].where(F.col("snapshot") == F.lit(chosen)).select("code", "description")
-    mun_rows = staged["municipalities"].where(F.col("snapshot") == F.lit(chosen)).select("code", "description")
-    m = build_model(staged["companies"], staged["establishments"], act_rows, mun_rows, chosen)
-    export_date = _export_date(as_of, chosen)
-    stored, aggregates = materialize(m, f"{warehouse}/marts", export_date)
-    out_dir = f"{warehouse}/export"
-    # Quality checks and the publication both read the stored tables; run them side by side.
-    run_concurrently(
-        [
-            partial(store_quality, stored, f"{warehouse}/marts"),
-            partial(export, aggregates, stored.establishments, out_dir, export_date, chosen),
-        ]
-    )
+    manifest_row = _rebuild_and_publish(spark, warehouse, result.snapshot, as_of)
     if strict and result.failed:
         raise stg.ArchiveLoadError(result.failed)
-    return spark.read.schema(MANIFEST_SCHEMA).json(f"{out_dir}/manifest")
+    return manifest_row
+
 
+def refresh_from_landing(
+    spark: SparkSession,
+    landing_root: str,
+    warehouse: str,
+    snapshot: str | None = None,
+    as_of=None,
+    strict: bool = False,
+) -> DataFrame:
+    """The monthly refresh straight from a landing folder of zip archives; the manifest row.
+
+    Extracts and loads every archive of the snapshot (:func:`ingest_landing`,
+    replacing the snapshot's staging partitions), rebuilds the typed model and
+    aggregates from staging, stores the quality report and publishes the
+    exports and manifest under ``warehouse``.  With ``strict``, archive
+    failures raise :class:`ArchiveLoadError` once everything else is done.
+    """
+    chosen = landing.resolve_snapshot(landing.list_landing(spark, landing_root), snapshot)
+    report = ingest_landing(spark, landing_root, warehouse, chosen, truncate=True)
+    failed = [r["archive"] for r in report.where(F.col("outcome") == F.lit(stg.FAILED)).select("archive").collect()]
+    manifest_row = _rebuild_and_publish(spark, warehouse, chosen, as_of)
+    if strict and failed:
+        raise stg.ArchiveLoadError(failed)
+    return manifest_row
 
 
 # ---------------------------------------------------------------- streaming

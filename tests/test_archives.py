@@ -85,3 +85,45 @@ def test_ingest_from_landing_folder(spark, tmp_path):
     except ArchiveLoadError as exc:
         assert set(exc.failed) == {"Socios1", "Motivos"}
     assert read_staging(spark, warehouse, "partners").count() == 3
+
+
+def test_refresh_from_landing_zips_to_reports(spark, tmp_path):
+    import datetime as dt
+
+    from golden import ACTIVITIES, COMPANIES, ESTABLISHMENTS, MUNICIPALITIES
+
+    from firmstat.plans import jobs
+    from firmstat.sources.layouts import LAYOUTS
+
+    def csv(rows):
+        def line(r):
+            return ";".join("" if v is None else '"' + v.replace('"', '""') + '"' for v in r)
+
+        return ("\n".join(line(r) for r in rows) + "\n").encode("latin-1")
+
+    companies = [(f"{c:08d}", name, "2062", "49", capital, "01", None) for c, name, capital in COMPANIES]
+    establishments, branch = [], {}
+    for c, office, trade, status, sdate, start, activity, state, mun, email in ESTABLISHMENTS:
+        branch[c] = branch.get(c, 0) + 1
+        values = dict.fromkeys(LAYOUTS["establishments"])
+        values.update(
+            company_id=f"{c:08d}", branch_number=f"{branch[c]:04d}", check_digits="00", office_type=office,
+            trade_name=trade, status=status, status_date=sdate, start_date=start, activity_code=activity,
+            state=state, municipality_code=mun, email=email,
+        )
+        establishments.append(tuple(values[k] for k in LAYOUTS["establishments"]))
+    folder = tmp_path / "landing" / "2026-07-12"
+    folder.mkdir(parents=True)
+    # The hand-made register of the golden tests, published as the register's zipped CSVs.
+    make_zip(folder / "Cnaes.zip", {"CNAES.CSV": csv(ACTIVITIES)})
+    make_zip(folder / "Municipios.zip", {"MUNICIPIOS.CSV": csv(MUNICIPALITIES)})
+    make_zip(folder / "Empresas0.zip", {"EMPRESAS0.CSV": csv(companies)})
+    make_zip(folder / "Estabelecimentos0.zip", {"ESTABELECIMENTOS0.CSV": csv(establishments)})
+    warehouse = str(tmp_path / "w")
+    row = jobs.refresh_from_landing(spark, str(tmp_path / "landing"), warehouse).first()
+    assert row.export_date == dt.date(2026, 7, 12) and row.snapshot == "2026-07-12"
+    assert row.establishments == 9
+    counts = dict(row.aggregates)
+    assert counts["monthly_openings"] == 5 and counts["median_capital"] == 1 and counts["registry_cube"] == 7
+    median = spark.read.parquet(f"{warehouse}/export/median_capital").collect()
+    assert [(r.sector, r.companies, r.median_capital) for r in median] == [("Comércio", 2, 1501.0)]
