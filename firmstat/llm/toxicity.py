@@ -10,7 +10,7 @@ document scores as high as its highest window.
 Training is plain numpy in one task, on a sample of labelled documents whose
 size ``SAMPLE`` bounds.  Only whole documents carry labels, so each round first
 finds the window of each document that scores highest and then fits those.
-Word statistics for one half of the sample come from the other half, so that
+Word statistics for one part of the sample come from the other parts, so that
 the network learns how far to trust them.
 
 Null and empty texts are scored as a window without words; texts of any length
@@ -39,6 +39,7 @@ BUCKETS = 1 << 18
 UNITS = 8
 FEATURES = 4
 ROUNDS = 5
+FOLDS = 5
 HELD_OUT_OF = 5
 # Windows scored as one numpy batch.
 BATCH = 2048
@@ -82,7 +83,7 @@ def weigh(texts: list[Reader], toxic: np.ndarray) -> np.ndarray:
         counts[1, int(label), np.unique(text.grams)] += 1
     per_label = np.array([max(1, (~toxic).sum()), max(1, toxic.sum())], np.float32)
     rates = counts * (per_label.min() / per_label)[None, :, None]
-    return np.log((rates[:, 1] + 2) / (rates[:, 0] + 2))
+    return np.log((rates[:, 1] + 1) / (rates[:, 0] + 1))
 
 
 def windows(features: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -140,10 +141,10 @@ class Network:
             trace.append((states, focus, pooled))
         return (pooled @ w["output"]).sum(axis=0)[:, 0] + w["shift"]
 
-    def gradients(self, x: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> dict[str, np.ndarray]:
-        """Gradients of the weighted mean logistic loss."""
+    def gradients(self, x: np.ndarray, toxic: np.ndarray) -> dict[str, np.ndarray]:
+        """Gradients of the mean logistic loss."""
         w, trace = self.weights, []
-        error = ((_sigmoid(self.forward(x, trace)) - toxic) * weight / len(x)).astype(np.float32)
+        error = ((_sigmoid(self.forward(x, trace)) - toxic) / len(x)).astype(np.float32)
         states, focus, pooled = trace.pop()
         out = {name: np.zeros_like(value) for name, value in w.items()}
         out["shift"][:] = error.sum()
@@ -179,11 +180,10 @@ def train(texts: list[Reader], toxic: np.ndarray, seed: int = 7) -> tuple[np.nda
         network.weights["output"][:] = 0
         network.weights["shift"][:] = -10
         return np.zeros((2, BUCKETS), np.float32), network
-    fold = draw.permutation(len(texts)) % 2
-    tables = [weigh([t for t, f in zip(texts, fold) if f != side], toxic[fold != side]) for side in (0, 1)]
+    fold = draw.permutation(len(texts)) % FOLDS
+    tables = [weigh([t for t, f in zip(texts, fold) if f != side], toxic[fold != side]) for side in range(FOLDS)]
     x, starts = windows([read_features(text, tables[side]) for text, side in zip(texts, fold)])
     ends = np.append(starts[1:], len(x))
-    weight = np.where(toxic, 0.5 / toxic.mean(), 0.5 / (1 - toxic.mean()))
     moments = {name: (np.zeros_like(v), np.zeros_like(v)) for name, v in network.weights.items()}
     score, done = x[..., 1:3].max(axis=1).sum(axis=1), 0
     for round_ in range(ROUNDS):
@@ -194,7 +194,7 @@ def train(texts: list[Reader], toxic: np.ndarray, seed: int = 7) -> tuple[np.nda
             order = draw.permutation(len(texts))
             for rows in np.array_split(order, max(1, len(order) // 256)):
                 done += 1
-                for name, g in network.gradients(x[best[rows]], toxic[rows], weight[rows]).items():
+                for name, g in network.gradients(x[best[rows]], toxic[rows]).items():
                     mean, square = moments[name]
                     mean += 0.1 * (g - mean)
                     square += 0.01 * (g * g - square)
