@@ -6,7 +6,9 @@ a fraction.  The fractions are rounded in pairs.  Two documents trade words,
 one gaining exactly what the other loses, until one fraction reaches 0 or 1;
 chance decides the direction such that every document keeps its expected
 number of copies.  So a source's words stay on target at each step, and only
-its very last fraction, that of one document, is rounded by a plain draw.
+its very last fraction, that of one document, is rounded by a plain draw.  A
+source thus misses its target by less than one document, a small one unless a
+single document outweighs most of its group.
 
 A source's documents are dealt into small groups by a hash of their id.  Each
 group leaves one open fraction, and those meet in further groups, level by
