@@ -24,6 +24,7 @@ from firmstat.operators.filters import (
     filter_status,
 )
 from firmstat.operators.joins import join_companies, join_dim_inner, join_dim_left
+from firmstat.session import stored
 
 DateLike = dt.date | str
 
@@ -147,50 +148,6 @@ def _active_head_offices(est: DataFrame) -> DataFrame:
 
 OLDEST_ORDER = ["start_date", "establishment_id", "legal_name", "state", "sector"]
 
-# Candidates taken before the company join: at first, this many times k; grown when too few match.
-CANDIDATE_FACTOR = 4
-CANDIDATE_ROUNDS = 3
-# Beyond this many candidates, the join is left to a plain shuffled join.
-CANDIDATE_LIMIT = 1_000_000
-
-
-def _earliest_candidates(heads: DataFrame, co: DataFrame, k: int) -> DataFrame | None:
-    """Active head offices joined to companies, restricted exactly enough for the first ``k`` rows.
-
-    The final order starts with (start_date, establishment_id), which only
-    the establishment side decides.  Take the first ``n`` establishments by
-    that key, then every establishment at or before the last of them (ties
-    included), and join only those to their companies, fetched with a
-    broadcast semi-join so the companies table is scanned but not shuffled.
-    If at least ``k`` joined rows come out, or no establishment was left out,
-    every later establishment sorts after them and the first ``k`` rows are
-    among them.  Otherwise ``n`` grows; None means use the plain join.
-    """
-    key = [F.col("start_date").asc_nulls_last(), F.col("establishment_id").asc_nulls_last()]
-    n = max(1, k) * CANDIDATE_FACTOR
-    for _ in range(CANDIDATE_ROUNDS):
-        if n > CANDIDATE_LIMIT:
-            return None
-        edge = top_k(heads, key, n).agg(
-            F.count(F.lit(1)).alias("n"), F.max(F.struct("start_date", "establishment_id")).alias("last")
-        ).first()
-        if edge["n"] == 0 or edge["last"]["establishment_id"] is None:
-            return None
-        last_date, last_id = edge["last"]["start_date"], edge["last"]["establishment_id"]
-        subset = heads.where(
-            (F.col("start_date") < F.lit(last_date))
-            | ((F.col("start_date") == F.lit(last_date)) & (F.col("establishment_id") <= F.lit(last_id)))
-        )
-        # Rows tied with the last key are repeats of the same establishment, so the subset holds
-        # at most n establishments and at most n company ids: a bounded broadcast.
-        ids = subset.select("company_id").distinct()
-        companies = co.select("company_id", "legal_name").join(F.broadcast(ids), "company_id", "left_semi")
-        joined = subset.join(F.broadcast(companies), "company_id", "inner")
-        if edge["n"] < n or joined.limit(k).count() >= k:
-            return joined
-        n *= 8
-    return None
-
 
 def oldest_active_ranked(
     est: DataFrame, co: DataFrame, act: DataFrame, after: DateLike = "1800-01-01", k: int = 20
@@ -199,9 +156,7 @@ def oldest_active_ranked(
     heads = filter_date_window(_active_head_offices(est), "start_date", after, strict_lower=True).select(
         "establishment_id", "company_id", "start_date", "state", "activity_code"
     )
-    with_company = _earliest_candidates(heads, co, k)
-    if with_company is None:
-        with_company = join_companies(heads, co, ["legal_name"])
+    with_company = join_companies(heads, co, ["legal_name"])
     joined = join_dim_left(with_company, _sectors(act), "activity_code")
     order = [F.col(c).asc_nulls_last() for c in OLDEST_ORDER]
     first = top_k(joined.select("legal_name", "start_date", "state", "sector", "establishment_id"), order, k)
@@ -247,6 +202,8 @@ def exact_median(
         .withColumn("_b2", fine)
         .withColumn("_b1", F.floor(F.col("_b2") / F.lit(MEDIAN_FINE_PER_BUCKET)))
     )
+    # Three steps below read these counts; stored, what they come from runs once.
+    vals = stored(vals, "value-counts")
 
     def holds(rank: str) -> Column:
         return (F.col(rank) > F.col("_before")) & (F.col(rank) <= F.col("_upto"))

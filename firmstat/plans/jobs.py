@@ -188,13 +188,16 @@ def status_transitions(
     """Status changes of establishments between a snapshot and the one before it.
 
     ``current`` defaults to the latest establishment snapshot and
-    ``previous`` to the greatest snapshot before it.
+    ``previous`` to the greatest snapshot before it.  Without an earlier
+    snapshot every establishment counts as opened.
     """
     raw = read_table(spark, source_dir, "establishment_rows")
     current = current or latest_snapshot(raw)
     if previous is None:
         previous = latest_snapshot(raw.where(F.col("snapshot") < F.lit(current)))
-    return agg.status_transitions(_clean_establishments(raw, current), _clean_establishments(raw, previous))
+    now = _clean_establishments(raw, current)
+    before = now.limit(0) if previous is None else _clean_establishments(raw, previous)
+    return agg.status_transitions(now, before)
 
 
 # ---------------------------------------------------------------- quality checks

@@ -127,7 +127,7 @@ def manifest(
     aggregates: dict[str, DataFrame], establishments: DataFrame, export_date: dt.date | None, label: str | None = None
 ) -> DataFrame:
     """One-row manifest: export date, snapshot label ('' if none), fact count, rows per aggregate."""
-    counts = row_counts({n: aggregates[n] for n in AGGREGATE_NAMES}, "name", "rows")
+    counts = row_counts({n: aggregates[n] for n in sorted(aggregates)}, "name", "rows")
     agg_map = counts.agg(F.map_from_entries(F.collect_list(F.struct("name", "rows"))).alias("aggregates"))
     fact = establishments.agg(F.count(F.lit(1)).alias("establishments"))
     date = F.lit(export_date) if export_date is not None else F.current_date()
@@ -156,8 +156,8 @@ def export(
     counted from what was written.
     """
     spark = establishments.sparkSession
-    write_tables({_path(out_dir, name): aggregates[name] for name in sorted(AGGREGATE_NAMES)})
-    written = {n: spark.read.parquet(_path(out_dir, n)) for n in sorted(AGGREGATE_NAMES)}
+    write_tables({_path(out_dir, name): aggregates[name] for name in sorted(aggregates)})
+    written = {n: spark.read.parquet(_path(out_dir, n)) for n in sorted(aggregates)}
     manifest(written, establishments, export_date, label).coalesce(1).write.mode("overwrite").json(
         _path(out_dir, "manifest")
     )

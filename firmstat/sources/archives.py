@@ -14,28 +14,22 @@ from __future__ import annotations
 
 import uuid
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmstat.sources.files import filesystem
 from firmstat.sources.layouts import LAYOUTS, staging_schema
 
+# What a damaged, encrypted or oddly compressed archive raises while it is read.
+UNREADABLE = (OSError, EOFError, RuntimeError, NotImplementedError, zipfile.BadZipFile, zlib.error)
 EXTRACT_SCHEMA = "archive string, csv_path string, status string, error string"
 CHUNK_BYTES = 1 << 20
 
 
-def _filesystem(path: str):
-    from pyarrow import fs
-
-    if "://" in path:
-        return fs.FileSystem.from_uri(path)
-    if path.startswith("file:"):
-        return fs.LocalFileSystem(), path[len("file:"):]
-    return fs.LocalFileSystem(), path
-
-
 class _SeekableSource:
     """A pyarrow input file as zipfile expects it: out-of-range seeks raise OSError."""
 
@@ -60,19 +54,19 @@ def _exists(filesystem, path: str) -> bool:
 
 def extract_one(archive: str, zip_path: str, out_dir: str) -> tuple[str, str | None, str, str | None]:
     """Extract and decode one archive; returns (archive, csv_path, status, error)."""
-    out_fs, out_root = _filesystem(out_dir.rstrip("/"))
+    out_fs, out_root = filesystem(out_dir.rstrip("/"))
     target = f"{out_root}/{archive}.csv"
     shown = f"{out_dir.rstrip('/')}/{archive}.csv"
     if _exists(out_fs, target):
         return archive, shown, "reused", None
-    in_fs, in_path = _filesystem(zip_path)
+    in_fs, in_path = filesystem(zip_path)
+    partial = f"{target}.{uuid.uuid4().hex}.partial"
     try:
         with in_fs.open_input_file(in_path) as raw, zipfile.ZipFile(_SeekableSource(raw)) as zf:
             members = [m for m in zf.infolist() if not m.is_dir()]
             if len(members) != 1:
                 return archive, None, "failed", f"archive holds {len(members)} members, expected exactly one"
             out_fs.create_dir(out_root, recursive=True)
-            partial = f"{target}.{uuid.uuid4().hex}.partial"
             with zf.open(members[0]) as src, out_fs.open_output_stream(partial) as dst:
                 while True:
                     chunk = src.read(CHUNK_BYTES)
@@ -85,7 +79,9 @@ def extract_one(archive: str, zip_path: str, out_dir: str) -> tuple[str, str | N
                 out_fs.delete_file(partial)
             else:
                 out_fs.move(partial, target)
-    except (OSError, zipfile.BadZipFile) as exc:
+    except UNREADABLE as exc:
+        if _exists(out_fs, partial):
+            out_fs.delete_file(partial)
         return archive, None, "failed", f"{type(exc).__name__}: {exc}"
     return archive, shown, "extracted", None
 

@@ -127,3 +127,21 @@ def test_refresh_from_landing_zips_to_reports(spark, tmp_path):
     assert counts["monthly_openings"] == 5 and counts["median_capital"] == 1 and counts["registry_cube"] == 7
     median = spark.read.parquet(f"{warehouse}/export/median_capital").collect()
     assert [(r.sector, r.companies, r.median_capital) for r in median] == [("Comércio", 2, 1501.0)]
+
+
+def test_one_damaged_archive_spoils_no_other(spark, tmp_path):
+    import zipfile
+
+    for name in ("Good", "Bad"):
+        with zipfile.ZipFile(tmp_path / f"{name}.zip", "w", zipfile.ZIP_DEFLATED) as package:
+            package.writestr("data", '"1";"a"\n' * 5000)
+    # Deliberately corrupted for the test: bytes inside the compressed data.
+    data = bytearray((tmp_path / "Bad.zip").read_bytes())
+    data[40:60] = b"\xff" * 20
+    (tmp_path / "Bad.zip").write_bytes(data)
+    archives = spark.createDataFrame([(n, str(tmp_path / f"{n}.zip")) for n in ("Good", "Bad")], "archive string, path string")
+    from firmstat.sources.archives import archive_extract
+
+    found = {r.archive: r.status for r in archive_extract(archives, str(tmp_path / "out")).collect()}
+    assert found == {"Good": "extracted", "Bad": "failed"}
+    assert [p.name for p in (tmp_path / "out").iterdir() if not p.name.startswith(".")] == ["Good.csv"]

@@ -46,3 +46,8 @@ def test_status_mix_shares(model):
     mix = rep.status_mix(agg.status_counts(model.establishments, model.dim_activity))
     sums = mix.groupBy("state").agg(F.sum("pct").alias("p")).collect()
     assert all(abs(r.p - 100.0) < 1e-9 for r in sums)
+
+
+def test_first_snapshot_opens_every_establishment(spark, sf001):
+    found = jobs.status_transitions(spark, sf001, current="2026-06-14").collect()
+    assert found and {r.change if "change" in r else r[0] for r in found} == {"opened"}
