@@ -26,7 +26,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmstat.llm.tables import keyed, new_name, stored
+from firmstat.llm.tables import keyed, new_name
+from firmstat.session import stored
 
 BLOCK_BYTES = 4096
 

@@ -31,7 +31,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmstat.llm.tables import keyed, new_name, running_total, stored
+from firmstat.llm.tables import keyed, new_name, running_total
+from firmstat.session import stored
 
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3

@@ -1,22 +1,11 @@
-"""Helpers the operators share: stored intermediate tables, row keys, running totals."""
+"""Helpers the operators share: row keys, free column names, running totals."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmstat.session import new_warehouse
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the session's shared folder and read again.
-
-    This cuts the lineage: a lost executor costs a reread, not a recomputation,
-    and every later use sees the same rows.
-    """
-    path = new_warehouse(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from firmstat.session import stored
 
 
 def keyed(df: DataFrame, id_column: str, key: str) -> DataFrame:

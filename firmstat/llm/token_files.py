@@ -34,8 +34,8 @@ from pyspark.sql import functions as F
 
 from firmstat.llm.pretokens import WordCache
 from firmstat.llm.rans import BLOCK_IDS, LANES, decode_blocks, encode_blocks, frequency_table
-from firmstat.llm.tables import running_total, stored
-from firmstat.session import new_warehouse
+from firmstat.llm.tables import running_total
+from firmstat.session import new_warehouse, stored
 from firmstat.sources.files import filesystem, new_file
 
 TOKENIZER_FILE = "byte_bpe_50k.json"

@@ -30,8 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmstat.llm.tables import stored
-from firmstat.session import new_warehouse
+from firmstat.session import new_warehouse, stored
 from firmstat.sources.files import filesystem, new_file
 
 REVISIT_BYTES = 1000
