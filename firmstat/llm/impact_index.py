@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 
 from firmstat.session import stored
 
-
 SCALE = 256
 LEVELS = 16
 INDEX_ROWS = 4096
