@@ -32,7 +32,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmstat.llm.pretokens import WordCache
+from firmstat.llm.pretokens import WordCache, split
 from firmstat.llm.rans import BLOCK_IDS, LANES, decode_blocks, encode_blocks, frequency_table
 from firmstat.llm.tables import running_total
 from firmstat.session import new_warehouse, stored
@@ -41,6 +41,8 @@ from firmstat.sources.files import filesystem, new_file
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 FILE_IDS = 1 << 22
+# Pre-tokens remembered per Python worker, beside the words they come from.
+CACHED_PIECES = 300_000
 # Blocks coded or decoded as one vector.
 BLOCKS_AT_ONCE = 32
 MAGIC = b"TOKRANS1"
@@ -52,13 +54,24 @@ def default_tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def _byte_letters() -> dict[int, str]:
+    """The letters by which byte-level vocabularies write bytes that don't print."""
+    printing = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    return {byte: chr(256 + n) for n, byte in enumerate(b for b in range(256) if b not in printing)}
+
+
 @lru_cache(1)
 def _words(tokenizer: str) -> WordCache:
+    """Ids by the tokenizer's own model, pre-token by pre-token; names of special tokens are ordinary text."""
     from tokenizers import Tokenizer
 
-    model = Tokenizer.from_str(tokenizer)
-    model.encode_special_tokens = True  # a special token's name inside a text is ordinary text
-    return WordCache(lambda text: model.encode(text, add_special_tokens=False).ids)
+    model, letters = Tokenizer.from_str(tokenizer).model, _byte_letters()
+
+    @lru_cache(CACHED_PIECES)
+    def piece_ids(piece: str) -> list[int]:
+        return [token.id for token in model.tokenize(piece.encode().decode("latin-1").translate(letters))]
+
+    return WordCache(lambda text: [i for piece in split(text) for i in piece_ids(piece)])
 
 
 def write_file(stream, ids: np.ndarray, doc_ids: pa.Array, lengths: np.ndarray) -> None:
