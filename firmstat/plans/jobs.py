@@ -578,29 +578,32 @@ def ingest_landing(
     snapshot: str | None = None,
     truncate: bool = False,
     strict: bool = False,
+    group: str | None = None,
+    name: str | None = None,
 ) -> DataFrame:
     """Ingest one snapshot straight from a landing folder of zip archives.
 
     Lists ``<landing_root>/<snapshot>/*.zip`` without reading content, picks
-    the snapshot (the latest by default) and the archives of all groups,
+    the snapshot (the latest by default) and the archives of all groups, of
+    one ``group``, or just the one called ``name``,
     unzips each on its own task into ``<warehouse>/extracted/<snapshot>``
     (reusing files extracted by an earlier run), then validates and loads
     every archive into staging.  Returns the per-archive report; with
     ``strict``, raises :class:`ArchiveLoadError` at the end when any archive
     failed.
     """
-    from firmstat.sources.archives import archive_extract
+    from firmstat.sources.archives import archive_lines
     from firmstat.sources.layouts import GROUPS
 
     checkpoint_root(spark)
     listing = landing.list_landing(spark, landing_root)
     chosen = landing.resolve_snapshot(listing, snapshot)
-    names = [n for group in GROUPS.values() for n in group]
+    names = [n for g in ([group] if group or name else GROUPS) for n in landing.expected_archives(g, name)]
     archives = landing.with_location(listing).where(
         (F.col("snapshot") == F.lit(chosen)) & F.col("file_name").isin([f"{n}.zip" for n in names])
     )
     archives = archives.select(F.regexp_replace("file_name", r"\.zip$", "").alias("archive"), "path")
-    extracted = archive_extract(archives, f"{warehouse.rstrip('/')}/extracted/{chosen}")
+    extracted = archive_lines(archives, f"{warehouse.rstrip('/')}/extracted/{chosen}")
     stg.create_staging_tables(spark, warehouse)
     report = stg.load_extracted_archives(extracted, warehouse, chosen, truncate)
     failed = [r["archive"] for r in report if r["outcome"] == stg.FAILED]

@@ -13,11 +13,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from firmstat.session import run_concurrently
+from firmstat.session import run_concurrently, stored
 from firmstat.sources.landing import archive_prefix, resolve_snapshot, route_table, select_archives
 from firmstat.sources.layouts import (
     GROUPS,
@@ -303,54 +303,41 @@ def ingest_snapshot(
     return IngestResult(chosen, report, rows)
 
 
-def load_extracted_archives(
-    extracted: DataFrame, warehouse: str, snapshot: str, truncate: bool = False, checkpoint: bool = True
-) -> list[dict]:
-    """Validate and load archives already unzipped to UTF-8 CSV files (see ``archive_extract``).
+def load_extracted_archives(extracted: DataFrame, warehouse: str, snapshot: str, truncate: bool = False) -> list[dict]:
+    """Validate and load archives already unzipped to numbered lines (see ``archive_lines``).
 
-    ``extracted`` has one row per archive: archive, csv_path, status, error.
-    Files of one staging table are parsed together by Spark's CSV reader
-    (parsed once, then checkpointed); a file with any record whose field count
-    is not the layout's fails as a whole and is not written.  Returns the
-    per-archive report.
+    ``extracted`` has one row per archive: archive, lines_path, status, error.
+    All files are parsed once, by the rules of :func:`scan_records`, and stored;
+    a file with any record whose field count is not the layout's fails as a
+    whole and is not written.  Returns the per-archive report.
     """
-    from firmstat.sources.archives import read_register_csv
-
     spark = extracted.sparkSession
-    rows = extracted.withColumn("table_name", route_table(archive_prefix(F.col("archive")))).collect()
+    archives = extracted.withColumn("table_name", route_table(archive_prefix(F.col("archive")))).collect()
+    paths = [a["lines_path"] for a in archives if a["table_name"] and a["status"] != "failed"]
+    checks: dict[str, Row] = {}
+    if paths:
+        records = stored(scan_records(spark.read.parquet(*paths)), "records")
+        checks = {c["file_name"]: c for c in file_checks(records).collect()}
     report: list[dict] = []
-    by_table: dict[str, list] = {}
-    for r in rows:
-        if r["table_name"] is None:
-            report.append({"archive": r["archive"], "table_name": None, "outcome": FAILED, "rows": None,
-                           "error": f"unknown archive prefix '{r['archive']}'"})
-        elif r["status"] == "failed":
-            report.append({"archive": r["archive"], "table_name": r["table_name"], "outcome": FAILED, "rows": None,
-                           "error": r["error"]})
-        else:
-            by_table.setdefault(r["table_name"], []).append(r)
-    for table, archives in by_table.items():
-        parsed = read_register_csv(spark, [a["csv_path"] for a in archives], table)
-        if checkpoint:
-            parsed = parsed.checkpoint(eager=True)
-        checks = {
-            c["file_name"]: c
-            for c in parsed.groupBy("file_name")
-            .agg(F.count(F.lit(1)).alias("records"), F.count_if(F.col("_corrupt_record").isNotNull()).alias("bad"))
-            .collect()
-        }
-        good = []
-        for a in archives:
-            name = f"{a['archive']}.csv"
-            c = checks.get(name)
-            if c is not None and c["bad"] > 0:
-                report.append({"archive": a["archive"], "table_name": table, "outcome": FAILED, "rows": None,
-                               "error": f"{c['bad']} record(s) with a field count other than {len(LAYOUTS[table])}"})
-            else:
-                report.append({"archive": a["archive"], "table_name": table, "outcome": LOADED,
-                               "rows": int(c["records"]) if c else 0, "error": None})
-                good.append(name)
-        if good:
-            staged = parsed.where(F.col("file_name").isin(good)).select(*LAYOUTS[table]).withColumn("snapshot", F.lit(snapshot))
-            write_staging(staged, warehouse, table, truncate)
+    good: dict[str, list[str]] = {}
+    for a in archives:
+        table, name = a["table_name"], f"{a['archive']}.csv"
+        check = checks.get(name)
+        error = None
+        if table is None:
+            error = f"unknown archive prefix '{a['archive']}'"
+        elif a["status"] == "failed":
+            error = a["error"]
+        elif check and check["bad_records"]:
+            error = f"{check['bad_records']} record(s) with a field count other than {check['width']}"
+        elif check:
+            good.setdefault(table, []).append(name)
+        rows = None if error else check["records"] if check else 0
+        report.append({"archive": a["archive"], "table_name": table, "outcome": FAILED if error else LOADED, "rows": rows, "error": error})
+    run_concurrently(
+        [
+            partial(write_staging, staging_rows(records.where(F.col("file_name").isin(files)), table, snapshot), warehouse, table, truncate)
+            for table, files in good.items()
+        ]
+    )
     return report

@@ -1,10 +1,11 @@
-"""Archive extraction with real zips in a temporary folder, and the CSV reader on extracted files."""
+"""Archive extraction with real zips in a temporary folder, and the records of the extracted lines."""
 
 from __future__ import annotations
 
 import zipfile
 
-from firmstat.sources.archives import archive_extract, read_register_csv
+from firmstat.sources.archives import archive_extract, archive_lines
+from firmstat.sources.records import scan_records
 
 
 def make_zip(path, members: dict[str, bytes]):
@@ -35,22 +36,61 @@ def test_extract_decodes_latin1_and_reuses_output(spark, tmp_path):
     assert sorted(p.name for p in out.iterdir()) == ["Motivos.csv"]
 
 
-def test_register_csv_dialect(spark, tmp_path):
-    folder = tmp_path / "csv"
-    folder.mkdir()
+def test_records_of_extracted_lines(spark, tmp_path):
     # Made-up code-list records, one per dialect corner case.
     good = '"01";"A ""B"" C"\r\n"02";"semi;colon"\n"03";"line\nbreak"\n"04";"SÃO\\"\n"05";""\n"06";" x "\n'
-    (folder / "Motivos.csv").write_text(good, encoding="utf-8")
-    (folder / "Paises.csv").write_text('"1";"a";"extra"\n"2";"b"\n', encoding="utf-8")
-    df = read_register_csv(spark, [str(folder / "Motivos.csv"), str(folder / "Paises.csv")], "status_reasons")
-    rows = {(r.file_name, r.code): (r.description, r._corrupt_record) for r in df.collect()}
-    assert rows[("Motivos.csv", "01")] == ('A "B" C', None)
-    assert rows[("Motivos.csv", "02")] == ("semi;colon", None)
-    assert rows[("Motivos.csv", "03")][0] == "line\nbreak"
-    assert rows[("Motivos.csv", "04")][0] == "SÃO\\"
-    assert rows[("Motivos.csv", "05")][0] is None
-    assert rows[("Motivos.csv", "06")][0] == " x "
-    assert rows[("Paises.csv", "1")][1] is not None
+    make_zip(tmp_path / "Motivos.zip", {"MOTIVOS.CSV": good.encode("latin-1")})
+    make_zip(tmp_path / "Paises.zip", {"PAISES.CSV": b'"1";"a";"extra"\n"2";"b"'})
+    archives = spark.createDataFrame([(n, str(tmp_path / f"{n}.zip")) for n in ("Motivos", "Paises")], "archive string, path string")
+    paths = [r.lines_path for r in archive_lines(archives, str(tmp_path / "lines")).collect()]
+    rows = {(r.file_name, r.fields[0]): r.fields[1:] for r in scan_records(spark.read.parquet(*paths)).collect()}
+    assert rows == {
+        ("Motivos.csv", "01"): ['A "B" C'],
+        ("Motivos.csv", "02"): ["semi;colon"],
+        ("Motivos.csv", "03"): ["line\nbreak"],
+        ("Motivos.csv", "04"): ["SÃO\\"],
+        ("Motivos.csv", "05"): [None],
+        ("Motivos.csv", "06"): [" x "],
+        ("Paises.csv", "1"): ["a", "extra"],
+        ("Paises.csv", "2"): ["b"],
+    }
+
+
+def test_extracted_lines_come_in_groups(tmp_path, monkeypatch):
+    import pyarrow.parquet as pq
+
+    from firmstat.sources import archives
+
+    monkeypatch.setattr(archives, "GROUP_LINES", 10)
+    make_zip(tmp_path / "Motivos.zip", {"MOTIVOS.CSV": b"\n".join(b"%d;x" % i for i in range(25))})
+    _, path, status, _ = archives.extract_one("Motivos", str(tmp_path / "Motivos.zip"), str(tmp_path), "parquet", archives.write_lines)
+    assert status == "extracted" and pq.ParquetFile(path).num_row_groups == 3
+    table = pq.read_table(path).to_pydict()
+    assert table["line_number"] == list(range(25)) and table["line"] == [f"{i};x" for i in range(25)]
+
+
+def test_a_blank_line_fails_a_landed_archive_as_it_fails_listed_lines(spark, tmp_path):
+    from firmstat.plans import jobs
+    from firmstat.sources.staging import load_report, read_staging
+
+    folder = tmp_path / "landing" / "2026-07-12"
+    folder.mkdir(parents=True)
+    make_zip(folder / "Motivos.zip", {"MOTIVOS.CSV": b'"1";"a"\n\n"2";"b"\n'})
+    make_zip(folder / "Paises.zip", {"PAISES.CSV": b'"1";"a"\n"2";"b"\n'})
+    warehouse = str(tmp_path / "w")
+    landed = {r.archive: (r.outcome, r.rows, r.error) for r in jobs.ingest_landing(spark, str(tmp_path / "landing"), warehouse).collect()}
+    lines = [("Motivos.csv", n, line) for n, line in enumerate(['"1";"a"', "", '"2";"b"'])]
+    lines += [("Paises.csv", n, line) for n, line in enumerate(['"1";"a"', '"2";"b"'])]
+    listing = spark.createDataFrame(
+        [(f"landing/2026-07-12/{n}.zip", [f"{n.upper()}.CSV"]) for n in ("Motivos", "Paises")], "path string, members array<string>"
+    )
+    listed = load_report(listing, spark.createDataFrame(lines, "file_name string, line_number bigint, line string"), "2026-07-12")
+    assert landed == {r.archive: (r.outcome, r.rows, r.error) for r in listed.collect()}
+    assert landed["Motivos"][0] == "failed" and landed["Paises"][:2] == ("loaded", 2)
+    assert read_staging(spark, warehouse, "status_reasons").count() == 0
+    alone = jobs.ingest_landing(spark, str(tmp_path / "landing"), str(tmp_path / "alone"), name="Paises").collect()
+    assert [(r.archive, r.rows) for r in alone] == [("Paises", 2)]
+    assert jobs.ingest_landing(spark, str(tmp_path / "landing"), str(tmp_path / "none"), group="empresas").count() == 0
 
 
 def test_ingest_from_landing_folder(spark, tmp_path):
