@@ -1,16 +1,18 @@
 """Exact top-k inner-product search over an impact-ordered index.
 
-Vectors are scaled to integers and indexed in blocks.  Within a block every
-dimension has a posting per vector; postings whose magnitude falls in the same
-quantised level form a segment.  A query takes the segments of all dimensions
-in descending order of the most they can add to a score, and adds them up.
-What a vector has not yet received is bounded by the next segment's impact
-times its open dimensions.  Once the bounds prove that all but a few vectors
-are out of the top k, those few are scored exactly; without that proof the
-query goes on to the last segment.
+Vectors are scaled to integers and indexed in blocks.  A block's postings are
+split by quantised magnitude into a few segments, each of which holds the
+components of one level in all dimensions.  A block of queries takes the
+segments in descending order of magnitude and adds them to its scores.  What a
+vector has not yet received is bounded by the length of its open components
+times the query's length.  Once these bounds prove that few vectors can still be
+among the best, those are scored exactly; without that proof the queries go on
+to the last segment.
 
 Each query block meets each index block as one row, so work is dealt out
-evenly whatever the ids are, and no pair of single vectors is ever a row.
+evenly whatever the ids are, and no pair of single vectors is ever a row.  The
+blocks are read from stored tables rather than shuffled, and a task passes on
+only its k best per query.
 Vectors that are null or hold null or non-finite components take no part;
 a shorter vector counts as ending in zeros; ties go to the smaller id; rows
 that repeat an id are all candidates, except for a query with that id; an
@@ -23,17 +25,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmstat.session import stored
 
 SCALE = 256
-LEVELS = 16
+# Components from 1/4, from 1/16 and below 1/16 of a block's largest magnitude.
+LEVELS = (4, 16)
 INDEX_ROWS = 4096
 QUERY_ROWS = 256
-# The bounds are compared this many times per query at most.
-CHECKS = 12
+# Scoring one chosen pair costs about as much as this many pairs of a whole segment.
+SINGLE_COST = 10
 _BLOCK = "block long, ids binary, vectors binary, dims int"
 
 
@@ -74,74 +77,96 @@ def _blocks(rows: int):
 
 
 class ImpactIndex:
-    """Postings of one block, by dimension and quantised magnitude."""
+    """Postings of one block in segments of like magnitude, largest first."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
-        self.order = np.argsort(vectors, axis=0, kind="stable").T.astype(np.int32)
-        self.values = np.take_along_axis(vectors.T, self.order.astype(np.int64), axis=1)
-        dims, starts, ends = [], [], []
-        for dim, values in enumerate(self.values):
-            level = values * LEVELS // (max(1, int(np.abs(values).max(initial=0))) + 1)
-            cuts = np.flatnonzero(np.diff(level)) + 1
-            starts += [0, *cuts]
-            ends += [*cuts, len(values)]
-            dims += [dim] * (len(cuts) + 1)
-        self.dims, self.starts, self.ends = np.array(dims, int), np.array(starts, int), np.array(ends, int)
-        edges = np.stack([self.values[self.dims, self.starts], self.values[self.dims, self.ends - 1]]) if dims else np.zeros((2, 0))
-        self.magnitude = np.abs(edges).max(axis=0)
-
-    def search(self, query_id: int, query: np.ndarray, k: int) -> list[tuple[int, int]]:
-        """The k best (id, score), best first."""
-        width = min(len(query), self.vectors.shape[1])
-        query = np.concatenate([query[:width], np.zeros(self.vectors.shape[1] - width, np.int64)])
-        others = self.ids != query_id
-        k = min(k, int(others.sum()))
-        if not k:
-            return []
-        impact = np.abs(query[self.dims]) * self.magnitude
-        order = np.argsort(-impact, kind="stable")
-        order = order[impact[order] > 0]
-        left = np.concatenate([np.cumsum((self.ends - self.starts)[order][::-1])[::-1], [0]])
-        score = np.zeros(len(self.ids), np.int64)
-        opened = np.full(len(self.ids), int(np.count_nonzero(query)))
-        possible = np.flatnonzero(others)
-        every = -(-len(order) // CHECKS) or 1
-        for n, segment in enumerate(order.tolist()):
-            if n % every == 0 and n:
-                slack = int(impact[segment]) * opened
-                floor = np.partition((score - slack)[others], -k)[-k]
-                possible = np.flatnonzero(others & (score + slack >= floor))
-                if len(possible) * len(query) <= left[n]:
-                    break
-            dim, at = self.dims[segment], slice(self.starts[segment], self.ends[segment])
-            rows = self.order[dim, at]
-            score[rows] += query[dim] * self.values[dim, at]
-            opened[rows] -= 1
-        else:
-            possible = np.flatnonzero(others)
-            exact = score[possible]
-            return self._best(possible, exact, k)
-        return self._best(possible, self.vectors[possible] @ query, k)
-
-    def _best(self, rows: np.ndarray, scores: np.ndarray, k: int) -> list[tuple[int, int]]:
-        best = np.lexsort((self.ids[rows], -scores))[:k]
-        return list(zip(self.ids[rows[best]].tolist(), scores[best].tolist()))
+        size = np.abs(vectors.astype(np.float64))
+        top = size.max(initial=0)
+        level = sum((size < top / part).astype(int) for part in LEVELS)
+        self.segments = [np.where(level == n, vectors, 0) for n in range(len(LEVELS) + 1)]
+        self.length = np.linalg.norm(size, axis=1)
+        # Length of what the later segments hold, a little more than that for rounding.
+        rest = [np.linalg.norm(np.where(level > n, size, 0), axis=1) for n in range(len(LEVELS) + 1)]
+        self.rest = [np.where(length > 0, length * 1.001 + 1, 0) for length in rest]
+
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, floor: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Query row, id and score of every vector that may be among a query's k best.
+
+        ``floor`` has a score per query below which no vector is of interest.
+        """
+        width = min(queries.shape[1], self.vectors.shape[1])
+        queries = queries[:, :width]
+        length = np.linalg.norm(queries.astype(np.float64), axis=1)
+        number = _exact_type(length.max(initial=0) * self.length.max(initial=0))
+        queries = queries.astype(number)
+        own = np.nonzero(query_ids[:, None] == self.ids)
+        scores = np.zeros((len(query_ids), len(self.ids)), number)
+        scores[own] = -np.inf
+        for n, (segment, rest) in enumerate(zip(self.segments, self.rest)):
+            scores += queries @ segment[:, :width].T.astype(number)
+            slack = np.outer(length, rest).astype(number)
+            floor = np.maximum(floor, _reached(scores - slack, k))
+            possible = scores + slack >= floor[:, None]
+            possible[own] = False
+            open_segments = len(self.segments) - n - 1
+            if open_segments and np.count_nonzero(possible) * SINGLE_COST <= open_segments * possible.size:
+                at, rows = np.nonzero(possible)
+                return at, self.ids[rows], np.einsum("ij,ij->i", queries[at], self.vectors[rows, :width].astype(number))
+        at, rows = np.nonzero(possible)
+        return at, self.ids[rows], scores[at, rows]
+
+
+def _exact_type(largest: float) -> type:
+    """The fastest type that holds all integers up to ``largest`` with room for rounding."""
+    return np.float32 if largest < 1 << 22 else np.float64 if largest < 1 << 51 else np.longdouble
+
+
+def _reached(scores: np.ndarray, k: int) -> np.ndarray:
+    """A score that at least k vectors reach, per query: the k-th best among the maxima of small groups."""
+    groups = np.maximum.reduceat(scores, np.arange(0, scores.shape[1], max(1, scores.shape[1] // (8 * k))), axis=1)
+    if groups.shape[1] < k:
+        return np.full(len(scores), -np.inf)
+    return np.partition(groups, -k, axis=1)[:, -k].astype(np.float64)
+
+
+def _best(at: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """The k best hits of each query, and each hit's rank from 0."""
+    order = np.lexsort((ids, -scores, at))
+    at, ids, scores = at[order], ids[order], scores[order]
+    rank = np.arange(len(at)) - np.searchsorted(at, at)
+    kept = rank < k
+    return at[kept], ids[kept], scores[kept], rank[kept]
+
+
+def _matrix(ids: bytes, vectors: bytes, dims: int) -> tuple[np.ndarray, np.ndarray]:
+    numbers = np.frombuffer(ids, np.int64)
+    return numbers, np.frombuffer(vectors, np.int64).reshape(len(numbers), dims)
 
 
 def _search(k: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept, index = None, None
+        # Of each query block: its ids and the best hits so far.
+        best: dict[int, tuple[np.ndarray, tuple[np.ndarray, ...]]] = {}
         for batch in batches:
             for row in range(batch.num_rows):
-                block, ids, vectors, dims, query_ids, queries, query_dims = (column[row].as_py() for column in batch.columns)
+                block, ids, vectors, dims, asked, query_ids, queries, query_dims = (column[row].as_py() for column in batch.columns)
                 if block != kept:
-                    kept, index = block, ImpactIndex(np.frombuffer(ids, np.int64), np.frombuffer(vectors, np.int64).reshape(-1, dims))
-                found: list[tuple[int, int, int]] = []
-                for query_id, query in zip(np.frombuffer(query_ids, np.int64).tolist(), np.frombuffer(queries, np.int64).reshape(-1, query_dims)):
-                    found += [(query_id, *hit) for hit in index.search(query_id, query, k)]
-                columns = list(zip(*found)) or [[], [], []]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"])
+                    kept, index = block, ImpactIndex(*_matrix(ids, vectors, dims))
+                numbers, wanted = _matrix(query_ids, queries, query_dims)
+                floor = np.full(len(numbers), -np.inf)
+                found = best.get(asked, (numbers, None))[1]
+                if found:
+                    last = found[3] == k - 1
+                    floor[found[0][last]] = found[2][last]
+                hits = index.search(numbers, wanted, k, floor)
+                if found:
+                    hits = tuple(np.concatenate(both) for both in zip(found, hits))
+                best[asked] = numbers, _best(*hits, k)
+        for numbers, (at, ids, scores, _) in best.values():
+            columns = [numbers[at], ids, scores.astype(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"])
 
     return search
 
@@ -152,14 +177,14 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     Both tables have the columns id and vector of :func:`integer_vectors`; a
     candidate with the query's own id is left out.  Query ids are unique.
     """
-    index = stored(vectors.mapInArrow(_blocks(INDEX_ROWS), _BLOCK).withColumn("block", F.monotonically_increasing_id()), "index")
-    numbers = index.select("block")
-    asked = queries.coalesce(8).mapInArrow(_blocks(QUERY_ROWS), _BLOCK).select(
-        F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), F.col("dims").alias("query_dims")
+    number = F.monotonically_increasing_id()
+    index = stored(vectors.mapInArrow(_blocks(INDEX_ROWS), _BLOCK).withColumn("block", number), "index")
+    asked = queries.mapInArrow(_blocks(QUERY_ROWS), _BLOCK).select(
+        number.alias("asked"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), F.col("dims").alias("query_dims")
     )
     # Every query block goes to every index block.
-    asked = asked.join(numbers.groupBy().agg(F.collect_list("block").alias("blocks"))).select("*", F.explode("blocks").alias("block")).drop("blocks")
-    hits = index.join(asked, "block").mapInArrow(_search(k), "query_id long, vec_id long, score long")
+    both = index.crossJoin(stored(asked, "queries").hint("shuffle_replicate_nl"))
+    hits = both.mapInArrow(_search(k), "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return hits.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
