@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import base64
 import os
-from functools import lru_cache
 from heapq import heappop, heappush
 
 import pyarrow as pa
@@ -27,11 +26,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmstat.llm.pretokens import WordCache, split
+from firmstat.llm.pretokens import WordCache
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
-# Pre-tokens remembered per Python worker, beside the words they come from.
-CACHED_PIECES = 300_000
 
 
 def default_rank_file() -> str:
@@ -108,8 +105,7 @@ class _Codec:
 
     def __init__(self, content: bytes):
         ranks = parse_ranks(content)
-        piece_ids = lru_cache(CACHED_PIECES)(lambda piece: encode_piece(piece.encode(), ranks))
-        self.words = WordCache(lambda text: [i for piece in split(text) for i in piece_ids(piece)])
+        self.words = WordCache(lambda piece: encode_piece(piece.encode(), ranks))
         tokens: list[bytes | None] = [None] * (max(ranks.values(), default=-1) + 1)
         for token, rank in ranks.items():
             tokens[rank] = token

@@ -12,17 +12,19 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Callable, Iterable
+from functools import lru_cache
 
 import regex
 
 # Contractions, words, numbers, other signs (each with one leading blank), white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPLIT = regex.compile(PATTERN)
-_SAFE_WORD = regex.compile(r"[ \n]?\S(?:.*\S)?", regex.DOTALL)
 _CUT = "\x01"
 
 # Words remembered per Python worker; about 200 bytes each.
 CACHED_WORDS = 600_000
+# Pre-tokens remembered per Python worker, beside the words they come from.
+CACHED_PIECES = 300_000
 
 
 class _RunOfSpace(Exception):
@@ -31,27 +33,41 @@ class _RunOfSpace(Exception):
 
 def split(text: str) -> list[str]:
     """The pre-tokens of a text."""
+    letters = text[1:] if text[:1] == " " else text
+    if letters.isascii() and letters.isalpha():
+        return [text]
     return _SPLIT.findall(text)
 
 
+def _stands_alone(word: str) -> bool:
+    """Whether white space is just one leading blank or line break, or lies inside the word."""
+    rest = word[1:] if word[:1] in (" ", "\n") else word
+    return rest != "" and rest == rest.strip()
+
+
 class WordCache(dict):
     """Packed little-endian int32 ids of words, computed on first use.
 
-    ``encode`` gives the ids of any text.  The cache is emptied when it holds
-    ``limit`` words, which bounds memory and never changes a result.
+    ``piece_ids`` gives the ids of one pre-token, ``ids`` those of any text.
+    The cache is emptied when it holds ``limit`` words, which bounds memory and
+    never changes a result.
     """
 
-    def __init__(self, encode: Callable[[str], Iterable[int]], limit: int = CACHED_WORDS):
+    def __init__(self, piece_ids: Callable[[str], Iterable[int]], limit: int = CACHED_WORDS):
         super().__init__()
-        self._encode = encode
+        # Packed bytes, unlike lists, cost the garbage collector nothing.
+        self._packed_piece = lru_cache(CACHED_PIECES)(lambda piece: array("i", piece_ids(piece)).tobytes())
         self._limit = limit
 
+    def _encode(self, text: str) -> bytes:
+        return b"".join(map(self._packed_piece, split(text)))
+
     def __missing__(self, word: str) -> bytes:
-        if word and not _SAFE_WORD.fullmatch(word):
+        if word and not _stands_alone(word):
             raise _RunOfSpace
         if len(self) >= self._limit:
             self.clear()
-        packed = self[word] = array("i", self._encode(word)).tobytes()
+        packed = self[word] = self._encode(word)
         return packed
 
     def ids(self, text: str | None) -> bytes:
@@ -64,4 +80,4 @@ class WordCache(dict):
                 return b"".join(map(self.__getitem__, words))
             except _RunOfSpace:
                 pass
-        return array("i", self._encode(text)).tobytes()
+        return self._encode(text)

@@ -32,7 +32,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmstat.llm.pretokens import WordCache, split
+from firmstat.llm.pretokens import WordCache
 from firmstat.llm.rans import BLOCK_IDS, LANES, decode_blocks, encode_blocks, frequency_table
 from firmstat.llm.tables import running_total
 from firmstat.session import new_warehouse, stored
@@ -41,8 +41,6 @@ from firmstat.sources.files import filesystem, new_file
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 FILE_IDS = 1 << 22
-# Pre-tokens remembered per Python worker, beside the words they come from.
-CACHED_PIECES = 300_000
 # Blocks coded or decoded as one vector.
 BLOCKS_AT_ONCE = 32
 MAGIC = b"TOKRANS1"
@@ -67,11 +65,14 @@ def _words(tokenizer: str) -> WordCache:
 
     model, letters = Tokenizer.from_str(tokenizer).model, _byte_letters()
 
-    @lru_cache(CACHED_PIECES)
     def piece_ids(piece: str) -> list[int]:
-        return [token.id for token in model.tokenize(piece.encode().decode("latin-1").translate(letters))]
+        if piece.isascii() and piece.isprintable():
+            written = piece.replace(" ", letters[ord(" ")])
+        else:
+            written = piece.encode().decode("latin-1").translate(letters)
+        return [token.id for token in model.tokenize(written)]
 
-    return WordCache(lambda text: [i for piece in split(text) for i in piece_ids(piece)])
+    return WordCache(piece_ids)
 
 
 def write_file(stream, ids: np.ndarray, doc_ids: pa.Array, lengths: np.ndarray) -> None:
