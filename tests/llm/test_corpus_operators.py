@@ -67,6 +67,45 @@ def test_near_copies_are_those_that_alignment_finds(spark):
                 assert (classes[i] == classes[j]) == alike, (i, j)
 
 
+def test_many_variants_of_one_original_are_one_class(spark):
+    # Each variant is 0.8 or more like the original, but most are less like each other.
+    draw = random.Random(8)
+    original = _sentence(draw, 300)
+    texts = [original, _sentence(draw, 300)]
+    for _ in range(1000):
+        changed = list(original)
+        for at in draw.sample(range(300), 5):
+            changed[at] = _sentence(draw, 1)[0]
+        texts.append(changed)
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "id long, text string")
+    classes = {r.key: r.class_key for r in order_minhash.near_copies(rows, "id").collect()}
+    assert classes.pop(1) == 1
+    assert set(classes.values()) == {0}
+
+
+def test_texts_without_a_typical_one_are_all_compared(spark, monkeypatch):
+    # Without typical pairs only the comparison of blocks can find what the neighbours missed.
+    monkeypatch.setattr(order_minhash, "CROWDED", 1 << 30)
+    monkeypatch.setattr(order_minhash, "BLOCK_TEXTS", 20)
+    draw = random.Random(9)
+    original, texts = _sentence(draw, 300), []
+    for _ in range(150):
+        changed = list(original)
+        for at in draw.sample(range(300), 6):
+            changed[at] = _sentence(draw, 1)[0]
+        texts.append(changed)
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate([*texts, original])], "id long, text string")
+    assert {r.class_key for r in order_minhash.near_copies(rows, "id").collect()} == {0}
+
+
+def test_common_shingles_are_counted_for_each_pair():
+    draw = np.random.default_rng(4)
+    texts = [draw.choice(9000, n, replace=False).astype(np.uint64) for n in (1, 4000, 5000, 8000)]
+    expected = [[len(np.intersect1d(a, b)) for b in texts] for a in texts]
+    found = order_minhash.common_shingles(texts)
+    assert all(found[i, j] == expected[i][j] for i in range(4) for j in range(4) if i != j)
+
+
 def test_near_copy_filter_handles_odd_rows(docs):
     left = order_minhash.drop_near_copies(docs)
     assert left.columns == docs.columns and left.count() == 4
