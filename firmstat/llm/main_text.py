@@ -4,9 +4,11 @@ Markup is stripped such that every block element becomes a line.  What the
 markup itself marks as something else (menus, adverts, scripts, forms, reader
 comments and so on) becomes empty lines.  Text lengths are summed over windows
 of ``WINDOW`` lines: the sum surges where running text begins and dives to
-zero where it ends.  The text between a surge and its dive is one candidate;
-one inside an ``article`` or ``main`` element goes before others, then the
-longest wins, then the first.
+zero where it ends.  An ``article`` or ``main`` element is taken whole, with
+the elements of that kind inside it; of several the longest wins, then the first.
+On pages without any, the longest text between a surge and its dive is taken,
+with the paragraphs beside its own in the same element, or the longest text
+at all if nothing surges.
 
 Null and empty pages give an empty text; pages of any length are read whole;
 unclosed and misplaced tags are closed as browsers do, near enough.
@@ -51,7 +53,8 @@ _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
     |<(?P<raw>script|style|textarea|title|noscript|iframe|template|svg)\b(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)
     |<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^>"']|"[^"]*"|'[^']*')*)>
-    |<[!?/][^>]*>""",
+    |<[!?/][^>]*>
+    |</?[a-z][^<>]*\Z""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _MARKS = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
@@ -71,23 +74,29 @@ def _is_aside(tag: str, rest: str) -> bool:
     return bool(_HIDDEN.search(rest))
 
 
-def page_lines(page: str) -> list[tuple[str, bool]]:
-    """The page's lines with whether each lies in an article; aside elements leave an empty line."""
-    lines: list[tuple[str, bool]] = []
+def page_lines(page: str) -> list[tuple[str, int, int]]:
+    """The page's lines; aside elements leave an empty line.
+
+    With each line come the numbers of the outermost article or main element
+    around it and of the element whose paragraph it is, 0 if there is none.
+    """
+    lines: list[tuple[str, int, int]] = []
     parts: list[str] = []
     open_tags: list[str] = []
+    numbers: list[int] = []  # of the open elements
     aside_at = -1  # depth at which the present aside element began
-    mains = 0
+    mains = owner = 0
 
     def end_line() -> None:
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             if text:
-                lines.append((text, mains > 0))
+                paragraph = len(open_tags) - 1 - open_tags[::-1].index("p") if "p" in open_tags else 0
+                lines.append((text, owner, numbers[paragraph - 1] if paragraph else 0))
             parts.clear()
 
     at = 0
-    for found in _MARKUP.finditer(page):
+    for number, found in enumerate(_MARKUP.finditer(page), 1):
         if aside_at < 0 and found.start() > at:
             parts.append(page[at : found.start()])
         at = found.end()
@@ -101,12 +110,15 @@ def page_lines(page: str) -> list[tuple[str, bool]]:
                 end_line()
             while True:
                 last = open_tags.pop()
+                numbers.pop()
                 if aside_at < 0 and last in MAIN_TAGS:
                     mains -= 1
-                    lines.extend([("", False)] * WINDOW)
+                    if not mains:
+                        owner = 0
+                        lines.extend([("", 0, 0)] * WINDOW)
                 if len(open_tags) == aside_at:
                     aside_at = -1
-                    lines.append(("", mains > 0))
+                    lines.append(("", owner, 0))
                 if last == tag:
                     break
             continue
@@ -115,6 +127,7 @@ def page_lines(page: str) -> list[tuple[str, bool]]:
                 end_line()
                 if open_tags and open_tags[-1] == "p":
                     open_tags.pop()
+                    numbers.pop()
             elif tag in SPACE_TAGS:
                 parts.append(" ")
         if tag in VOID_TAGS:
@@ -124,19 +137,21 @@ def page_lines(page: str) -> list[tuple[str, bool]]:
                 aside_at = len(open_tags)
             elif tag in MAIN_TAGS:
                 mains += 1
-                lines.extend([("", False)] * WINDOW)
+                if mains == 1:
+                    owner = number
+                    lines.extend([("", 0, 0)] * WINDOW)
         open_tags.append(tag)
+        numbers.append(number)
     if aside_at < 0:
         parts.append(page[at:])
     end_line()
     return lines
 
 
-def main_text(page: str | None) -> str:
-    """The blocks of the page's main text, two line breaks between them."""
-    lines = page_lines(page or "")
-    lengths = [len(text) for text, _ in lines] + [0] * WINDOW
-    best, best_rank = [], (False, 0)
+def _longest_run(lines: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    """The longest text between a surge and its dive with its sister paragraphs, or the longest at all."""
+    lengths = [len(text) for text, *_ in lines] + [0] * WINDOW
+    best, best_rank = range(0), (False, 0)
     at = 0
     while at < len(lines):
         if not lengths[at]:
@@ -146,12 +161,26 @@ def main_text(page: str | None) -> str:
         while window := sum(lengths[at : at + WINDOW]):
             surged = surged or window >= SURGE_CHARS
             at += 1
-        run = [line for line in lines[start:at] if line[0]]
-        inside = any(is_main for _, is_main in run)
-        rank = (inside, sum(len(text) for text, _ in run))
-        if (surged or inside) and rank > best_rank:
-            best, best_rank = run, rank
-    return "\n\n".join(text for text, _ in best)
+        rank = (surged, sum(lengths[start:at]))
+        if rank > best_rank:
+            best, best_rank = range(start, at), rank
+    beside = {lines[i][2] for i in best} - {0}
+    return [line for i, line in enumerate(lines) if i in best or line[2] in beside]
+
+
+def main_text(page: str | None) -> str:
+    """The blocks of the page's main text, two line breaks between them."""
+    lines = page_lines(page or "")
+    sizes: dict[int, int] = {}
+    for text, owner, _ in lines:
+        if owner and text:
+            sizes[owner] = sizes.get(owner, 0) + len(text)
+    if sizes:
+        chosen = max(sizes, key=sizes.__getitem__)
+        lines = [line for line in lines if line[1] == chosen]
+    else:
+        lines = _longest_run(lines)
+    return "\n\n".join(text for text, *_ in lines if text)
 
 
 @F.arrow_udf(T.StringType())

@@ -133,6 +133,14 @@ def test_main_text_leaves_everything_else_out(spark):
     assert [r[0] for r in pages.select(main_text.extract_main_text(F.col("html"))).collect()] == ["", "", "", "a < b < c"]
 
 
+def test_main_text_is_whole_across_gaps_and_nested_articles():
+    long, adverts = ("Running text " * 10).strip(), "<div class=ad>Buy</div>" * 3
+    assert main_text.main_text(f"<article><p>Start.</p>{adverts}<p>{long}</p></article>") == f"Start.\n\n{long}"
+    assert main_text.main_text(f"<main><h1>Title</h1><p>Lead.</p><article><p>{long}</p></article></main>") == f"Title\n\nLead.\n\n{long}"
+    assert main_text.main_text(f"<div><p>Start.</p>{adverts}<p>{long}</p></div>{adverts}<div>Other</div>") == f"Start.\n\n{long}"
+    assert main_text.main_text("<div><p>Short.</p><p>Page.</p></div>") == "Short.\n\nPage."
+
+
 def test_license_scan_equals_brute_force(spark):
     mit = next(text for name, kind, text in license_scan.TEMPLATES if (name, kind) == ("MIT", "text"))
     texts = [None, "", "Prose.\nreleased under the MIT  license!\nMore prose", mit, mit.replace(". ", ".\n"), mit.replace("Software", "Program"), "Licensed under", "the license"]
