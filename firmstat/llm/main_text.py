@@ -2,7 +2,8 @@
 
 Markup is stripped such that every block element becomes a line.  What the
 markup itself marks as something else (menus, adverts, scripts, forms, reader
-comments and so on) becomes empty lines.  Text lengths are summed over windows
+comments and so on) becomes empty lines, unless the element so marked wraps the
+main text itself.  Text lengths are summed over windows
 of ``WINDOW`` lines: the sum surges where running text begins and dives to
 zero where it ends.  An ``article`` or ``main`` element is taken whole, with
 the elements of that kind inside it; of several the longest wins, then the first.
@@ -41,6 +42,11 @@ ASIDE_WORDS = frozenset(
     "newsletter subscribe signup login share sharing social related recommended comment comments disqus respond "
     "pagination pager toolbar widget copyright".split()
 )
+# A name with one of these tells what an element has or in what state it is, not what it is: has-sidebar, comments-open.
+STATE_WORDS = frozenset("has have no not with without is hide hidden show open opened closed enabled disabled on off active".split())
+COMMENT_WORDS = frozenset("comment comments disqus respond".split())
+# A marked element with this share of the text around it is a wrapper.
+WRAPPER_SHARE = 2 / 3
 MAIN_TAGS = frozenset(("article", "main"))
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 BLOCK_TAGS = frozenset(
@@ -62,16 +68,88 @@ _HIDDEN = re.compile(r"""\shidden(?=[\s=/]|\Z)|aria-hidden\s*=\s*["']?true|displ
 _WORDS = re.compile(r"[a-z]+")
 
 
-def _is_aside(tag: str, rest: str) -> bool:
+def _mark(tag: str, rest: str) -> str:
+    """What the markup says of an element: "aside", "comment", "maybe" if it may also be a wrapper, or nothing."""
+    if tag in ("html", "body"):
+        return ""
     if tag in ASIDE_TAGS:
-        return True
-    if not rest or tag in ("html", "body", "article", "main") and not re.search("comment", rest, re.IGNORECASE):
-        return False
+        return "maybe" if tag == "form" else "aside"
+    if not rest:
+        return ""
+    words: set[str] = set()
     for name, *values in _MARKS.findall(rest):
         value = "".join(values).lower()
-        if name.lower() == "role" and value in ASIDE_ROLES or name.lower() != "role" and not ASIDE_WORDS.isdisjoint(_WORDS.findall(value)):
-            return True
-    return bool(_HIDDEN.search(rest))
+        if name.lower() != "role":
+            for name_words in map(_WORDS.findall, value.split()):
+                if STATE_WORDS.isdisjoint(name_words):
+                    words.update(name_words)
+        elif value in ASIDE_ROLES and tag not in MAIN_TAGS:
+            return "aside"
+    if not COMMENT_WORDS.isdisjoint(words):
+        return "comment"
+    if tag in MAIN_TAGS:
+        return ""
+    if _HIDDEN.search(rest):
+        return "aside"
+    return "" if ASIDE_WORDS.isdisjoint(words) else "maybe"
+
+
+def _asides(page: str) -> set[int]:
+    """Which tags of the page, by number, open an element without main text.
+
+    Marked elements stay if they hold a main element, the longest article, or
+    most of the text of the article or page that they are in.
+    """
+    asides: set[int] = set()
+    doubtful: list[tuple[int, int, int]] = []  # number, text and surrounding article of each "maybe"
+    sizes: dict[int, int] = {}  # text of each article, and of the page as 0
+    around: dict[int, list[int]] = {}  # the "maybe" elements around each article
+    stack: list[tuple[str, int, str, int]] = []
+    size = at = outside = 0  # outside: open elements that surely hold no main text
+
+    def close() -> str:
+        nonlocal outside
+        tag, number, mark, before = stack.pop()
+        if mark in ("aside", "comment"):
+            outside -= 1
+        elif mark:
+            scope = next((n for t, n, _, _ in reversed(stack) if t in MAIN_TAGS), 0)
+            doubtful.append((number, size - before, scope))
+        elif tag in MAIN_TAGS and not outside:
+            sizes[number] = size - before
+        return tag
+
+    for number, found in enumerate(_MARKUP.finditer(page), 1):
+        if not outside:
+            size += len(page[at : found.start()].strip())
+        at = found.end()
+        tag = (found["tag"] or "").lower()
+        if not tag or tag in VOID_TAGS:
+            continue
+        if found["close"]:
+            if any(tag == t for t, *_ in stack):
+                while close() != tag:
+                    pass
+            continue
+        if tag in BLOCK_TAGS and stack and stack[-1][0] == "p":
+            close()
+        mark = _mark(tag, found["rest"])
+        if mark in ("aside", "comment"):
+            outside += 1
+            asides.add(number)
+        elif tag == "main":
+            asides.difference_update(n for _, n, m, _ in stack if m == "comment")
+        if tag in MAIN_TAGS:
+            around[number] = [n for _, n, m, _ in stack if m == "maybe"]
+        stack.append((tag, number, mark, size))
+    if not outside:
+        size += len(page[at:].strip())
+    while stack:
+        close()
+    wrappers = set(around[max(sizes, key=sizes.__getitem__)]) if sizes else set()
+    sizes[0] = size
+    asides.update(n for n, text, scope in doubtful if n not in wrappers and text <= WRAPPER_SHARE * sizes.get(scope, size))
+    return asides
 
 
 def page_lines(page: str) -> list[tuple[str, int, int]]:
@@ -86,6 +164,7 @@ def page_lines(page: str) -> list[tuple[str, int, int]]:
     numbers: list[int] = []  # of the open elements
     aside_at = -1  # depth at which the present aside element began
     mains = owner = 0
+    asides = _asides(page)
 
     def end_line() -> None:
         if parts:
@@ -133,7 +212,7 @@ def page_lines(page: str) -> list[tuple[str, int, int]]:
         if tag in VOID_TAGS:
             continue
         if aside_at < 0:
-            if _is_aside(tag, found["rest"]):
+            if number in asides:
                 aside_at = len(open_tags)
             elif tag in MAIN_TAGS:
                 mains += 1

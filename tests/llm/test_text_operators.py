@@ -141,6 +141,15 @@ def test_main_text_is_whole_across_gaps_and_nested_articles():
     assert main_text.main_text("<div><p>Short.</p><p>Page.</p></div>") == "Short.\n\nPage."
 
 
+@pytest.mark.parametrize("name", ["content has-sidebar", "no-comments", "comments-open", "layout sidebar-right", "widget"])
+def test_wrappers_of_the_main_text_stay(name):
+    long = ("Running text " * 10).strip()
+    aside = f"<div class='widget sidebar'>{long[:40]}</div>"
+    assert main_text.main_text(f"<div class='{name}'><article><p>{long}</p></article>{aside}</div>") == long
+    assert main_text.main_text(f"<main><div class='{name}'><p>{long}</p>{aside}</div></main>") == long
+    assert main_text.main_text(f"<form><div class='{name}'><p>{long}</p>{aside}</div></form>") == long
+
+
 def test_license_scan_equals_brute_force(spark):
     mit = next(text for name, kind, text in license_scan.TEMPLATES if (name, kind) == ("MIT", "text"))
     texts = [None, "", "Prose.\nreleased under the MIT  license!\nMore prose", mit, mit.replace(". ", ".\n"), mit.replace("Software", "Program"), "Licensed under", "the license"]
