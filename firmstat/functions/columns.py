@@ -28,13 +28,13 @@ def blank_to_null(c: ColumnOrName, trim: bool = True) -> Column:
 
 
 def parse_compact_date(c: ColumnOrName) -> Column:
-    """Parse ``YYYYMMDD`` text; anything that is not a valid 8-digit date gives NULL."""
+    """Parse ``YYYYMMDD`` text; anything that is not a valid 8-digit date from year 1 on gives NULL."""
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
+    return F.when(c.rlike(r"^[0-9]{8}\z") & (c >= F.lit("0001")), F.try_to_date(c, "yyyyMMdd"))
 
 
 # Optional sign, digits, optional fraction ('.' and digits).
-_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def parse_decimal_comma(c: ColumnOrName) -> Column:

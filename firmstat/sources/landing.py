@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from firmstat.sources.layouts import GROUPS, PREFIX_TABLES
 
-SNAPSHOT_PATTERN = r"^20[0-9]{2}-[0-9]{2}-[0-9]{2}$"
+SNAPSHOT_PATTERN = r"^20[0-9]{2}-[0-9]{2}-[0-9]{2}\z"
 
 
 class NoSnapshotError(LookupError):

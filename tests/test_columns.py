@@ -31,6 +31,11 @@ def test_compact_dates(spark):
     assert got == [dt.date(2024, 2, 29), dt.date(1891, 1, 1), dt.date(2099, 1, 1), None, None, None, None, None, None, None]
 
 
+def test_dates_before_year_one_and_trailing_line_feeds_are_null(spark):
+    assert _one(spark, parse_compact_date, ["00000101", "20240229\n", "00010101"]) == [None, None, dt.date(1, 1, 1)]
+    assert _one(spark, parse_decimal_comma, ["1500,00\n", "1500\n", "\n"]) == [None, None, None]
+
+
 def test_decimal_comma(spark):
     got = _one(spark, parse_decimal_comma, ["1000,50", "000000001000,00", "1.000,50", "abc", "-", "", None, "-5,5", "1e5", "NaN", "Infinity", ",5", "5,", "+7"])
     assert got == [1000.5, 1000.0, None, None, None, None, None, -5.5, None, None, None, None, None, 7.0]
