@@ -1,14 +1,14 @@
 """Collocations: phrases whose parts occur together far more often than chance.
 
-Phrases are counted over the whole corpus in three passes: words, pairs, and
-phrases of three words and more.  A phrase can only be frequent if its parts
-are, so each pass counts only phrases whose parts passed the one before.
-
-A task counts in a :class:`PhraseTrie`, whose subtrees leave as sorted runs.
-The runs are stored, dealt out by ranges of phrases (so each partition holds
-whole prefixes, and a common prefix is split between several) and merged
-there.  All counts are exact, of the phrases' own text; the filters between
-the passes only spare phrases that can't be frequent.
+A phrase can only be frequent if its words and pairs are.  So two passes over
+the corpus count short codes of words and pairs, which gives two filters, and a
+third counts the phrases that pass them, by their own text.  All results come
+from this exact count; the filters only spare phrases that can't be frequent.
+
+In the third pass a task counts in a :class:`PhraseTrie`, whose subtrees leave
+as sorted runs.  The runs are stored, dealt out by ranges of phrases (so each
+partition holds whole prefixes, and a common prefix is split between several)
+and merged there.
 """
 
 from __future__ import annotations
@@ -16,12 +16,17 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmstat.llm.membership import may_belong, membership_filter
+from firmstat.llm.words import ODD, hash_words, mixed
 from firmstat.session import stored
 
 LONGEST = 5
@@ -31,10 +36,14 @@ UNKNOWN = "und"
 
 # A container with more phrases than this is split by its next word.
 BURST = 4096
-# Phrases counted between two looks at what is held, and held at most after each.
+# Longer phrases counted between two looks at what a task holds.
 HELD = 1 << 20
-# Words of a run counted at a time, and the least size of a handed-on batch.
-STRETCH = 1 << 16
+# Codes that a task counts at once.
+HELD_CODES = 1 << 23
+# Bytes of text read at a time; more only if a single piece is longer.
+BLOCK = 1 << 21
+# Phrases that are handed on together, at least.
+RUN = 1 << 16
 
 # A-Z to lower case, tabs to spaces, and everything that ends a piece of text to a line feed.
 _READ = bytes.maketrans(
@@ -57,28 +66,23 @@ class PhraseTrie:
         self.containers: list[dict] = []
         self.split: set[int] = set()
 
-    def add(self, words: list[bytes], start: int, end: int, shortest: int, longest: int) -> None:
-        """Count the phrases of ``shortest`` to ``longest`` words that begin at places ``start`` to ``end``."""
-        if shortest == 1:
-            self.root.update(words[start:end])
-            shortest = 2
-        if longest == 1:
-            return
+    def add(self, words: list[bytes], longest: int) -> None:
+        """Count all phrases of two to ``longest`` successive words."""
         ids, containers, split = self.ids, self.containers, self.split
-        for i in range(start, min(end, len(words) - shortest + 1)):
+        for i in range(len(words) - 1):
             first = ids.get(words[i])
             if first is None:
                 first = ids[words[i]] = len(containers)
                 containers.append({})
-            found, skip = containers[first], 1
+            found = containers[first]
+            rest = words[i + 1]
             if first in split:
-                found, skip = found.setdefault(words[i + 1], {}), 2
-            rest = b" ".join(words[i + skip : i + shortest])
+                found, rest = found.setdefault(rest, {}), b""
             found[rest] = found.get(rest, 0) + 1
-            for word in words[i + shortest : i + longest]:
+            for word in words[i + 2 : i + longest]:
                 rest = rest + b" " + word if rest else word
                 found[rest] = found.get(rest, 0) + 1
-            if skip == 1 and len(found) > BURST:
+            if len(found) > BURST and first not in split:
                 self.burst(first)
 
     def burst(self, first: int) -> None:
@@ -97,9 +101,8 @@ class PhraseTrie:
         return sorted((word + b" " + rest, n) for rest, n in found.items())
 
     def spill(self, held: int) -> Iterator[list[tuple[bytes, int]]]:
-        """Hand on the root and the largest subtrees as sorted runs until at most ``held`` phrases are left."""
-        run = sorted(self.root.items())
-        self.root.clear()
+        """Hand on the largest subtrees as sorted runs until at most ``held`` longer phrases are left."""
+        run: list[tuple[bytes, int]] = []
         size = lambda first: sum(map(len, self.containers[first].values())) if first in self.split else len(self.containers[first])
         sizes = {word: size(first) for word, first in self.ids.items()}
         total = sum(sizes.values())
@@ -109,7 +112,7 @@ class PhraseTrie:
             if total > held:
                 total -= sizes[word]
                 run += self.phrases(word, first)
-                if len(run) > STRETCH:
+                if len(run) > RUN:
                     yield run
                     run = []
             else:
@@ -122,84 +125,136 @@ class PhraseTrie:
         self.ids, self.containers, self.split = left.ids, left.containers, left.split
 
 
-def _allowed_runs(words: list[bytes], size: int, allowed: bytes, lang: int, known: dict[bytes, bool]) -> Iterator[list[bytes]]:
-    """Maximal runs of words in which all phrases of ``size`` words (1 or 2) pass the filter."""
-    start, last = 0, len(words) - size
-    for i in range(last + 1):
-        phrase = words[i] if size == 1 else words[i] + b" " + words[i + 1]
-        passes = known.get(phrase)
-        if passes is None:
-            passes = known[phrase] = may_belong(allowed, phrase, lang)
-        if not passes:
-            if i + size - 1 > start:
-                yield words[start : i + size - 1]
-            start = i + 1
-    if start <= last:
-        yield words[start:]
-
-
-def count_phrases(docs: DataFrame, shortest: int, longest: int, allowed: bytes | None = None) -> DataFrame:
-    """Occurrences of all phrases of ``shortest`` to ``longest`` words: lang, phrase, n.
-
-    ``docs`` has lang and text, both filled.  With ``allowed``, a filter of
-    the frequent phrases one word shorter than ``shortest``, only phrases that
-    consist of those are counted.
+@dataclass
+class Block:
+    """The words of a stretch of text: where they start and end, their codes, and which begin a piece."""
+
+    text: bytes
+    starts: np.ndarray
+    ends: np.ndarray
+    codes: np.ndarray
+    begins: np.ndarray
+
+    def word_codes(self) -> np.ndarray:
+        return (self.codes >> np.uint64(32)).astype(np.uint32)
+
+    def pair_codes(self) -> np.ndarray:
+        """Codes of each word and its successor; those across two pieces stand for nothing."""
+        return (mixed(self.codes[:-1] * ODD + self.codes[1:]) >> np.uint64(32)).astype(np.uint32)
+
+
+def read_block(text: bytes, lang: str) -> Block:
+    """Find the words of a text that went through ``_READ``.  Equal words of one language have equal codes."""
+    data = np.frombuffer(text, np.uint8)
+    inside = (data != 32) & (data != 10)
+    change = np.diff(inside.view(np.int8), prepend=0, append=0)
+    starts, ends = np.flatnonzero(change == 1), np.flatnonzero(change == -1)
+    pieces = np.cumsum(data == 10)[starts] if len(starts) else starts
+    codes = mixed(hash_words(data, inside, starts) ^ np.uint64(zlib.crc32(lang.encode())))
+    return Block(text, starts, ends, codes, np.diff(pieces, prepend=-1) != 0)
+
+
+def blocks(batch: pa.RecordBatch) -> Iterator[tuple[str, Block]]:
+    """All texts of a batch by language, in blocks that end where a piece ends."""
+    for lang in pc.unique(batch["lang"]).to_pylist():
+        texts = batch["text"].filter(pc.equal(batch["lang"], lang)).cast(pa.large_binary())
+        text = b"\n".join(texts.to_pylist()).translate(_READ)
+        start = 0
+        while start < len(text):
+            end = text.rfind(b"\n", start, start + BLOCK) if start + BLOCK < len(text) else len(text)
+            if end <= start:
+                end = text.find(b"\n", start + BLOCK)
+                end = len(text) if end < 0 else end
+            yield lang, read_block(text[start:end], lang)
+            start = end + 1
+
+
+def frequent_codes(docs: DataFrame, fewest: int, words: bytes | None = None) -> bytes:
+    """A filter of the codes that occur ``fewest`` times: of single words, or with ``words`` of pairs of such words."""
+    shared = docs.sparkSession.sparkContext.broadcast(words) if words else None
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        bits = np.frombuffer(shared.value, np.uint8) if shared else None
+
+        def counted() -> pa.RecordBatch:
+            codes, n = np.unique(np.concatenate(held), return_counts=True)
+            held.clear()
+            return pa.RecordBatch.from_pydict({"code": codes.view(np.int32), "n": n})
+
+        for batch in batches:
+            for _, block in blocks(batch):
+                codes = block.word_codes()
+                if shared:
+                    known = may_belong(bits, codes)
+                    codes = block.pair_codes()[known[:-1] & known[1:] & ~block.begins[1:]]
+                held.append(codes)
+                if sum(map(len, held)) > HELD_CODES:
+                    yield counted()
+        if held:
+            yield counted()
+
+    found = docs.select("lang", "text").mapInArrow(count, "code int, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
+    return membership_filter(found.where(F.col("n") >= fewest))
+
+
+def count_phrases(docs: DataFrame, longest: int, words: bytes, pairs: bytes) -> DataFrame:
+    """Occurrences of the phrases of up to ``longest`` words that consist of words and pairs in the filters.
+
+    ``docs`` has lang and text, both filled.  Returns lang, phrase, n; the
+    empty phrase stands for all words of the language.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(allowed) if allowed else None
+    shared = docs.sparkSession.sparkContext.broadcast((words, pairs))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = shared.value if shared else None
+        words, pairs = (np.frombuffer(bits, np.uint8) for bits in shared.value)
         tries: dict[str, PhraseTrie] = {}
-        memory: dict[str, dict[bytes, bool]] = {}
-        counted = 0
+        totals: Counter[str] = Counter()
+        added = 0
 
         def spilled(held: int) -> Iterator[pa.RecordBatch]:
             for lang, trie in tries.items():
-                for run in trie.spill(held // len(tries)):
-                    phrases, ns = zip(*run)
-                    phrases = pa.array(phrases, pa.binary()).cast(pa.string())
-                    yield pa.record_batch([pa.array([lang] * len(run)), phrases, pa.array(ns, pa.int64())], _RUNS)
+                singles = sorted(filter(None, trie.root))
+                passed = may_belong(words, read_block(b" ".join(singles), lang).word_codes()).tolist()
+                runs = [[(w, trie.root[w]) for w, passes in zip(singles, passed) if passes]]
+                trie.root.clear()
+                for run in chain(runs, trie.spill(held // len(tries))):
+                    phrases = pa.array([phrase for phrase, _ in run], pa.binary()).cast(pa.string())
+                    yield pa.record_batch([pa.array([lang] * len(run), pa.string()), phrases, pa.array([n for _, n in run], pa.int64())], _RUNS)
 
         for batch in batches:
-            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.large_binary())):
+            for lang, block in blocks(batch):
                 trie = tries.setdefault(lang, PhraseTrie())
-                known = memory.setdefault(lang, {})
-                before = zlib.crc32(lang.encode() + b"\0")
-                for piece in text.as_py().translate(_READ).split(b"\n"):
-                    words = [w for w in piece.split(b" ") if w]
-                    runs = _allowed_runs(words, shortest - 1, bits, before, known) if bits else [words]
-                    for run in runs:
-                        for start in range(0, len(run), STRETCH):
-                            end = min(start + STRETCH, len(run))
-                            trie.add(run, start, end, shortest, longest)
-                            counted += (end - start) * (longest - shortest + 1)
-                            if counted > HELD:
-                                counted = 0
-                                yield from spilled(HELD // 2)
-                if len(known) > HELD:
-                    known.clear()
+                totals[lang] += len(block.starts)
+                trie.root.update(block.text.replace(b"\n", b" ").split(b" "))
+                if longest > 1 and len(block.starts) > 1:
+                    known = may_belong(words, block.word_codes())
+                    linked = known[:-1] & known[1:] & ~block.begins[1:] & may_belong(pairs, block.pair_codes())
+                    edges = np.diff(linked.view(np.int8), prepend=0, append=0)
+                    firsts, lasts = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+                    for start, end in zip(block.starts[firsts].tolist(), block.ends[lasts].tolist()):
+                        trie.add(block.text[start:end].split(), longest)
+                    added += int(linked.sum())
+                if added * (longest - 1) > HELD or len(trie.root) > HELD // 4:
+                    added = 0
+                    yield from spilled(HELD // 2)
         yield from spilled(0)
+        yield pa.record_batch([pa.array(totals, pa.string()), pa.array([""] * len(totals)), pa.array(totals.values(), pa.int64())], _RUNS)
 
     runs = stored(docs.select("lang", "text").mapInArrow(count, "lang string, phrase string, n bigint"), "phrase-runs")
     return runs.repartitionByRange("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def frequent_phrases(docs: DataFrame, longest: int = LONGEST, fewest: int = FEWEST) -> tuple[DataFrame, DataFrame]:
-    """Phrases of up to ``longest`` words with at least ``fewest`` occurrences, and each lang's number of words.
+    """Phrases of up to ``longest`` words with at least ``fewest`` occurrences, and each language's number of words.
 
     The first table has lang, phrase, size (its words) and n; the second lang and total.
     """
-    words = stored(count_phrases(docs, 1, 1), "words")
-    totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
-    levels = [words.where(F.col("n") >= fewest)]
-    for shortest, end in ((2, 2), (3, longest)):
-        if end >= shortest:
-            allowed = membership_filter(levels[-1], "lang", "phrase")
-            levels.append(stored(count_phrases(docs, shortest, end, allowed).where(F.col("n") >= fewest), "phrases"))
-    found = levels[0]
-    for level in levels[1:]:
-        found = found.unionByName(level)
-    return found.withColumn("size", F.size(F.split("phrase", " "))), totals
+    words = frequent_codes(docs, fewest)
+    counted = count_phrases(docs, longest, words, frequent_codes(docs, fewest, words))
+    counted = stored(counted.where((F.col("n") >= fewest) | (F.col("phrase") == "")), "phrases")
+    totals = counted.where("phrase = ''").select("lang", F.col("n").alias("total"))
+    return counted.where("phrase != ''").withColumn("size", F.size(F.split("phrase", " "))), totals
 
 
 def _part(phrase: str, start: F.Column | int, length: F.Column | int) -> F.Column:

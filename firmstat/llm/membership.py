@@ -1,36 +1,34 @@
-"""A membership filter of fixed size: which strings may belong to a large set.
+"""A membership filter of fixed size: which codes may belong to a large set.
 
-A string that belongs always passes; one that doesn't passes now and then.
-So a filter can spare work on strings that can't matter, while exact counting
-or comparing follows for the rest.  It takes the same 16 MB however large the
-set grows, which is why it may be sent to every task.
+A code that belongs always passes; one that doesn't passes now and then.  So a
+filter can spare work on what can't matter, while exact counting follows for
+the rest.  It takes the same 16 MB however large the set grows, which is why
+it may be sent to every task; a very large set only makes it spare less.
 """
 
 from __future__ import annotations
 
-import zlib
-
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The filter has 2**27 bits: the upper bits of a CRC-32.
+# Codes have 32 bits; the filter has one bit for their upper 27.
 DROPPED_BITS = 5
 FILTER_BYTES = 1 << (32 - DROPPED_BITS - 3)
 
 
-def membership_filter(df: DataFrame, *parts: Column | str) -> bytes:
-    """The filter of the strings made of ``parts`` joined by zero bytes."""
-    bit = F.shiftright(F.crc32(F.concat_ws("\0", *parts).cast("binary")), DROPPED_BITS)
-    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), (bit % 32).cast("int"))
-    masks = df.select(F.shiftright(bit, 5).alias("at"), mask.alias("mask"))
+def membership_filter(codes: DataFrame) -> bytes:
+    """The filter of all values of the int column ``code``."""
+    bit = F.shiftrightunsigned("code", DROPPED_BITS)
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit % 32)
+    masks = codes.select(F.shiftright(bit, 5).alias("at"), mask.alias("mask"))
     found = masks.groupBy("at").agg(F.bit_or("mask").alias("mask")).toPandas()  # 2**22 rows at most
     words = np.zeros(FILTER_BYTES // 4, "<u4")
     words[found["at"].to_numpy(np.int64)] = found["mask"].to_numpy(np.int64).astype(np.uint32)
     return words.tobytes()
 
 
-def may_belong(bits: bytes, part: bytes, before: int = 0) -> bool:
-    """Whether the string may be in the set; ``before`` is the CRC-32 of the parts before this one."""
-    bit = zlib.crc32(part, before) >> DROPPED_BITS
-    return bits[bit >> 3] >> (bit & 7) & 1 == 1
+def may_belong(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Which of the codes (uint32) pass a filter, given as an array of its bytes."""
+    bit = codes >> np.uint32(DROPPED_BITS)
+    return (bits[bit >> np.uint32(3)] >> (bit & np.uint32(7)).astype(np.uint8) & 1).astype(bool)

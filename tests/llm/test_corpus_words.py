@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,17 +67,33 @@ def test_collocations_equal_counting_by_hand(spark, phrase_rows):
 
 def test_split_and_handed_on_subtrees_keep_all_counts(monkeypatch):
     monkeypatch.setattr(collocations, "BURST", 5)
-    monkeypatch.setattr(collocations, "STRETCH", 7)
+    monkeypatch.setattr(collocations, "RUN", 7)
     draw = random.Random(4)
-    words = draw.choices([b"a", b"b", b"c", b"d"], k=3000)
-    trie, total = collocations.PhraseTrie(), Counter()
-    for start in range(0, 3000, 100):
-        trie.add(words, start, start + 100, 2, 4)
-        for run in trie.spill(20 if start < 2900 else 0):
+    trie, total, expected = collocations.PhraseTrie(), Counter(), Counter()
+    for turn in range(30):
+        words = draw.choices([b"a", b"b", b"c", b"d"], k=100)
+        trie.add(words, 4)
+        expected.update(b" ".join(words[i : i + k]) for k in (2, 3, 4) for i in range(101 - k))
+        for run in trie.spill(20 if turn < 29 else 0):
+            assert run
             for phrase, n in run:
                 total[phrase] += n
-    assert total == Counter(b" ".join(words[i : i + k]) for k in (2, 3, 4) for i in range(3000 - k + 1))
-    assert trie.split or not trie.containers
+    assert total == expected
+
+
+def test_blocks_hold_every_word_once(phrase_rows, monkeypatch):
+    rows = [(text or "", lang or "und") for text, lang in phrase_rows]
+    batch = pa.RecordBatch.from_pydict({"text": [t for t, _ in rows], "lang": [lang for _, lang in rows]})
+    expected = Counter((lang, w.encode()) for t, lang in rows for w in re.findall("[^ \t.,;:!?\n-\r]+", t.translate(LOWER)))
+    for size in (1, 50, 1 << 21):
+        monkeypatch.setattr(collocations, "BLOCK", size)
+        found, codes = Counter(), {}
+        for lang, block in collocations.blocks(batch):
+            for start, end, code in zip(block.starts, block.ends, block.codes):
+                word = lang, block.text[start:end]
+                found[word] += 1
+                assert codes.setdefault(word, code) == code
+        assert found == expected and len(set(codes.values())) == len(codes)
 
 
 def _variants(texts, min_length, min_count, ratio):
