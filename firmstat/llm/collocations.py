@@ -36,7 +36,7 @@ UNKNOWN = "und"
 
 # A container with more phrases than this is split by its next word.
 BURST = 4096
-# Longer phrases counted between two looks at what a task holds.
+# Longer phrases that a task holds, and adds between two looks at how many it holds.
 HELD = 1 << 20
 # Codes that a task counts at once.
 HELD_CODES = 1 << 23
@@ -216,8 +216,11 @@ def count_phrases(docs: DataFrame, longest: int, words: bytes, pairs: bytes) ->
             for lang, trie in tries.items():
                 singles = sorted(filter(None, trie.root))
                 passed = may_belong(words, read_block(b" ".join(singles), lang).word_codes()).tolist()
-                runs = [[(w, trie.root[w]) for w, passes in zip(singles, passed) if passes]]
-                trie.root.clear()
+                singles = [(w, trie.root[w]) for w, passes in zip(singles, passed) if passes]
+                # Frequent words stay while there is room; rare ones were only passing through.
+                keep = len(singles) <= held // 8
+                trie.root = Counter(dict(singles)) if keep else Counter()
+                runs = [] if keep and held else [singles]
                 for run in chain(runs, trie.spill(held // len(tries))):
                     phrases = pa.array([phrase for phrase, _ in run], pa.binary()).cast(pa.string())
                     yield pa.record_batch([pa.array([lang] * len(run), pa.string()), phrases, pa.array([n for _, n in run], pa.int64())], _RUNS)
@@ -237,7 +240,7 @@ def count_phrases(docs: DataFrame, longest: int, words: bytes, pairs: bytes) ->
                     added += int(linked.sum())
                 if added * (longest - 1) > HELD or len(trie.root) > HELD // 4:
                     added = 0
-                    yield from spilled(HELD // 2)
+                    yield from spilled(HELD)
         yield from spilled(0)
         yield pa.record_batch([pa.array(totals, pa.string()), pa.array([""] * len(totals)), pa.array(totals.values(), pa.int64())], _RUNS)
 
