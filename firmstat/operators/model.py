@@ -70,9 +70,8 @@ def clean_companies(raw_companies: DataFrame, snapshot: str | None = None) -> Da
     )
 
 
-def clean_establishments(raw_establishments: DataFrame, snapshot: str | None = None) -> DataFrame:
-    """Typed establishment fact of one snapshot, from 13 of the 30 raw fields."""
-    rows = for_snapshot(raw_establishments, snapshot)
+def typed_establishments(rows: DataFrame, *extra: str) -> DataFrame:
+    """Typed establishments from 13 of the 30 raw fields, plus ``extra`` columns as they are."""
     return rows.select(
         compose_id("company_id", "branch_number", "check_digits").alias("establishment_id"),
         F.col("company_id"),
@@ -86,4 +85,10 @@ def clean_establishments(raw_establishments: DataFrame, snapshot: str | None = N
         F.col("municipality_code"),
         blank_to_null("email").alias("email"),
         blank_to_null("postal_code", trim=False).alias("postal_code"),
+        *extra,
     )
+
+
+def clean_establishments(raw_establishments: DataFrame, snapshot: str | None = None) -> DataFrame:
+    """Typed establishment fact of one snapshot."""
+    return typed_establishments(for_snapshot(raw_establishments, snapshot))

@@ -43,7 +43,7 @@ from firmstat.plans.pipeline import (
     snapshot_date,
     store_quality,
 )
-from firmstat.session import checkpoint_root, new_warehouse, run_concurrently
+from firmstat.session import checkpoint_root, new_warehouse, run_concurrently, stored
 from firmstat.sources import landing
 from firmstat.sources import staging as stg
 from firmstat.sources.layouts import CODE_LIST_TABLES, LINE_LOADED_ARCHIVES, STAGING_TABLES
@@ -467,12 +467,29 @@ def csv_scan(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_report(
-    spark: SparkSession, source_dir: str, snapshot: str | None = None, names: Sequence[str] | None = None
+    spark: SparkSession,
+    source_dir: str,
+    snapshot: str | None = None,
+    names: Sequence[str] | None = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """Per archive: loaded with its record count, or failed with an error."""
-    return stg.load_report(
+    """Per archive: loaded with its record count, or failed with an error.
+
+    With ``strict``, :class:`ArchiveLoadError` is raised once every archive has
+    been looked at, if any of them failed.
+    """
+    report = stg.load_report(
         _landed(spark, source_dir), read_table(spark, source_dir, "source_lines"), snapshot, names or LINE_LOADED_ARCHIVES
     )
+    if strict:
+        report = stored(report, "load-report")
+        _raise_if_failed([r["archive"] for r in report.where(F.col("outcome") == F.lit(stg.FAILED)).collect()])
+    return report
+
+
+def _raise_if_failed(archives: Sequence[str]) -> None:
+    if archives:
+        raise stg.ArchiveLoadError(archives)
 
 
 def _line_staging(
@@ -484,7 +501,7 @@ def _line_staging(
     warehouse = warehouse or new_warehouse(spark)
     stg.create_staging_tables(spark, warehouse)
     lines = read_table(spark, source_dir, "source_lines")
-    stg.load_line_archives(landed, lines, warehouse, chosen, tables, truncate=True)
+    stg.load_line_archives(landed, lines, warehouse, chosen, stg.archives_of(tables), truncate=True)
     return chosen, warehouse
 
 
@@ -533,17 +550,66 @@ def staging_load(
     )
 
 
-def _ingest(spark, source_dir, warehouse, snapshot, truncate) -> stg.IngestResult:
-    parsed = {
+def _parsed_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return {
         "companies": read_table(spark, source_dir, "company_rows"),
         "establishments": read_table(spark, source_dir, "establishment_rows"),
         "activities": read_table(spark, source_dir, "activity_codes"),
         "municipalities": read_table(spark, source_dir, "municipality_codes"),
     }
+
+
+def group_load(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse: str | None = None,
+    snapshot: str | None = None,
+    group: str = "refs",
+    name: str | None = None,
+    truncate: bool = False,
+    strict: bool = False,
+) -> DataFrame:
+    """Load one group of archives, or the one called ``name``, beside what staging already holds.
+
+    One row per staging table: archives loaded and failed, and rows written.
+    With ``strict``, :class:`ArchiveLoadError` is raised after all writes if
+    any archive failed.
+    """
+    landed = _landed(spark, source_dir)
+    chosen = landing.resolve_snapshot(landed, snapshot)
+    rows, failed = stg.load_group(
+        landed,
+        read_table(spark, source_dir, "source_lines"),
+        _parsed_tables(spark, source_dir),
+        warehouse or new_warehouse(spark),
+        chosen,
+        landing.expected_archives(group, name),
+        truncate,
+    )
+    if strict:
+        _raise_if_failed(failed)
+    return spark.createDataFrame([tuple(r.values()) for r in rows], "table_name string, loaded bigint, failed bigint, rows bigint")
+
+
+def salvage_load(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse: str | None = None,
+    snapshot: str | None = None,
+    names: Sequence[str] | None = None,
+) -> DataFrame:
+    """Load the good records of archives that a few bad ones keep out of staging; the bad ones, set aside."""
+    landed = _landed(spark, source_dir)
+    chosen = landing.resolve_snapshot(landed, snapshot)
+    lines = read_table(spark, source_dir, "source_lines")
+    return stg.salvage_archives(landed, lines, warehouse or new_warehouse(spark), chosen, names or LINE_LOADED_ARCHIVES)
+
+
+def _ingest(spark, source_dir, warehouse, snapshot, truncate) -> stg.IngestResult:
     return stg.ingest_snapshot(
         _landed(spark, source_dir),
         read_table(spark, source_dir, "source_lines"),
-        parsed,
+        _parsed_tables(spark, source_dir),
         warehouse,
         snapshot,
         truncate,
@@ -566,8 +632,8 @@ def registry_ingest(
     """
     warehouse = warehouse or new_warehouse(spark)
     result = _ingest(spark, source_dir, warehouse, snapshot, truncate)
-    if strict and result.failed:
-        raise stg.ArchiveLoadError(result.failed)
+    if strict:
+        _raise_if_failed(result.failed)
     return spark.createDataFrame([(t, result.rows[t]) for t in STAGING_TABLES], "table_name string, rows bigint")
 
 

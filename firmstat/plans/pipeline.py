@@ -106,6 +106,8 @@ def materialize(model: Model, warehouse: str, as_of: dt.date | str | None = None
 
 def row_counts(tables: dict[str, DataFrame], name_column: str = "table_name", count_column: str = "rows") -> DataFrame:
     """One row per table: its name and row count, in the given order (a single job over all tables)."""
+    if not tables:
+        return SparkSession.active().createDataFrame([], f"{name_column} string, {count_column} bigint")
     frames = [
         df.agg(F.count(F.lit(1)).alias(count_column)).select(F.lit(name).alias(name_column), count_column)
         for name, df in tables.items()

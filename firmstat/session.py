@@ -47,6 +47,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_by(df: DataFrame, column: str, name: str, buckets: int | None = None) -> DataFrame:
+    """``df`` stored in buckets of ``column``, so that joins and groups on it need no shuffle any more.
+
+    Tables that are to be joined must have the same number of ``buckets``, by
+    default the session's number of shuffle partitions.  The rows are shuffled
+    once, when they are written.
+    """
+    spark = df.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = f"{name}_{uuid.uuid4().hex}"
+    writer = df.repartition(buckets, column).write.bucketBy(buckets, column).sortBy(column)
+    writer.option("path", new_warehouse(spark, name)).saveAsTable(table)
+    return spark.table(table)
+
+
 # Independent outputs written at the same time; each write is its own Spark job.
 CONCURRENT_JOBS = 4
 

@@ -125,11 +125,11 @@ def _line_states(lines: DataFrame, block_lines: int) -> DataFrame:
     )
 
 
-def scan_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+def scan_records(lines: DataFrame, block_lines: int = BLOCK_LINES, with_text: bool = False) -> DataFrame:
     """Parse numbered lines (file_name, line_number, line) into records.
 
     Returns one row per record: file_name, line_number of its first line,
-    field_count and fields (values in order).  Every line belongs to exactly
+    field_count and fields (values in order), and ``with_text`` its lines as text.  Every line belongs to exactly
     one record; a record continues on the next line of the file while a
     quoted field is open, joined by a single line feed.
     """
@@ -161,13 +161,15 @@ def scan_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     )
 
     tokens = F.regexp_extract_all(F.concat(F.lit(";"), F.col("_text")), F.lit(FIELD_PATTERN), 1)
-    records = single.unionByName(spans).select("file_name", "line_number", tokens.alias("_tokens"))
+    text = [F.col("_text").alias("text")] if with_text else []
+    records = single.unionByName(spans).select("file_name", "line_number", tokens.alias("_tokens"), *text)
     # The count comes from the raw tokens, so a query that only validates counts never unquotes values.
     return records.select(
         "file_name",
         "line_number",
         F.size("_tokens").cast("int").alias("field_count"),
         F.transform("_tokens", unquote_field).alias("fields"),
+        *[F.col("text")] * with_text,
     )
 
 

@@ -23,6 +23,7 @@ from firmstat.sources.layouts import (
     GROUPS,
     LAYOUTS,
     LINE_LOADED_ARCHIVES,
+    PREFIX_TABLES,
     STAGING_TABLES,
     staging_schema,
 )
@@ -49,6 +50,11 @@ def file_table(file_name: F.Column) -> F.Column:
     return route_table(archive_prefix(F.regexp_replace(file_name, r"\.csv$", "")))
 
 
+def archives_of(tables: Sequence[str]) -> list[str]:
+    """Line-loaded archives that belong to the given staging tables."""
+    return [n for n in LINE_LOADED_ARCHIVES if PREFIX_TABLES[n.rstrip("0123456789")] in tables]
+
+
 def file_checks(records: DataFrame) -> DataFrame:
     """Per file: record count and the number of records whose field count is not the layout's."""
     width = _widths()[file_table(F.col("file_name"))]
@@ -199,25 +205,24 @@ def load_line_archives(
     lines: DataFrame,
     warehouse: str,
     snapshot: str,
-    tables: Sequence[str] | None = None,
+    names: Sequence[str] = LINE_LOADED_ARCHIVES,
     truncate: bool = False,
     checkpoint: bool = True,
 ) -> list[dict]:
-    """Validate the snapshot's line-loaded archives and write the good ones to staging.
+    """Validate the named archives of the snapshot and write the good ones to staging.
 
     Records are parsed once and, with ``checkpoint``, stored in the session's
     checkpoint folder, so validation and the writes read the same parsed rows
-    and a lost executor does not re-run the parse.  Only archives routed to
-    ``tables`` (default: all) are written.  Returns the per-archive report.
+    and a lost executor does not re-run the parse.  Returns the per-archive report.
     """
-    wanted = [f"{n}.csv" for n in LINE_LOADED_ARCHIVES]
+    wanted = [f"{n}.csv" for n in names]
     records = scan_records(lines.where(F.col("file_name").isin(wanted)))
     if checkpoint:
         records = records.checkpoint(eager=True)
-    report = [r.asDict() for r in load_report(landed, lines, snapshot, LINE_LOADED_ARCHIVES, records).collect()]
+    report = [r.asDict() for r in load_report(landed, lines, snapshot, names, records).collect()]
     by_table: dict[str, list[str]] = {}
     for r in report:
-        if r["outcome"] == LOADED and (tables is None or r["table_name"] in tables):
+        if r["outcome"] == LOADED:
             by_table.setdefault(r["table_name"], []).append(f"{r['archive']}.csv")
     run_concurrently(
         [
@@ -261,6 +266,73 @@ def load_parsed_tables(
     return report, rows
 
 
+def load_group(
+    landed: DataFrame,
+    lines: DataFrame,
+    parsed: dict[str, DataFrame],
+    warehouse: str,
+    snapshot: str,
+    names: Sequence[str],
+    truncate: bool = False,
+) -> tuple[list[dict], list[str]]:
+    """Load the named archives that landed in the snapshot; all other staging rows stay.
+
+    Register tables in ``parsed`` are complete whichever of their archives is
+    named, and written once.  With ``truncate`` the snapshot's rows are
+    replaced in every table with a loaded archive.  Returns one entry per table
+    (table_name, numbers of loaded and failed archives, rows written) and the
+    failed archives' names.
+    """
+    create_staging_tables(landed.sparkSession, warehouse)
+    selected = select_archives(landed, names, snapshot).withColumn("table_name", route_table(archive_prefix(F.col("archive"))))
+    tables = {r["archive"]: r["table_name"] for r in selected.collect()}
+    out = {t: {"table_name": t, "loaded": 0, "failed": 0, "rows": 0} for t in tables.values()}
+    read = [a for a, t in tables.items() if t not in parsed]
+    report = load_line_archives(landed, lines, warehouse, snapshot, read, truncate) if read else []
+    for r in report:
+        out[r["table_name"]][r["outcome"]] += 1
+        out[r["table_name"]]["rows"] += int(r["rows"] or 0)
+    for table in {t for t in tables.values() if t in parsed}:
+        df = parsed[table]
+        if "snapshot" in df.columns:
+            df = df.where(F.col("snapshot") == F.lit(snapshot))
+        written = Observation(f"group_{table}")
+        df = df.select(*LAYOUTS[table], F.lit(snapshot).alias("snapshot")).observe(written, F.count(F.lit(1)).alias("rows"))
+        write_staging(df, warehouse, table, truncate)
+        out[table].update(loaded=sum(t == table for t in tables.values()), rows=int(written.get["rows"]))
+    return list(out.values()), [r["archive"] for r in report if r["outcome"] == FAILED]
+
+
+def salvage_archives(
+    landed: DataFrame, lines: DataFrame, warehouse: str, snapshot: str, names: Sequence[str] = LINE_LOADED_ARCHIVES
+) -> DataFrame:
+    """Load the good records of archives that fail only for the field counts of some, and set the bad ones aside.
+
+    A record is bad if its number of fields isn't its layout's.  Good ones are
+    added to the archive's staging table; bad ones go, with their place in the
+    file and their text as it stands, to ``<warehouse>/quarantine``, replacing
+    what the snapshot had there.  Archives that load, and archives without
+    exactly one member, are left alone.  Returns the bad records.
+    """
+    spark = landed.sparkSession
+    create_staging_tables(spark, warehouse)
+    records = scan_records(lines.where(F.col("file_name").isin([f"{n}.csv" for n in names])), with_text=True)
+    records = stored(records.withColumn("table_name", file_table(F.col("file_name"))), "records")
+    outcomes = archive_outcomes(select_archives(landed, names, snapshot), file_checks(records), ["bad_records", F.size("members").alias("n")])
+    hurt = outcomes.where("table_name is not null and n = 1 and bad_records > 0")
+    files = [f"{r['archive']}.csv" for r in hurt.select("archive").collect()]
+    records = records.where(F.col("file_name").isin(files))
+    is_good = F.col("field_count") == _widths()[F.col("table_name")]
+    for table in {r[0] for r in records.select("table_name").distinct().collect()}:
+        write_staging(staging_rows(records.where(is_good & (F.col("table_name") == F.lit(table))), table, snapshot), warehouse, table)
+    bad = records.where(~is_good).select(
+        F.regexp_replace("file_name", r"\.csv$", "").alias("archive"), "table_name", "line_number", "field_count", "text"
+    )
+    path = f"{warehouse.rstrip('/')}/quarantine/snapshot={snapshot}"
+    bad.write.mode("overwrite").parquet(path)
+    return spark.read.schema(bad.schema).parquet(path)
+
+
 def ingest_snapshot(
     landed: DataFrame,
     lines: DataFrame,
@@ -283,7 +355,7 @@ def ingest_snapshot(
     # The line-parsed archives and the already-parsed tables are independent; load both at once.
     report, (parsed_report, parsed_rows) = run_concurrently(
         [
-            partial(load_line_archives, landed, lines, warehouse, chosen, None, truncate, checkpoint),
+            partial(load_line_archives, landed, lines, warehouse, chosen, LINE_LOADED_ARCHIVES, truncate, checkpoint),
             partial(load_parsed_tables, landed, parsed, warehouse, chosen, truncate),
         ]
     )
