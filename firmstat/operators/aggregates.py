@@ -128,20 +128,38 @@ def active_by_municipality(est: DataFrame, mun: DataFrame) -> DataFrame:
     return group_count(joined, ["municipality_name", "state"], "active")
 
 
-def trade_name_ranking(est: DataFrame, k: int = 100) -> DataFrame:
-    """Most frequent real trade names among active establishments, upper-cased."""
+def trade_name_counts(est: DataFrame) -> DataFrame:
+    """Active establishments per real trade name, upper-cased."""
     names = filter_real_names(filter_status(est, ACTIVE), "trade_name")
-    counted = group_count(names, [normalize_name("trade_name").alias("trade_name")], "active")
+    return group_count(names, [normalize_name("trade_name").alias("trade_name")], "active")
+
+
+def top_trade_names(counted: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` most frequent of :func:`trade_name_counts`."""
     return top_k(counted, [F.col("active").desc(), F.col("trade_name").asc()], k)
 
 
-def email_domain_ranking(est: DataFrame, min_count: int = 1000, k: int = 25) -> DataFrame:
-    """Most used e-mail domains of active establishments (rows, not addresses), above ``min_count``."""
+def trade_name_ranking(est: DataFrame, k: int = 100) -> DataFrame:
+    """Most frequent real trade names among active establishments, upper-cased."""
+    return top_trade_names(trade_name_counts(est), k)
+
+
+def email_domain_counts(est: DataFrame) -> DataFrame:
+    """Active establishments (rows, not addresses) per e-mail domain."""
     mails = filter_has_email(filter_status(est, ACTIVE), "email")
-    counted = group_count(mails, [email_domain("email").alias("domain")], "accounts")
+    return group_count(mails, [email_domain("email").alias("domain")], "accounts")
+
+
+def top_email_domains(counted: DataFrame, min_count: int = 1000, k: int = 25) -> DataFrame:
+    """The ``k`` most used of :func:`email_domain_counts` above ``min_count``."""
     return top_k(counted.where(F.col("accounts") > F.lit(min_count)), [F.col("accounts").desc(), F.col("domain").asc()], k)
 
 
+def email_domain_ranking(est: DataFrame, min_count: int = 1000, k: int = 25) -> DataFrame:
+    """Most used e-mail domains of active establishments, above ``min_count``."""
+    return top_email_domains(email_domain_counts(est), min_count, k)
+
+
 def _active_head_offices(est: DataFrame) -> DataFrame:
     return filter_status(est, ACTIVE, head_office=True)
 

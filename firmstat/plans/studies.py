@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,10 @@ from firmstat.operators import bundles, companies, history
 from firmstat.operators.model import clean_companies, clean_establishments, for_snapshot, typed_establishments
 from firmstat.operators.reports import DEFAULT_YEARS
 from firmstat.plans.dashboard import dashboard
+from firmstat.plans.incremental import Aggregates, advance, movement
 from firmstat.plans.jobs import load_model, read_table, registry_export, staging_code_lists, staging_partners, staging_tax_regime
 from firmstat.plans.pipeline import export, materialize, snapshot_date
-from firmstat.session import new_warehouse, stored_by
+from firmstat.session import new_warehouse, stored, stored_by
 from firmstat.sources.landing import resolve_snapshot
 
 
@@ -127,7 +129,26 @@ def extended_export(spark: SparkSession, source_dir: str, as_of: dt.date | None
     warehouse = new_warehouse(spark)
     m = load_model(spark, source_dir)
     as_of = as_of or snapshot_date(m.snapshot)
-    stored, aggregates = materialize(m, warehouse, as_of)
+    model, aggregates = materialize(m, warehouse, as_of)
     aggregates["partner_counts"] = partner_counts(spark, source_dir, m.snapshot)
-    aggregates["tax_regime_share"] = companies.tax_regime_share(stored.establishments, staging_tax_regime(spark, source_dir, m.snapshot))
-    return export(aggregates, stored.establishments, out_dir or f"{warehouse}/export", as_of)
+    aggregates["tax_regime_share"] = companies.tax_regime_share(model.establishments, staging_tax_regime(spark, source_dir, m.snapshot))
+    return export(aggregates, model.establishments, out_dir or f"{warehouse}/export", as_of)
+
+
+def incremental_refresh(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Carry all aggregates through every snapshot by what changed, and report how each one moved.
+
+    ``as_of`` (default: the latest snapshot's date) holds for all snapshots.
+    """
+    rows = read_table(spark, source_dir, "establishment_rows")
+    snapshots = sorted(r[0] for r in rows.select("snapshot").distinct().collect())
+    as_of = as_of or snapshot_date(snapshots[-1] if snapshots else None) or dt.date.today()
+    state, report = Aggregates(), []
+    for snapshot in snapshots:
+        after = advance(state, load_model(spark, source_dir, snapshot), as_of)
+        moved = [movement(name, df, state.published.get(name)) for name, df in sorted(after.published.items())]
+        report.append(stored(reduce(DataFrame.unionByName, moved).select(F.lit(snapshot).alias("snapshot"), "*"), "movement"))
+        state = after
+    if not report:
+        return spark.createDataFrame([], "snapshot string, name string, rows bigint, added bigint, removed bigint")
+    return reduce(DataFrame.unionByName, report)
