@@ -259,3 +259,37 @@ def test_reports_honour_only_their_filters(model):
     # NULL keys drop out of grouped reports but stay in totals.
     assert rep.kpi_stock(a2).first()["total"] == 9
     assert sum(r["establishments"] for r in rep.status_mix(a2).collect()) == 8
+
+
+def test_net_balance_counts_openings_and_closures(model):
+    flows = agg.monthly_flows(model.establishments, model.dim_activity, AS_OF)
+    expected = [(D(2016, 1, 1), 2, 0, 2), (D(2016, 3, 1), 1, 0, 1), (D(2016, 4, 1), 0, 1, -1), (D(2020, 5, 1), 1, 1, 0), (D(2025, 6, 1), 1, 0, 1)]
+    same(rep.net_balance(flows, years=(1990, 2026)), expected)
+    same(rep.net_balance(flows, ["SP"], ["Comércio"], (2016, 2019)), expected[:3])
+
+
+def test_top_activities_and_capital(model):
+    active = agg.active_by_activity(model.establishments, model.dim_activity)
+    top = [tuple(r) for r in rep.top_activities(active).collect()]
+    assert top == [("Supermercados", 3, "Supermercados"), ("Lacuna", 1, "Lacuna"), ("Obras", 1, "Obras")]
+    assert [r[0] for r in rep.top_activities(active, ["PR"], k=2).collect()] == ["Lacuna", "Obras"]
+    capital = model.establishments.sparkSession.createDataFrame(
+        [("A", 3, 10.0), ("B", 1, 99.0), (None, 2, 10.0), ("C", 4, None)], "sector string, companies long, median_capital double"
+    )
+    assert [r[0] for r in rep.top_capital_sectors(capital).collect()] == ["B", "A", None, "C"]
+    assert [r[0] for r in rep.top_capital_sectors(capital, ["A", "C"], k=1).collect()] == ["A"]
+
+
+def test_filter_choices_are_what_is_there(model):
+    found = rep.filter_choices(agg.status_counts(model.establishments, model.dim_activity))
+    assert [tuple(r) for r in found.where("kind = 'state'").collect()] == [("state", "EX"), ("state", "PR"), ("state", "SP")]
+    sectors = [r[1] for r in found.where("kind = 'sector'").collect()]
+    assert sectors == sorted(sectors) and {"Comércio", "Construção"} < set(sectors) and len(sectors) == 3
+
+
+def test_quality_report_holds_all_checks(model):
+    counts = {"companies": 5, "establishments": 9, "dim_activity": 3, "dim_municipality": 3}
+    statuses = {"Ativa": 5, "Baixada": 2, "Inapta": 1, "99": 1}
+    expected = [("row_count", name, n) for name, n in counts.items()] + [("status", name, n) for name, n in statuses.items()]
+    expected += [("null_start_date_pct", None, 11.11), ("orphan_activity_codes", None, 1)]
+    same(qc.quality_report(model.companies, model.establishments, model.dim_activity, model.dim_municipality), [(a, b, float(c)) for a, b, c in expected])
