@@ -5,14 +5,13 @@ encode each by itself.  Running the pattern over every character is the slow
 part, while most words repeat.  :class:`WordCache` therefore cuts the text at
 single blanks and line breaks, where the pattern always cuts too, and
 remembers the packed ids of each such word.  Texts where that shortcut does
-not hold (runs of white space) are encoded as a whole.
+not hold (runs of white space) are cut by the pattern.
 """
 
 from __future__ import annotations
 
-from array import array
-from collections.abc import Callable, Iterable
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import regex
 
@@ -23,12 +22,8 @@ _CUT = "\x01"
 
 # Words remembered per Python worker; about 200 bytes each.
 CACHED_WORDS = 600_000
-# Pre-tokens remembered per Python worker, beside the words they come from.
-CACHED_PIECES = 300_000
-
-
-class _RunOfSpace(Exception):
-    """A word holds or touches a run of white space, so it can't be cut out alone."""
+# Characters of text whose new words are encoded together.
+GROUP_CHARS = 4_000_000
 
 
 def split(text: str) -> list[str]:
@@ -45,39 +40,66 @@ def _stands_alone(word: str) -> bool:
     return rest != "" and rest == rest.strip()
 
 
-class WordCache(dict):
-    """Packed little-endian int32 ids of words, computed on first use.
+def _cut(text: str) -> list[str]:
+    """The text's words, each with the blank or line break before it."""
+    if _CUT in text:
+        return split(text)
+    return text.replace(" ", _CUT + " ").replace("\n", _CUT + "\n").split(_CUT)
+
+
+def _groups(texts: Iterable[str | None]) -> Iterator[list[str]]:
+    """The texts, null as empty, in groups of about ``GROUP_CHARS`` characters."""
+    group, chars = [], 0
+    for text in texts:
+        group.append(text or "")
+        chars += len(group[-1])
+        if chars >= GROUP_CHARS:
+            yield group
+            group, chars = [], 0
+    yield group
+
+
+class WordCache:
+    """Packed little-endian int32 ids of texts, by remembered words.
 
-    ``piece_ids`` gives the ids of one pre-token, ``ids`` those of any text.
-    The cache is emptied when it holds ``limit`` words, which bounds memory and
-    never changes a result.
+    ``encode`` gives the packed ids of many pre-tokens at once.  Words are kept
+    in two generations: a full young one becomes the old one, whose words
+    return to the young one when they occur again.  So frequent words are
+    never forgotten, and at most ``limit`` words are kept beside those of the
+    present group of texts.
     """
 
-    def __init__(self, piece_ids: Callable[[str], Iterable[int]], limit: int = CACHED_WORDS):
-        super().__init__()
-        # Packed bytes, unlike lists, cost the garbage collector nothing.
-        self._packed_piece = lru_cache(CACHED_PIECES)(lambda piece: array("i", piece_ids(piece)).tobytes())
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int = CACHED_WORDS):
+        self._encode = encode
+        self._young: dict[str, bytes] = {"": b""}
+        self._old: dict[str, bytes] = {}
         self._limit = limit
 
-    def _encode(self, text: str) -> bytes:
-        return b"".join(map(self._packed_piece, split(text)))
-
-    def __missing__(self, word: str) -> bytes:
-        if word and not _stands_alone(word):
-            raise _RunOfSpace
-        if len(self) >= self._limit:
-            self.clear()
-        packed = self[word] = self._encode(word)
-        return packed
-
-    def ids(self, text: str | None) -> bytes:
-        """The ids of a whole text, packed; a null text counts as empty."""
-        if not text:
-            return b""
-        if _CUT not in text:
-            words = text.replace(" ", _CUT + " ").replace("\n", _CUT + "\n").split(_CUT)
-            try:
-                return b"".join(map(self.__getitem__, words))
-            except _RunOfSpace:
-                pass
-        return self._encode(text)
+    def ids(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The packed ids of each whole text; a null text counts as empty."""
+        for group in _groups(texts):
+            cut = [_cut(text) for text in group]
+            new = set().union(*cut).difference(self._young)
+            runs = {word for word in new if not _stands_alone(word)}
+            if runs:
+                cut = [words if runs.isdisjoint(words) else split(text) for text, words in zip(group, cut)]
+                new = set().union(*cut).difference(self._young)
+            if len(self._young) + len(new) > self._limit // 2:
+                self._old, self._young = self._young, {"": b""}
+                new = set().union(*cut).difference(self._young)
+            self._learn(new)
+            for words in cut:
+                yield b"".join(map(self._young.__getitem__, words))
+
+    def _learn(self, words: set[str]) -> None:
+        unknown = {}
+        for word in words:
+            packed = self._old.get(word)
+            if packed is None:
+                unknown[word] = split(word)
+            else:
+                self._young[word] = packed
+        pieces = list(set(chain.from_iterable(unknown.values())))
+        packed_pieces = dict(zip(pieces, self._encode(pieces)))
+        for word, parts in unknown.items():
+            self._young[word] = b"".join([packed_pieces[part] for part in parts])
