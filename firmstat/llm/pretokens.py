@@ -18,10 +18,11 @@ import regex
 # Contractions, words, numbers, other signs (each with one leading blank), white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPLIT = regex.compile(PATTERN)
+_MARKS = frozenset(".,;:!?")
 _CUT = "\x01"
 
 # Words remembered per Python worker; about 200 bytes each.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 900_000
 # Characters of text whose new words are encoded together.
 GROUP_CHARS = 4_000_000
 
@@ -29,8 +30,11 @@ GROUP_CHARS = 4_000_000
 def split(text: str) -> list[str]:
     """The pre-tokens of a text."""
     letters = text[1:] if text[:1] == " " else text
-    if letters.isascii() and letters.isalpha():
-        return [text]
+    if letters.isascii():
+        if letters.isalpha():
+            return [text]
+        if letters[-1:] in _MARKS and letters[:-1].isalpha():
+            return [text[:-1], text[-1]]
     return _SPLIT.findall(text)
 
 

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import os
 import struct
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from zlib import crc32
@@ -65,14 +66,14 @@ def _words(tokenizer: str) -> WordCache:
 
     model, letters = Tokenizer.from_str(tokenizer).model, _byte_letters()
 
-    def piece_ids(piece: str) -> list[int]:
+    def packed_ids(piece: str) -> bytes:
         if piece.isascii() and piece.isprintable():
             written = piece.replace(" ", letters[ord(" ")])
         else:
             written = piece.encode().decode("latin-1").translate(letters)
-        return [token.id for token in model.tokenize(written)]
+        return array("i", [token.id for token in model.tokenize(written)]).tobytes()
 
-    return WordCache(piece_ids)
+    return WordCache(lambda pieces: map(packed_ids, pieces))
 
 
 def write_file(stream, ids: np.ndarray, doc_ids: pa.Array, lengths: np.ndarray) -> None:
@@ -185,8 +186,8 @@ def write_token_files(
 
         for batch in batches:
             done = 0
-            for row, value in enumerate(batch.column(1)):
-                packed.append(words.ids(value.as_py()) + end)
+            for row, ids in enumerate(words.ids(text.as_py() for text in batch.column(1))):
+                packed.append(ids + end)
                 size += len(packed[-1]) // 4
                 if size >= file_ids:
                     keys.append(batch.column(0)[done : row + 1])

@@ -13,8 +13,8 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from firmstat.llm import license_scan, main_text, rans, token_files, web_packages
-from firmstat.llm.byte_bpe import ByteBpe, default_rank_file, encode_documents, encode_piece, parse_ranks
-from firmstat.llm.pretokens import PATTERN
+from firmstat.llm.byte_bpe import ByteBpe, PieceEncoder, default_rank_file, encode_documents, encode_piece, parse_ranks
+from firmstat.llm.pretokens import PATTERN, WordCache
 
 ODD_TEXTS = [None, "", " ", "\n", "a  b", "a\n\n b \t", "x \n y", "it's I'LL", "\x01 a", "naïve 日本語 🙂🙂", "a" * 5000, "tab\tx y"]
 
@@ -52,6 +52,30 @@ def test_merges_take_the_lowest_rank_first_and_the_leftmost_of_equals():
     assert encode_piece(b"baab", ranks) == [1, 300]
 
 
+def test_pieces_encoded_together_equal_those_encoded_alone():
+    draw = random.Random(5)
+    for _ in range(200):
+        # Made-up vocabularies, most of which no training would give: merges may make pairs of lower rank.
+        tokens = sorted({b"a", b"b", b"c", *(bytes(draw.choices(b"abc", k=draw.randint(2, 4))) for _ in range(20))})
+        draw.shuffle(tokens)
+        ranks = {token: rank for rank, token in enumerate(tokens)}
+        pieces = [bytes(draw.choices(b"abc", k=draw.randint(1, 25))) for _ in range(30)] + [b"a" * 300]
+        together = PieceEncoder(ranks).encode(pieces)
+        assert [np.frombuffer(ids, "<i4").tolist() for ids in together] == [encode_piece(piece, ranks) for piece in pieces]
+    with pytest.raises(KeyError):
+        PieceEncoder({b"a": 0}).encode([b"ax"])
+
+
+def test_forgetting_words_changes_no_ids(public_encoding):
+    draw = random.Random(6)
+    texts = [" ".join("".join(draw.choices("aeinst.,'1", k=draw.randint(1, 6))) for _ in range(50)) for _ in range(100)]
+    texts += [text for text in ODD_TEXTS if text is not None] + texts[:20]
+    encode = lambda pieces: [np.array(public_encoding.encode_ordinary(piece), "<i4").tobytes() for piece in pieces]
+    cache = WordCache(encode, limit=300)
+    found = [np.frombuffer(ids, "<i4").tolist() for text in texts for ids in cache.ids([text])]
+    assert found == [public_encoding.encode_ordinary(text) for text in texts]
+
+
 def test_entropy_coding_round_trip():
     draw = np.random.default_rng(1)
     for n in (1, rans.BLOCK_IDS, rans.BLOCK_IDS + 1):
