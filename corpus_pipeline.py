@@ -3,6 +3,10 @@
 Toxic documents go, then exact copies, then near-duplicates; what is left is
 mixed to the sources' target weights and tokenized.  Each stage reads the
 Parquet table that the one before it wrote.
+
+A null text counts as empty, and an empty text has no ids; rows that repeat a
+text leave one row before the mix, which may then repeat it by weight; an
+empty table stays empty.
 """
 
 from __future__ import annotations
@@ -40,9 +44,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
 
 def tokenize(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Token ids of every document, with a check that they decode to its text."""
-    codec = ByteBpe(spark)
-    encoded = docs.select("doc_id", "lang", "source", "text", codec.encode(F.col("text")).alias("ids"))
-    same = codec.decode(F.col("ids")) == F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    coded = ByteBpe(spark).round_trip(F.col("text")).alias("coded")
+    encoded = docs.select("doc_id", "lang", "source", "text", coded).select("doc_id", "lang", "source", "text", "coded.*")
+    same = F.col("decoded") == F.coalesce(F.col("text"), F.lit("")).cast("binary")
     return encoded.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids", same.alias("decodes"))
 
 
