@@ -10,10 +10,17 @@ texts are dropped that hold none of a few words of which every match must hold
 one: a match misses only so many of its template's bigrams, and these words
 stand in more than that.
 
+A statement inside a longer line, or one whose paragraphs are part of a longer
+document, is no piece of its own.  So each template is also laid over the
+document's words wherever one of its own needed words stands, at the place
+that the word has in the template, and compared with the words it covers.  The
+best such passage is reported, in normalised words, for templates that no
+piece of the document matches.
+
 A null text has no pieces; texts of any length are scanned whole; a piece that
 occurs several times in a document is reported once, and so is each of
-several templates that it matches; repeated rows are each reported.  Other
-columns are ignored.  Everything runs as Spark SQL expressions.
+several templates that it matches; rows that repeat an id count as one
+document.  Other columns are ignored.  Everything runs as Spark SQL expressions.
 """
 
 from __future__ import annotations
@@ -26,8 +33,20 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmstat.session import stored
+
 SIMILARITY = 0.8
 
+BSD_DISCLAIMER = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, '
+    "INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE "
+    "DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, "
+    "SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; "
+    "LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN "
+    "CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS "
+    "SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+
 # Notices and short licences in their published wording, each under its SPDX identifier.
 TEMPLATES = [
     ("MIT", "notice", "Released under the MIT License."),
@@ -88,6 +107,58 @@ TEMPLATES = [
         "DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, "
         "NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.",
     ),
+    (
+        "BSD-2-Clause",
+        "text",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+        "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+        "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+        "distribution. " + BSD_DISCLAIMER,
+    ),
+    (
+        "BSD-3-Clause",
+        "text",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+        "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+        "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+        "distribution. 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+        "promote products derived from this software without specific prior written permission. " + BSD_DISCLAIMER,
+    ),
+    (
+        "Unlicense",
+        "text",
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, "
+        "compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, "
+        "commercial or non-commercial, and by any means. In jurisdictions that recognize copyright laws, the author or authors "
+        "of this software dedicate any and all copyright interest in the software to the public domain. We make this dedication "
+        "for the benefit of the public at large and to the detriment of our heirs and successors. We intend this dedication to be "
+        "an overt act of relinquishment in perpetuity of all present and future rights to this software under copyright law. "
+        'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE '
+        "WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE "
+        "LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, "
+        "OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.",
+    ),
+    (
+        "AGPL-3.0-or-later",
+        "header",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public "
+        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later "
+        "version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
+        "implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU Affero General Public License for "
+        "more details. You should have received a copy of the GNU Affero General Public License along with this program. If not, "
+        "see <https://www.gnu.org/licenses/>.",
+    ),
+    (
+        "LGPL-2.1-or-later",
+        "header",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+        "License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later "
+        "version. This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
+        "implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU Lesser General Public License for "
+        "more details.",
+    ),
 ]
 
 
@@ -127,43 +198,77 @@ def _needed_words(templates: list[list[str]], similarity: float) -> list[str]:
 
 
 def template_table(spark: SparkSession, templates: list[tuple[str, str, str]] | None = None) -> DataFrame:
-    """Templates with their bigrams: license, kind, template and grams."""
+    """Templates with their words and bigrams: template, license, kind, template_words and template_grams."""
     rows = [(i, *t) for i, t in enumerate(TEMPLATES if templates is None else templates)]
     table = spark.createDataFrame(rows, "template int, license string, kind string, text string")
-    return table.select("template", "license", "kind", _bigrams(_words(F.col("text"))).alias("template_grams"))
+    words = table.select("template", "license", "kind", _words(F.col("text")).alias("template_words"))
+    return words.withColumn("template_grams", _bigrams(F.col("template_words")))
+
+
+def _passages(texts: DataFrame, templates: DataFrame, anchors: list[tuple[int, str, int]]) -> DataFrame:
+    """The words that each template covers where one of its anchors stands: id, template, dice and piece."""
+    spark = texts.sparkSession
+    places = spark.createDataFrame(anchors, "template int, word string, place int")
+    known = F.array(*[F.lit(word) for word in sorted({word for _, word, _ in anchors})])
+    numbered = F.transform("words", lambda word, i: F.when(F.array_contains(known, word), F.struct(word.alias("word"), i.alias("at"))))
+    hits = texts.select("id", "words", F.explode(F.filter(numbered, lambda hit: hit.isNotNull())).alias("hit")).select("id", "words", "hit.*")
+    laid = hits.join(F.broadcast(places), "word").join(F.broadcast(templates), "template")
+    start = F.col("at") - F.col("place")
+    covered = F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("template_words") + F.least(start, F.lit(0)))
+    laid = laid.select("id", "template", "template_grams", covered.alias("covered")).withColumn("grams", _bigrams(F.col("covered")))
+    return laid.select("id", "template", _dice().alias("dice"), F.array_join("covered", " ").alias("piece"))
+
+
+def _dice() -> Column:
+    return 2 * F.size(F.array_intersect("grams", "template_grams")) / (F.size("grams") + F.size("template_grams"))
 
 
 def scan_licenses(docs: DataFrame, templates: DataFrame, id_column: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
-    """Pieces of documents that match a template: id, license, kind, dice and piece.
+    """Statements in documents that match a template: id, license, kind, dice and piece.
 
     ``templates`` comes from :func:`template_table`.
     """
     low, high = similarity / (2 - similarity), (2 - similarity) / similarity
-    template_size = F.size("template_grams")
-    sized = templates.select(
-        "*", F.explode(F.sequence(F.ceil(template_size * low).cast("int"), F.floor(template_size * high).cast("int"))).alias("size")
-    )
-    grams = [row["template_grams"] for row in templates.select("template_grams").collect()]
-    needed = _needed_words(grams, similarity)
+    rows = templates.collect()
+    sizes = [(row["template"], size) for row in rows for size in range(ceil(len(row["template_grams"]) * low), int(len(row["template_grams"]) * high) + 1)]
+    sized = docs.sparkSession.createDataFrame(sizes, "template int, size int")
+    needed = _needed_words([row["template_grams"] for row in rows], similarity)
+    anchors = [
+        (row["template"], word, place)
+        for row in rows
+        for own in [set(_needed_words([row["template_grams"]], similarity))]
+        for place, word in enumerate(row["template_words"])
+        if word in own
+    ]
 
     def may_match(piece: Column) -> Column:
         # The array holds the lower-cased text, so that it is made once for all words.
         holds_one = lambda lowered: reduce(or_, (F.contains(lowered, F.lit(word)) for word in needed), F.lit(False))
         return F.exists(F.array(F.lower(piece)), holds_one)
 
+    def pieces(body: Column) -> Column:
+        paragraphs = F.split(body, r"\n\s*\n")
+        return F.concat(
+            F.split(body, r"\n"),
+            F.filter(paragraphs, lambda p: F.contains(F.trim(p), F.lit("\n"))),
+            F.when(F.size(paragraphs) > 1, F.array(body)).otherwise(F.array().cast("array<string>")),
+        )
+
     body = F.col(f"`{text}`")
-    paragraphs = F.split(body, r"\n\s*\n")
-    pieces = F.concat(
-        F.split(body, r"\n"),
-        F.filter(paragraphs, lambda p: F.contains(F.trim(p), F.lit("\n"))),
-        F.when(F.size(paragraphs) > 1, F.array(body)).otherwise(F.array().cast("array<string>")),
-    )
-    found = docs.where(may_match(body)).select(F.col(f"`{id_column}`").alias("id"), F.explode(F.array_distinct(pieces)).alias("piece"))
+    # Few documents are left here; stored, they are searched for the words only once.
+    likely = stored(docs.where(may_match(body)).select(F.col(f"`{id_column}`").alias("id"), body.alias("text")), "likely")
+    body = F.col("text")
+    found = likely.select("id", F.explode(F.array_distinct(pieces(body))).alias("piece"))
     found = found.where(may_match(F.col("piece"))).select("id", "piece", _bigrams(_words(F.col("piece"))).alias("grams"))
-    candidates = found.withColumn("size", F.size("grams")).join(F.broadcast(sized), "size")
-    shared = F.size(F.array_intersect("grams", "template_grams"))
-    dice = 2 * shared / (F.size("grams") + template_size)
-    return candidates.withColumn("dice", dice).where(F.col("dice") >= similarity).select("id", "license", "kind", "dice", "piece")
+    candidates = found.withColumn("size", F.size("grams")).join(F.broadcast(sized), "size").join(F.broadcast(templates), "template")
+    whole = candidates.select("id", "template", _dice().alias("dice"), "piece", F.lit(True).alias("whole"))
+    laid = _passages(likely.select("id", _words(body).alias("words")), templates, anchors)
+    matches = whole.unionAll(laid.withColumn("whole", F.lit(False))).where(F.col("dice") >= similarity)
+    # A document's own pieces first; a passage only where none of them matches the template.
+    match = F.struct("dice", "piece")
+    best = matches.groupBy("id", "template").agg(F.collect_set(F.when(F.col("whole"), match)).alias("pieces"), F.max(match).alias("passage"))
+    kept = best.select("id", "template", F.explode(F.when(F.size("pieces") > 0, F.col("pieces")).otherwise(F.array("passage"))).alias("match"))
+    return kept.join(F.broadcast(templates), "template").select("id", "license", "kind", "match.dice", "match.piece")
 
 
 def licensed_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -174,6 +174,27 @@ def test_wrappers_of_the_main_text_stay(name):
     assert main_text.main_text(f"<form><div class='{name}'><p>{long}</p>{aside}</div></form>") == long
 
 
+def test_licenses_inside_longer_texts_are_found(spark):
+    mit = next(text for name, kind, text in license_scan.TEMPLATES if (name, kind) == ("MIT", "text"))
+    prose = "\n\n".join(f"Plain{i} words{i} about{i} the weather{i} and a river{i}." for i in range(40)) + "\n\n"
+    paragraphs = mit.replace("conditions: ", "conditions:\n\n").replace("Software. THE", "Software.\n\nTHE")
+    # Made up for the test: a licence in its usual paragraphs, a notice within a line, and neither.
+    texts = [prose + paragraphs + "\n\n" + prose, "Copyright 2020 Example Authors. Released under the MIT License.", prose + "The license was released."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = license_scan.scan_licenses(docs, license_scan.template_table(spark)).collect()
+    assert {(r.id, r.license, r.kind) for r in found} == {(0, "MIT", "text"), (1, "MIT", "notice")}
+    assert all(max(r.dice for r in found if r.id == i) == 1 for i in (0, 1))
+
+
+def test_every_template_matches_itself_best(spark):
+    docs = spark.createDataFrame([(i, f"Read this first. {t} Thanks to all.") for i, (_, _, t) in enumerate(license_scan.TEMPLATES)], "doc_id long, text string")
+    found = license_scan.scan_licenses(docs, license_scan.template_table(spark)).collect()
+    best = {}
+    for row in found:
+        best[row.id] = max(best.get(row.id, (0, "")), (row.dice, row.license))
+    assert [best[i][1] for i in range(len(license_scan.TEMPLATES))] == [name for name, _, _ in license_scan.TEMPLATES]
+
+
 def test_license_scan_equals_brute_force(spark):
     mit = next(text for name, kind, text in license_scan.TEMPLATES if (name, kind) == ("MIT", "text"))
     texts = [None, "", "Prose.\nreleased under the MIT  license!\nMore prose", mit, mit.replace(". ", ".\n"), mit.replace("Software", "Program"), "Licensed under", "the license"]
