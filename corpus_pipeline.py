@@ -5,8 +5,7 @@ mixed to the sources' target weights and tokenized.  Each stage reads the
 Parquet table that the one before it wrote.
 
 A null text counts as empty, and an empty text has no ids; rows that repeat a
-text leave one row before the mix, which may then repeat it by weight; an
-empty table stays empty.
+text leave one row before the mix, which may then repeat it by weight.
 """
 
 from __future__ import annotations
