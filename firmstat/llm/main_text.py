@@ -3,22 +3,28 @@
 Markup is stripped such that every block element becomes a line.  What the
 markup itself marks as something else (menus, adverts, scripts, forms, reader
 comments and so on) becomes empty lines, unless the element so marked wraps the
-main text itself.  Text lengths are summed over windows
-of ``WINDOW`` lines: the sum surges where running text begins and dives to
-zero where it ends.  An ``article`` or ``main`` element is taken whole, with
-the elements of that kind inside it; of several the longest wins, then the first.
-On pages without any, the longest text between a surge and its dive is taken,
-with the paragraphs beside its own in the same element, or the longest text
-at all if nothing surges.
-
-Null and empty pages give an empty text; pages of any length are read whole;
-unclosed and misplaced tags are closed as browsers do, near enough.
+main text itself; a header inside an article or main element is part of it.
+Text lengths are summed over windows of ``WINDOW`` lines: the sum surges where
+running text begins and dives to zero where it ends.
+
+The text between surges and dives decides where the main text is.  Text in the
+same outermost ``article`` or ``main`` element counts together, and such an
+element goes before text outside of any; then the most text between surge and
+dive wins, then the most text at all, then the first.  A chosen element is
+returned whole; other text with the paragraphs beside its own in the same element.
+
+Null and empty pages give an empty text; pages of any length are read whole, in
+time proportional to their length; unclosed and misplaced tags are closed as
+browsers do, near enough.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 WINDOW = 3
-# Outside article elements, a window must hold this many characters to count as a surge.
+# A window must hold this many characters to count as a surge.
 SURGE_CHARS = 80
 
 # Elements that never hold the article's own text.
@@ -55,12 +61,14 @@ BLOCK_TAGS = frozenset(
 )
 SPACE_TAGS = frozenset(("br", "td", "th"))
 
+# Outside quotes no tag runs past a "<".  So of all tags that might begin in a stretch of unclosed
+# ones, no more than two are read on at any place, and the search takes time in proportion to the page.
+_ATTRIBUTES = r"""(?:[^<>"']++|"[^"]*+"|'[^']*+')*+"""
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)
-    |<(?P<raw>script|style|textarea|title|noscript|iframe|template|svg)\b(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)
-    |<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^>"']|"[^"]*"|'[^']*')*)>
-    |<[!?/][^>]*>
-    |</?[a-z][^<>]*\Z""",
+    rf"""<!--.*?(?:-->|\Z)
+    |<(?P<raw>script|style|textarea|title|noscript|iframe|template|svg)\b{_ATTRIBUTES}>.*?(?:</(?P=raw)\s*>|\Z)
+    |<(?P<close>/?)(?P<tag>[a-z][^\s/<>]*+)(?P<rest>{_ATTRIBUTES}(?=>)|[^<>]*+)>?
+    |<[!?/][^<>]*+>?""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _MARKS = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
@@ -94,30 +102,68 @@ def _mark(tag: str, rest: str) -> str:
     return "" if ASIDE_WORDS.isdisjoint(words) else "maybe"
 
 
+class _Element(NamedTuple):
+    """An open element and what is known of those around it; numbers count the page's tags, 0 is none."""
+
+    tag: str
+    number: int
+    mark: str = ""
+    text_before: int = 0
+    article: int = 0  # innermost article or main element, itself included
+    doubtful: int = 0  # innermost element marked "maybe", itself included
+    beside: int = 0  # element that holds the innermost paragraph
+
+
+class _OpenElements:
+    """The stack of open elements, which also knows how many of each tag are open."""
+
+    def __init__(self) -> None:
+        self.stack = [_Element("", 0)]
+        self.counts: Counter[str] = Counter()
+
+    def push(self, element: _Element) -> None:
+        self.stack.append(element)
+        self.counts[element.tag] += 1
+
+    def pop(self) -> _Element:
+        element = self.stack.pop()
+        self.counts[element.tag] -= 1
+        return element
+
+    def closed_by(self, tag: str) -> Iterator[_Element]:
+        """Close the innermost element of that tag, if any, and all inside it; innermost first."""
+        if self.counts[tag]:
+            while True:
+                element = self.pop()
+                yield element
+                if element.tag == tag:
+                    break
+
+
 def _asides(page: str) -> set[int]:
     """Which tags of the page, by number, open an element without main text.
 
     Marked elements stay if they hold a main element, the longest article, or
-    most of the text of the article or page that they are in.
+    most of the text of the article that they are in, or of a page without articles.
     """
     asides: set[int] = set()
     doubtful: list[tuple[int, int, int]] = []  # number, text and surrounding article of each "maybe"
-    sizes: dict[int, int] = {}  # text of each article, and of the page as 0
-    around: dict[int, list[int]] = {}  # the "maybe" elements around each article
-    stack: list[tuple[str, int, str, int]] = []
+    wrapped_by: dict[int, int] = {}  # the innermost "maybe" around each "maybe" and each article
+    sizes: dict[int, int] = {}  # text of each article, and of a page without any as 0
+    comments: list[int] = []  # open elements of reader comments
+    elements = _OpenElements()
     size = at = outside = 0  # outside: open elements that surely hold no main text
 
-    def close() -> str:
+    def closed(element: _Element) -> None:
         nonlocal outside
-        tag, number, mark, before = stack.pop()
-        if mark in ("aside", "comment"):
+        if element.number in asides:
             outside -= 1
-        elif mark:
-            scope = next((n for t, n, _, _ in reversed(stack) if t in MAIN_TAGS), 0)
-            doubtful.append((number, size - before, scope))
-        elif tag in MAIN_TAGS and not outside:
-            sizes[number] = size - before
-        return tag
+            if element.mark == "comment":
+                comments.pop()
+        elif element.mark == "maybe":
+            doubtful.append((element.number, size - element.text_before, element.article))
+        elif element.tag in MAIN_TAGS and not outside:
+            sizes[element.number] = size - element.text_before
 
     for number, found in enumerate(_MARKUP.finditer(page), 1):
         if not outside:
@@ -127,110 +173,113 @@ def _asides(page: str) -> set[int]:
         if not tag or tag in VOID_TAGS:
             continue
         if found["close"]:
-            if any(tag == t for t, *_ in stack):
-                while close() != tag:
-                    pass
+            for element in elements.closed_by(tag):
+                closed(element)
             continue
-        if tag in BLOCK_TAGS and stack and stack[-1][0] == "p":
-            close()
-        mark = _mark(tag, found["rest"])
+        if tag in BLOCK_TAGS and elements.stack[-1].tag == "p":
+            closed(elements.pop())
+        around = elements.stack[-1]
+        mark = "" if tag == "header" and around.article else _mark(tag, found["rest"])
         if mark in ("aside", "comment"):
             outside += 1
             asides.add(number)
+            if mark == "comment":
+                comments.append(number)
         elif tag == "main":
-            asides.difference_update(n for _, n, m, _ in stack if m == "comment")
-        if tag in MAIN_TAGS:
-            around[number] = [n for _, n, m, _ in stack if m == "maybe"]
-        stack.append((tag, number, mark, size))
+            # Comments don't hold the main element: what looked like them is its wrapper.
+            outside -= len(comments)
+            asides.difference_update(comments)
+            comments.clear()
+        if mark == "maybe" or tag in MAIN_TAGS:
+            wrapped_by[number] = around.doubtful
+        article = number if tag in MAIN_TAGS else around.article
+        elements.push(_Element(tag, number, mark, size, article, number if mark == "maybe" else around.doubtful))
     if not outside:
         size += len(page[at:].strip())
-    while stack:
-        close()
-    wrappers = set(around[max(sizes, key=sizes.__getitem__)]) if sizes else set()
-    sizes[0] = size
-    asides.update(n for n, text, scope in doubtful if n not in wrappers and text <= WRAPPER_SHARE * sizes.get(scope, size))
+    while len(elements.stack) > 1:
+        closed(elements.pop())
+    wrappers: set[int] = set()
+    if sizes:
+        wrapper = wrapped_by[max(sizes, key=sizes.__getitem__)]
+        while wrapper:
+            wrappers.add(wrapper)
+            wrapper = wrapped_by[wrapper]
+    if not any(sizes.values()):
+        sizes[0] = size
+    most = {scope: WRAPPER_SHARE * text for scope, text in sizes.items()}
+    asides.update(n for n, text, scope in doubtful if n not in wrappers and text <= most.get(scope, size))
     return asides
 
 
-def page_lines(page: str) -> list[tuple[str, int, int]]:
-    """The page's lines; aside elements leave an empty line.
+class Line(NamedTuple):
+    """One block of text, or an empty line where something else stood."""
 
-    With each line come the numbers of the outermost article or main element
-    around it and of the element whose paragraph it is, 0 if there is none.
-    """
-    lines: list[tuple[str, int, int]] = []
+    text: str = ""
+    article: int = 0  # the outermost article or main element around it
+    beside: int = 0  # the element whose paragraph it is
+
+
+def page_lines(page: str) -> list[Line]:
+    """The page's lines; aside elements leave an empty line, the ends of articles ``WINDOW`` of them."""
+    lines: list[Line] = []
     parts: list[str] = []
-    open_tags: list[str] = []
-    numbers: list[int] = []  # of the open elements
-    aside_at = -1  # depth at which the present aside element began
-    mains = owner = 0
+    elements = _OpenElements()
     asides = _asides(page)
+    aside = article = 0  # the outermost open element of each kind
 
     def end_line() -> None:
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             if text:
-                paragraph = len(open_tags) - 1 - open_tags[::-1].index("p") if "p" in open_tags else 0
-                lines.append((text, owner, numbers[paragraph - 1] if paragraph else 0))
+                lines.append(Line(text, article, elements.stack[-1].beside))
             parts.clear()
 
     at = 0
     for number, found in enumerate(_MARKUP.finditer(page), 1):
-        if aside_at < 0 and found.start() > at:
+        if not aside and found.start() > at:
             parts.append(page[at : found.start()])
         at = found.end()
         tag = (found["tag"] or "").lower()
         if not tag:
             continue
         if found["close"]:
-            if tag not in open_tags:
-                continue
-            if aside_at < 0 and tag in BLOCK_TAGS:
+            if not aside and tag in BLOCK_TAGS and elements.counts[tag]:
                 end_line()
-            while True:
-                last = open_tags.pop()
-                numbers.pop()
-                if aside_at < 0 and last in MAIN_TAGS:
-                    mains -= 1
-                    if not mains:
-                        owner = 0
-                        lines.extend([("", 0, 0)] * WINDOW)
-                if len(open_tags) == aside_at:
-                    aside_at = -1
-                    lines.append(("", owner, 0))
-                if last == tag:
-                    break
+            for element in elements.closed_by(tag):
+                if element.number == aside:
+                    aside = 0
+                    lines.append(Line())
+                elif element.number == article:
+                    end_line()
+                    article = 0
+                    lines.extend([Line()] * WINDOW)
             continue
-        if aside_at < 0:
+        if not aside:
             if tag in BLOCK_TAGS:
                 end_line()
-                if open_tags and open_tags[-1] == "p":
-                    open_tags.pop()
-                    numbers.pop()
+                if elements.stack[-1].tag == "p":
+                    elements.pop()
             elif tag in SPACE_TAGS:
                 parts.append(" ")
         if tag in VOID_TAGS:
             continue
-        if aside_at < 0:
+        if not aside:
             if number in asides:
-                aside_at = len(open_tags)
-            elif tag in MAIN_TAGS:
-                mains += 1
-                if mains == 1:
-                    owner = number
-                    lines.extend([("", 0, 0)] * WINDOW)
-        open_tags.append(tag)
-        numbers.append(number)
-    if aside_at < 0:
+                aside = number
+            elif tag in MAIN_TAGS and not article:
+                article = number
+                lines.extend([Line()] * WINDOW)
+        around = elements.stack[-1]
+        elements.push(_Element(tag, number, beside=around.number if tag == "p" else around.beside))
+    if not aside:
         parts.append(page[at:])
     end_line()
     return lines
 
 
-def _longest_run(lines: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
-    """The longest text between a surge and its dive with its sister paragraphs, or the longest at all."""
-    lengths = [len(text) for text, *_ in lines] + [0] * WINDOW
-    best, best_rank = range(0), (False, 0)
+def text_runs(lines: list[Line]) -> Iterator[tuple[range, int, bool]]:
+    """Stretches of lines from where text begins to where it dives to zero: lines, characters, and if it surged."""
+    lengths = [len(line.text) for line in lines] + [0] * WINDOW
     at = 0
     while at < len(lines):
         if not lengths[at]:
@@ -240,26 +289,29 @@ def _longest_run(lines: list[tuple[str, int, int]]) -> list[tuple[str, int, int]
         while window := sum(lengths[at : at + WINDOW]):
             surged = surged or window >= SURGE_CHARS
             at += 1
-        rank = (surged, sum(lengths[start:at]))
-        if rank > best_rank:
-            best, best_rank = range(start, at), rank
-    beside = {lines[i][2] for i in best} - {0}
-    return [line for i, line in enumerate(lines) if i in best or line[2] in beside]
+        yield range(start, min(at, len(lines))), sum(lengths[start:at]), surged
 
 
 def main_text(page: str | None) -> str:
     """The blocks of the page's main text, two line breaks between them."""
     lines = page_lines(page or "")
-    sizes: dict[int, int] = {}
-    for text, owner, _ in lines:
-        if owner and text:
-            sizes[owner] = sizes.get(owner, 0) + len(text)
-    if sizes:
-        chosen = max(sizes, key=sizes.__getitem__)
-        lines = [line for line in lines if line[1] == chosen]
-    else:
-        lines = _longest_run(lines)
-    return "\n\n".join(text for text, *_ in lines if text)
+    runs: dict[tuple[int, int], range] = {}  # by article, or by first line outside of any
+    surging: Counter[tuple[int, int]] = Counter()
+    sizes: Counter[tuple[int, int]] = Counter()
+    for run, size, surged in text_runs(lines):
+        article = lines[run.start].article
+        place = (article, 0 if article else run.start)
+        runs.setdefault(place, run)
+        sizes[place] += size
+        surging[place] += size * surged
+    if not runs:
+        return ""
+    chosen = max(runs, key=lambda place: (surging[place] > 0, place[0] > 0, surging[place], sizes[place]))
+    if chosen[0]:
+        return "\n\n".join(line.text for line in lines if line.text and line.article == chosen[0])
+    run = runs[chosen]
+    beside = {lines[i].beside for i in run} - {0}
+    return "\n\n".join(line.text for i, line in enumerate(lines) if line.text and (i in run or line.beside in beside))
 
 
 @F.arrow_udf(T.StringType())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from hashlib import sha1
 from zlib import crc32
 
@@ -165,6 +166,28 @@ def test_main_text_is_whole_across_gaps_and_nested_articles():
     assert main_text.main_text("<div><p>Short.</p><p>Page.</p></div>") == "Short.\n\nPage."
 
 
+def test_surging_text_decides_where_the_main_text_is():
+    long, teaser = ("Running text " * 10).strip(), "<article><h2>More</h2><p>Read on.</p></article>"
+    assert main_text.main_text(f"{teaser * 30}<div><p>{long}</p><p>End.</p></div>{teaser}") == f"{long}\n\nEnd."
+    assert main_text.main_text(f"{teaser}<article><p>{long}</p><p>End.</p></article>{teaser}") == f"{long}\n\nEnd."
+    assert main_text.main_text(f"<p>Welcome.</p>{teaser}") == "More\n\nRead on."
+    assert main_text.main_text(f"<div class=ad>{long}</div><article><h1>News</h1><p>Brief.</p></article>") == "News\n\nBrief."
+    titled = f"<header>Site</header><article><header><h1>Title</h1><nav>Menu</nav></header><p>{long}</p></article>"
+    assert main_text.main_text(titled) == f"Title\n\n{long}"
+
+
+@pytest.mark.parametrize("unclosed", ["<a ", '<a "', "<a '\"", "</ ", "<div>", "<div></span>", '<p class="x>', "<article><div class=ad>"])
+def test_time_grows_with_the_page_and_not_faster(unclosed):
+    # Made up for the test: long pages of broken markup.
+    def seconds(length):
+        page = unclosed * (length // len(unclosed)) + "<p>" + "Running text " * 10
+        begun = time.process_time()
+        assert main_text.main_text(page).startswith("Running text")
+        return time.process_time() - begun
+
+    assert seconds(800_000) < 40 * max(seconds(100_000), 0.02)
+
+
 @pytest.mark.parametrize("name", ["content has-sidebar", "no-comments", "comments-open", "layout sidebar-right", "widget"])
 def test_wrappers_of_the_main_text_stay(name):
     long = ("Running text " * 10).strip()
