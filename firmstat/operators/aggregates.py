@@ -28,6 +28,10 @@ from firmstat.session import stored
 
 DateLike = dt.date | str
 
+# First days that openings and cohorts, and flows, are counted from by default.
+OPENINGS_FROM = "1990-01-01"
+FLOWS_FROM = "1996-01-01"
+
 
 def _date(value: DateLike) -> Column:
     return F.lit(value if isinstance(value, dt.date) else dt.date.fromisoformat(value))
@@ -52,7 +56,7 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
 
 
 def monthly_openings(
-    est: DataFrame, act: DataFrame, as_of: DateLike | None = None, start: DateLike = "1990-01-01"
+    est: DataFrame, act: DataFrame, as_of: DateLike | None = None, start: DateLike = OPENINGS_FROM
 ) -> DataFrame:
     """Establishments started per month, state and sector, whatever their current status."""
     opened = filter_date_window(est, "start_date", start, as_of)
@@ -74,7 +78,7 @@ def active_by_activity(est: DataFrame, act: DataFrame) -> DataFrame:
 
 
 def monthly_flows(
-    est: DataFrame, act: DataFrame, as_of: DateLike | None = None, start: DateLike = "1996-01-01"
+    est: DataFrame, act: DataFrame, as_of: DateLike | None = None, start: DateLike = FLOWS_FROM
 ) -> DataFrame:
     """Monthly openings beside closures (status Baixada, by status date) per state and sector.
 
@@ -110,7 +114,7 @@ def monthly_flows(
 
 
 def cohort_survival(
-    est: DataFrame, act: DataFrame, as_of: DateLike | None = None, start: DateLike = "1990-01-01"
+    est: DataFrame, act: DataFrame, as_of: DateLike | None = None, start: DateLike = OPENINGS_FROM
 ) -> DataFrame:
     """Per opening year, state and sector: how many opened and how many are active now."""
     opened = filter_date_window(est, "start_date", start, as_of)

@@ -64,10 +64,15 @@ def _date(value: dt.date | str) -> Column:
     return F.lit(value if isinstance(value, dt.date) else dt.date.fromisoformat(value))
 
 
-def filter_real_names(df: DataFrame, column: str) -> DataFrame:
-    """Names of at least 3 characters holding three consecutive letters (A-Z, a-z, U+00C0..U+00FF)."""
+def is_real_name(column: str) -> Column:
+    """Whether a name has at least 3 characters and three consecutive letters (A-Z, a-z, U+00C0..U+00FF)."""
     c = F.col(column)
-    return df.where(c.isNotNull() & (F.length(F.trim(c)) >= 3) & c.rlike(REAL_NAME_PATTERN))
+    return c.isNotNull() & (F.length(F.trim(c)) >= 3) & c.rlike(REAL_NAME_PATTERN)
+
+
+def filter_real_names(df: DataFrame, column: str) -> DataFrame:
+    """Rows whose name :func:`is_real_name`."""
+    return df.where(is_real_name(column))
 
 
 def filter_has_email(df: DataFrame, column: str = "email") -> DataFrame:

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 from pyspark.sql.types import DateType, LongType, MapType, StringType, StructField, StructType
 
-from firmstat.operators.aggregates import AGGREGATE_NAMES, build_aggregates
+from firmstat.operators.aggregates import AGGREGATE_NAMES, median_capital, oldest_active
 from firmstat.operators.joins import bounded_broadcasts
 from firmstat.operators.model import clean_companies, clean_establishments, dim_activity, dim_municipality
 from firmstat.operators.quality import quality_report
+from firmstat.operators.shared_counts import counted_aggregates, shared_counts
 from firmstat.session import run_concurrently
 
 MODEL_NAMES = ["companies", "establishments", "dim_activity", "dim_municipality"]
@@ -90,17 +91,26 @@ def write_tables(tables: dict[str, DataFrame]) -> None:
 def materialize(model: Model, warehouse: str, as_of: dt.date | str | None = None) -> tuple[Model, dict[str, DataFrame]]:
     """Store the typed tables, then the eleven aggregates built from the stored tables.
 
-    Every run replaces every table.  Returns the stored model and aggregates as
-    DataFrames reading the written Parquet.
+    The nine aggregates that count establishments come from one pass over them,
+    whose counts are stored first, one folder per set of keys.  Every run replaces
+    every table.  Returns the stored model and aggregates as DataFrames reading
+    the written Parquet.
     """
     spark = model.establishments.sparkSession
     write_tables({_path(warehouse, "model", name): df for name, df in model.as_dict().items()})
     stored = Model(*[spark.read.parquet(_path(warehouse, "model", n)) for n in MODEL_NAMES], snapshot=model.snapshot)
     stored.dim_activity, stored.dim_municipality = bounded_broadcasts(stored.dim_activity, stored.dim_municipality)
-    aggregates = build_aggregates(
-        stored.establishments, stored.companies, stored.dim_activity, stored.dim_municipality, as_of
+    est, co, act, mun = stored.establishments, stored.companies, stored.dim_activity, stored.dim_municipality
+    counts, path = shared_counts(est, act, as_of), _path(warehouse, "counts")
+    run_concurrently(
+        [
+            lambda: counts.write.mode("overwrite").partitionBy("key_set").parquet(path),
+            lambda: write_table(median_capital(est, co, act), _path(warehouse, "aggregates", "median_capital")),
+            lambda: write_table(oldest_active(est, co, act), _path(warehouse, "aggregates", "oldest_active")),
+        ]
     )
-    write_tables({_path(warehouse, "aggregates", name): aggregates[name] for name in AGGREGATE_NAMES})
+    counted = counted_aggregates(spark.read.schema(counts.schema).parquet(path), act, mun)
+    write_tables({_path(warehouse, "aggregates", name): df for name, df in counted.items()})
     return stored, {n: spark.read.parquet(_path(warehouse, "aggregates", n)) for n in AGGREGATE_NAMES}
 
 
