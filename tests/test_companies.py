@@ -10,9 +10,9 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from firmstat.operators import companies
+from firmstat.operators import bundles, companies
 from firmstat.operators.bundles import activity_bundles
-from firmstat.session import stored_by
+from firmstat.session import stored, stored_by
 
 CO = "company_id string, legal_name string, legal_nature string, capital double, size string"
 EST = "company_id string, establishment_id string, status string, is_head_office boolean, start_date date, state string, email string"
@@ -169,3 +169,13 @@ def test_bundles_equal_counting_all_sets(spark):
         found = {tuple(r[0]): r[1] for r in activity_bundles(df, one_in).collect()}
         assert found == {s: n for s, n in counted.items() if n * one_in >= len(sets)}
     assert activity_bundles(df.limit(0)).count() == 0
+
+
+def test_bundles_keep_equal_combinations_once(spark, monkeypatch):
+    kept = {}
+    monkeypatch.setattr(bundles, "stored", lambda df, name: kept.setdefault(name, df) and stored(df, name))
+    rows = [(str(i), "1", "0", "a", "b,c" if i % 2 else "c") for i in range(100)]
+    df = spark.createDataFrame(rows, "company_id string, branch_number string, check_digits string, activity_code string, secondary_activities string")
+    found = {tuple(r[0]): r[1] for r in activity_bundles(df).collect()}
+    assert found == {("a", "b"): 50, ("a", "c"): 100, ("b", "c"): 50, ("a", "b", "c"): 50}
+    assert kept["activities"].count() == 2
