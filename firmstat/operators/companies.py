@@ -118,11 +118,14 @@ def ultimate_owners(partners: DataFrame) -> DataFrame:
     companies = partners.select(F.col("company_id").alias("owned")).distinct()
     child = F.when(F.col("partner_type") == F.lit(COMPANY_PARTNER), F.substring("partner_tax_id", 1, 8))
     records = partners.select("company_id", F.col("partner_name").alias("owner_name"), F.col("partner_tax_id").alias("owner_tax_id"), child.alias("child"))
-    records = stored(records.distinct().join(companies, F.col("child") == F.col("owned"), "left"), "records")
-    links = records.where("owned is not null and owned != company_id").select("company_id", F.col("owned").alias("from")).distinct()
+    records = stored(records.distinct(), "records")
+    # People lead nowhere; they stay out of the join, which would put all records without a key into one task.
+    led = stored(records.where("child is not null").join(companies, F.col("child") == F.col("owned"), "left"), "led")
+    links = led.where("owned is not null and owned != company_id").select("company_id", F.col("owned").alias("from")).distinct()
     links = stored(links, "links")
     owner = ["company_id", "owner_name", "owner_tax_id"]
-    newest = stored(records.where("owned is null").select(*owner).distinct().withColumn("steps", F.lit(1)), "owners")
+    ends = records.where("child is null").select(*owner).unionAll(led.where("owned is null").select(*owner))
+    newest = stored(ends.distinct().withColumn("steps", F.lit(1)), "owners")
     found = newest
     while not newest.isEmpty():
         reached = newest.withColumnRenamed("company_id", "from").join(links, "from").select(*owner, (F.col("steps") + 1).alias("steps")).distinct()

@@ -112,6 +112,14 @@ def test_owners_equal_a_walk_over_the_links(register):
     assert max(r[3] for r in expected) > 2
 
 
+def test_people_stay_out_of_the_join_that_follows_ownership(spark, monkeypatch):
+    kept = {}
+    monkeypatch.setattr(companies, "stored", lambda df, name: kept.setdefault(name, df) and stored(df, name))
+    rows = [("00000001", "2", f"P{i}", str(i), None) for i in range(50)] + [("00000002", "1", "N1", "00000001", None)]
+    assert companies.ultimate_owners(spark.createDataFrame(rows, PARTNERS)).count() == 100
+    assert kept["led"].count() == 1
+
+
 def test_profiles_equal_looking_everything_up(register):
     rows, df = register
     stored = [stored_by(df[k], "company_id", k, 4) for k in ("co", "est", "partners", "regime")]
