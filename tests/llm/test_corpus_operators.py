@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from firmstat.llm import block_naming, impact_index, mixing, order_minhash, toxicity
 from firmstat.llm.words import word_hashes
+from firmstat.session import stored
 
 
 def _sentence(draw: random.Random, words: int) -> list[str]:
@@ -86,6 +87,7 @@ def test_many_variants_of_one_original_are_one_class(spark):
 def test_texts_without_a_typical_one_are_all_compared(spark, monkeypatch):
     # Without typical pairs only the comparison of blocks can find what the neighbours missed.
     monkeypatch.setattr(order_minhash, "CROWDED", 1 << 30)
+    monkeypatch.setattr(order_minhash, "_typical_pairs", lambda shared: shared.select(F.col("key").alias("a"), F.col("key").alias("b")).limit(0))
     monkeypatch.setattr(order_minhash, "BLOCK_TEXTS", 20)
     draw = random.Random(9)
     original, texts = _sentence(draw, 300), []
@@ -98,6 +100,31 @@ def test_texts_without_a_typical_one_are_all_compared(spark, monkeypatch):
     assert {r.class_key for r in order_minhash.near_copies(rows, "id").collect()} == {0}
 
 
+def test_near_copies_are_aligned_about_once_each(spark, monkeypatch):
+    # Aligning each copy with many others would move its shingles as many times.
+    aligned = []
+
+    def counted(df, name):
+        out = stored(df, name)
+        if name == "pairs":
+            aligned.append(out.count())
+        return out
+
+    monkeypatch.setattr(order_minhash, "stored", counted)
+    draw = random.Random(10)
+    texts = []
+    for _ in range(5):
+        original = _sentence(draw, 300)
+        for _ in range(40):
+            changed = list(original)
+            for at in draw.sample(range(300), 2):
+                changed[at] = _sentence(draw, 1)[0]
+            texts.append(changed)
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "id long, text string")
+    assert {(r.key // 40 * 40, r.class_key) for r in order_minhash.near_copies(rows, "id").collect()} == {(i, i) for i in range(0, 200, 40)}
+    assert sum(aligned) <= 1.5 * len(texts)
+
+
 def test_common_shingles_are_counted_for_each_pair():
     draw = np.random.default_rng(4)
     texts = [draw.choice(9000, n, replace=False).astype(np.uint64) for n in (1, 4000, 5000, 8000)]
