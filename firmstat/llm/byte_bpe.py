@@ -23,7 +23,9 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Iterator
 from heapq import heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +33,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmstat.llm.pretokens import WordCache
+from firmstat.llm.pretokens import GROUP_CHARS, WordCache
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -265,6 +267,14 @@ def _decode_batch(ids: pa.Array, content: bytes) -> pa.Array:
     return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens), b"")
 
 
+def _slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts in slices of about ``GROUP_CHARS`` characters, at least one."""
+    chars = pc.cumulative_sum(pc.fill_null(pc.utf8_length(texts), 0).cast(pa.int64())).to_numpy()
+    cuts = np.flatnonzero(np.diff(chars // GROUP_CHARS)) + 1
+    for start, end in pairwise([0, *cuts.tolist(), len(texts)]):
+        yield texts.slice(start, end - start)
+
+
 class ByteBpe:
     """Encoder and decoder of one vocabulary, usable on any text or id column."""
 
@@ -299,8 +309,12 @@ class ByteBpe:
 
         @F.arrow_udf("ids array<int>, decoded binary")
         def encode_and_decode(texts: pa.Array) -> pa.Array:
-            ids = _encode_batch(texts, shared.value)
-            return pa.StructArray.from_arrays([ids, _decode_batch(ids, shared.value)], ["ids", "decoded"])
+            coded = []
+            # Decoding takes many times a text's size, so only a slice is decoded at once.
+            for part in _slices(texts):
+                ids = _encode_batch(part, shared.value)
+                coded.append(pa.StructArray.from_arrays([ids, _decode_batch(ids, shared.value)], ["ids", "decoded"]))
+            return pa.concat_arrays(coded)
 
         return encode_and_decode(text)
 

@@ -9,11 +9,12 @@ from hashlib import sha1
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from firmstat.llm import license_scan, main_text, rans, token_files, web_packages
+from firmstat.llm import byte_bpe, license_scan, main_text, rans, token_files, web_packages
 from firmstat.llm.byte_bpe import ByteBpe, PieceEncoder, default_rank_file, encode_documents, encode_piece, parse_ranks
 from firmstat.llm.pretokens import PATTERN, WordCache
 
@@ -227,3 +228,12 @@ def test_license_scan_equals_brute_force(spark):
     assert (2, "MIT", "notice") in found and {(3, "MIT", "text"), (4, "MIT", "text")} <= found
     assert {i for i, *_ in found} <= {2, 3, 4, 5}
     assert license_scan.scan_licenses(docs.limit(0), templates).count() == 0
+
+
+def test_long_batches_are_decoded_in_slices(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "GROUP_CHARS", 100)
+    texts = pa.array(["a" * 30, None, "", "é" * 250, *["b" * 10] * 50])
+    slices = list(byte_bpe._slices(texts))
+    assert pa.concat_arrays(slices).equals(texts)
+    assert len(slices) > 5 and max(sum(len(t or "") for t in s.to_pylist()) for s in slices) <= 350
+    assert [len(s) for s in byte_bpe._slices(texts[:0])] == [0]
