@@ -53,10 +53,12 @@ def default_tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-def _byte_letters() -> dict[int, str]:
-    """The letters by which byte-level vocabularies write bytes that don't print."""
-    printing = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    return {byte: chr(256 + n) for n, byte in enumerate(b for b in range(256) if b not in printing)}
+def _byte_letters() -> np.ndarray:
+    """The letter by which byte-level vocabularies write each byte, as UTF-16."""
+    letters = np.arange(256, dtype="<u2")
+    printing = np.isin(letters, [*range(33, 127), *range(161, 173), *range(174, 256)])
+    letters[~printing] = 256 + np.arange(256 - printing.sum())
+    return letters
 
 
 @lru_cache(1)
@@ -66,14 +68,13 @@ def _words(tokenizer: str) -> WordCache:
 
     model, letters = Tokenizer.from_str(tokenizer).model, _byte_letters()
 
-    def packed_ids(piece: str) -> bytes:
-        if piece.isascii() and piece.isprintable():
-            written = piece.replace(" ", letters[ord(" ")])
-        else:
-            written = piece.encode().decode("latin-1").translate(letters)
-        return array("i", [token.id for token in model.tokenize(written)]).tobytes()
+    def packed_ids(pieces: list[str]) -> Iterator[bytes]:
+        # All pieces are rewritten at once; no UTF-8 text holds the byte 255 between them.
+        data = np.frombuffer(b"\xff".join([piece.encode() for piece in pieces]), np.uint8)
+        written = letters[data].tobytes().decode("utf-16-le").split("\xff") if pieces else []
+        return (array("i", [token.id for token in model.tokenize(piece)]).tobytes() for piece in written)
 
-    return WordCache(lambda pieces: map(packed_ids, pieces))
+    return WordCache(packed_ids)
 
 
 def write_file(stream, ids: np.ndarray, doc_ids: pa.Array, lengths: np.ndarray) -> None:

@@ -78,6 +78,15 @@ def test_forgetting_words_changes_no_ids(public_encoding):
     assert found == [public_encoding.encode_ordinary(text) for text in texts]
 
 
+def test_runs_of_white_space_are_cut_alike_after_they_were_seen(public_encoding):
+    encode = lambda pieces: [np.array(public_encoding.encode_ordinary(piece), "<i4").tobytes() for piece in pieces]
+    cache = WordCache(encode)
+    texts = ["a\n\nb", "c\n\n\nd", " \tx\u00a0 y", "naïve, naïve", "naïve naïve."]
+    for _ in range(2):
+        found = [np.frombuffer(ids, "<i4").tolist() for text in texts for ids in cache.ids([text])]
+        assert found == [public_encoding.encode_ordinary(text) for text in texts]
+
+
 def test_entropy_coding_round_trip():
     draw = np.random.default_rng(1)
     for n in (1, rans.BLOCK_IDS, rans.BLOCK_IDS + 1):
