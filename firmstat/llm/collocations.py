@@ -1,11 +1,12 @@
 """Collocations: phrases whose parts occur together far more often than chance.
 
-A phrase can only be frequent if its words and pairs are.  So two passes over
-the corpus count short codes of words and pairs, which gives two filters, and a
-third counts the phrases that pass them, by their own text.  All results come
-from this exact count; the filters only spare phrases that can't be frequent.
+A phrase can only be frequent if all its parts are.  So three passes over the
+corpus count short codes of words, pairs and triples, each only where the
+shorter parts are frequent.  That gives a filter per size, and a fourth pass
+counts the phrases that pass them, by their own text.  All results come from
+this exact count; the filters only spare phrases that can't be frequent.
 
-In the third pass a task counts in a :class:`PhraseTrie`, whose subtrees leave
+In the last pass a task counts in a :class:`PhraseTrie`, whose subtrees leave
 as sorted runs.  The runs are stored, dealt out by ranges of phrases (so each
 partition holds whole prefixes, and a common prefix is split between several)
 and merged there.
@@ -34,6 +35,8 @@ FEWEST = 100
 TOP = 2000
 UNKNOWN = "und"
 
+# Phrases of up to this many words have a filter; few longer ones pass these and are rare.
+FILTERED = 3
 # A container with more phrases than this is split by its next word.
 BURST = 4096
 # Longer phrases that a task holds, and adds between two looks at how many it holds.
@@ -135,12 +138,26 @@ class Block:
     codes: np.ndarray
     begins: np.ndarray
 
-    def word_codes(self) -> np.ndarray:
-        return (self.codes >> np.uint64(32)).astype(np.uint32)
+    def phrase_codes(self, size: int) -> np.ndarray:
+        """Codes of the phrases of ``size`` words that begin at each word; those across two pieces stand for nothing."""
+        codes = self.codes[: max(0, len(self.codes) - size + 1)]
+        for k in range(1, size):
+            codes = mixed(codes * ODD + self.codes[k : k + len(codes)])
+        return (codes >> np.uint64(32)).astype(np.uint32)
 
-    def pair_codes(self) -> np.ndarray:
-        """Codes of each word and its successor; those across two pieces stand for nothing."""
-        return (mixed(self.codes[:-1] * ODD + self.codes[1:]) >> np.uint64(32)).astype(np.uint32)
+    def passing(self, filters: list[bytes]) -> list[np.ndarray]:
+        """Which words begin a phrase of one word, of two and so on that may be frequent.
+
+        Up to the size of the last filter, a phrase and all its parts pass
+        theirs; the last array tells where all parts of a phrase one word longer do.
+        """
+        found = [np.ones(len(self.starts), bool)]
+        for size, bits in enumerate(filters, 1):
+            known = found[-1]
+            known[known] = may_belong(np.frombuffer(bits, np.uint8), self.phrase_codes(size)[known])
+            longer = known[:-1] & known[1:]
+            found.append(longer & ~self.begins[1:] if size == 1 else longer)
+        return found
 
 
 def read_block(text: bytes, lang: str) -> Block:
@@ -169,13 +186,12 @@ def blocks(batch: pa.RecordBatch) -> Iterator[tuple[str, Block]]:
             start = end + 1
 
 
-def frequent_codes(docs: DataFrame, fewest: int, words: bytes | None = None) -> bytes:
-    """A filter of the codes that occur ``fewest`` times: of single words, or with ``words`` of pairs of such words."""
-    shared = docs.sparkSession.sparkContext.broadcast(words) if words else None
+def frequent_codes(docs: DataFrame, fewest: int, filters: list[bytes]) -> bytes:
+    """A filter of the codes that occur ``fewest`` times, of phrases one word longer than those of the last of ``filters``."""
+    shared = docs.sparkSession.sparkContext.broadcast(filters)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
-        bits = np.frombuffer(shared.value, np.uint8) if shared else None
 
         def counted() -> pa.RecordBatch:
             codes, n = np.unique(np.concatenate(held), return_counts=True)
@@ -184,11 +200,7 @@ def frequent_codes(docs: DataFrame, fewest: int, words: bytes | None = None) ->
 
         for batch in batches:
             for _, block in blocks(batch):
-                codes = block.word_codes()
-                if shared:
-                    known = may_belong(bits, codes)
-                    codes = block.pair_codes()[known[:-1] & known[1:] & ~block.begins[1:]]
-                held.append(codes)
+                held.append(block.phrase_codes(len(shared.value) + 1)[block.passing(shared.value)[-1]])
                 if sum(map(len, held)) > HELD_CODES:
                     yield counted()
         if held:
@@ -198,16 +210,15 @@ def frequent_codes(docs: DataFrame, fewest: int, words: bytes | None = None) ->
     return membership_filter(found.where(F.col("n") >= fewest))
 
 
-def count_phrases(docs: DataFrame, longest: int, words: bytes, pairs: bytes) -> DataFrame:
-    """Occurrences of the phrases of up to ``longest`` words that consist of words and pairs in the filters.
+def count_phrases(docs: DataFrame, longest: int, filters: list[bytes]) -> DataFrame:
+    """Occurrences of the phrases of up to ``longest`` words whose parts pass the filters of words, pairs and so on.
 
     ``docs`` has lang and text, both filled.  Returns lang, phrase, n; the
     empty phrase stands for all words of the language.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((words, pairs))
+    shared = docs.sparkSession.sparkContext.broadcast(filters)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, pairs = (np.frombuffer(bits, np.uint8) for bits in shared.value)
         tries: dict[str, PhraseTrie] = {}
         totals: Counter[str] = Counter()
         added = 0
@@ -215,7 +226,7 @@ def count_phrases(docs: DataFrame, longest: int, words: bytes, pairs: bytes) ->
         def spilled(held: int) -> Iterator[pa.RecordBatch]:
             for lang, trie in tries.items():
                 singles = sorted(filter(None, trie.root))
-                passed = may_belong(words, read_block(b" ".join(singles), lang).word_codes()).tolist()
+                passed = read_block(b" ".join(singles), lang).passing(shared.value[:1])[0].tolist()
                 singles = [(w, trie.root[w]) for w, passes in zip(singles, passed) if passes]
                 # Frequent words stay while there is room; rare ones were only passing through.
                 keep = len(singles) <= held // 8
@@ -231,14 +242,14 @@ def count_phrases(docs: DataFrame, longest: int, words: bytes, pairs: bytes) ->
                 totals[lang] += len(block.starts)
                 trie.root.update(block.text.replace(b"\n", b" ").split(b" "))
                 if longest > 1 and len(block.starts) > 1:
-                    known = may_belong(words, block.word_codes())
-                    linked = known[:-1] & known[1:] & ~block.begins[1:] & may_belong(pairs, block.pair_codes())
-                    edges = np.diff(linked.view(np.int8), prepend=0, append=0)
-                    firsts, lasts = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+                    # Two successive pairs belong to one stretch if they make a triple that may be frequent.
+                    _, pairs, triples, *_ = block.passing(shared.value)
+                    firsts = np.flatnonzero(pairs & ~np.concatenate(([False], triples)))
+                    lasts = np.flatnonzero(pairs & ~np.concatenate((triples, [False]))) + 1
                     for start, end in zip(block.starts[firsts].tolist(), block.ends[lasts].tolist()):
                         trie.add(block.text[start:end].split(), longest)
-                    added += int(linked.sum())
-                if added * (longest - 1) > HELD or len(trie.root) > HELD // 4:
+                    added += int(pairs.sum() + triples.sum() * (longest - 2))
+                if added > HELD or len(trie.root) > HELD // 4:
                     added = 0
                     yield from spilled(HELD)
         yield from spilled(0)
@@ -253,8 +264,10 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, fewest: int = FEWE
 
     The first table has lang, phrase, size (its words) and n; the second lang and total.
     """
-    words = frequent_codes(docs, fewest)
-    counted = count_phrases(docs, longest, words, frequent_codes(docs, fewest, words))
+    filters: list[bytes] = []
+    while len(filters) < min(longest, FILTERED):
+        filters.append(frequent_codes(docs, fewest, filters))
+    counted = count_phrases(docs, longest, filters)
     counted = stored(counted.where((F.col("n") >= fewest) | (F.col("phrase") == "")), "phrases")
     totals = counted.where("phrase = ''").select("lang", F.col("n").alias("total"))
     return counted.where("phrase != ''").withColumn("size", F.size(F.split("phrase", " "))), totals

@@ -65,6 +65,17 @@ def test_collocations_equal_counting_by_hand(spark, phrase_rows):
     assert collocations.collocations(docs.limit(0), "body", "tongue").count() == 0
 
 
+def test_rare_phrases_of_frequent_pairs_are_not_counted(spark, monkeypatch):
+    kept, tables = collocations.stored, {}
+    monkeypatch.setattr(collocations, "stored", lambda df, name: tables.setdefault(name, kept(df, name)))
+    docs = spark.createDataFrame([("a b, b c, c d. d e f g", "en")] * 50 + [("a b c d", "en")] * 3, "text string, lang string")
+    found, _ = collocations.frequent_phrases(docs, longest=4, fewest=50)
+    expected = {"a": 53, "b": 103, "c": 103, "d": 103, "e": 50, "f": 50, "g": 50, "a b": 53, "b c": 53, "c d": 53}
+    expected |= dict.fromkeys(["d e", "e f", "f g", "d e f", "e f g", "d e f g"], 50)
+    assert {r.phrase: r.n for r in found.collect()} == expected
+    assert {r.phrase for r in tables["phrase-runs"].collect()} == {"", *expected}
+
+
 def test_split_and_handed_on_subtrees_keep_all_counts(monkeypatch):
     monkeypatch.setattr(collocations, "BURST", 5)
     monkeypatch.setattr(collocations, "RUN", 7)
